@@ -9,6 +9,7 @@ is a folder under the session's shared checkpoint directory.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,48 +17,405 @@ from pyspark.sql import functions as F
 from fiscalspark import settings
 from fiscalspark.plans import balances as B
 from fiscalspark.plans import carry_forward as CF
+from fiscalspark.plans import checks as C
+from fiscalspark.plans import codes as K
+from fiscalspark.plans import journals as J
+from fiscalspark.plans import maintenance as M
+from fiscalspark.plans import rollups as R
+from fiscalspark.plans import runs as RUN
+from fiscalspark.schemas import JOURNAL_COLUMNS, REGIONAL_JOURNAL_COLUMNS, TABLES
 from fiscalspark.session import work_dir
-from fiscalspark.sources.tables import Ledger
+from fiscalspark.sources.sinks import publish_view, read_run, sink_journal, write_run, write_snapshot
+from fiscalspark.sources.tables import Ledger, read_table
+from fiscalspark.streaming.movements import movement_stream_lot_balances as _stream_balances
 
 AS_OF = settings.DEFAULT_AS_OF
+PLAN_YEAR = 2568
+PLAN_FORM_TYPE = 1
 
 
-def _out(spark: SparkSession, out: str | None, name: str) -> str:
-    return out or work_dir(spark, name)
+def _out(spark: SparkSession, out: str | None, name: str = "") -> str:
+    if out:
+        return out
+    return work_dir(spark, "jobs", name) if name else work_dir(spark, "jobs")
+
+
+def _run_id(prefix: str, as_of: dt.datetime) -> str:
+    return f"{prefix}-{as_of:%Y%m%d%H%M%S}"
 
 
 # --- carry-forward journals ------------------------------------------------
 
-def central_journal(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, **kw) -> DataFrame:
-    t = Ledger(spark, root)
+def _central(t: Ledger, as_of: dt.datetime, **kw) -> DataFrame:
     return CF.carry_forward_central(t.reservation, t.reservation_category, t.expense_rule, t.category,
                                     t.reservation_bank, t.bank_account, t.system_config, t.batch_registry,
                                     as_of, **kw)
 
 
-def regional_journal(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, **kw) -> DataFrame:
-    t = Ledger(spark, root)
+def _regional(t: Ledger, as_of: dt.datetime, **kw) -> DataFrame:
     return CF.carry_forward_regional(t.reservation, t.reservation_item, t.reservation_bank, t.bank_account,
                                      t.system_config, as_of, **kw)
 
 
-# --- balances ---------------------------------------------------------------
+def _draft(t: Ledger, as_of: dt.datetime, **kw) -> DataFrame:
+    return CF.carry_forward_from_code(t.reservation, t.reservation_item, t.reservation_bank, t.bank_account,
+                                      t.system_config, as_of, **kw)
+
+
+def carry_forward_central_journal(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Central carry-forward journal (43 columns), published as a view."""
+    return publish_view(_central(Ledger(spark, root), as_of), "carry_forward_central_journal", JOURNAL_COLUMNS)
+
+
+def carry_forward_regional_journal(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Regional carry-forward journal (42 columns), published as a view."""
+    return publish_view(_regional(Ledger(spark, root), as_of), "carry_forward_regional_journal",
+                        REGIONAL_JOURNAL_COLUMNS)
+
+
+def carry_forward_draft_regional_journal(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return _draft(Ledger(spark, root), as_of)
+
+
+def regional_journal_draft_diff(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Per column, how many matched rows of the regional journal and its draft differ."""
+    t = Ledger(spark, root)
+    reg = _regional(t, as_of, keep_item_id=True)
+    items = t.reservation_item.select(F.col("id").alias("__item_id"), F.col("bank_row_id").alias("__bank"))
+    reg = reg.join(items, "__item_id", "left")
+    draft = _draft(t, as_of, keep_keys=True)
+    return C.journal_diff(reg, draft, ["__item_id", "__leg", "__bank"])
+
+
+def year_end_carry_forward_run(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
+                               run_id: str | None = None, out: str | None = None) -> DataFrame:
+    return RUN.year_end_carry_forward_run(Ledger(spark, root), _out(spark, out),
+                                          run_id or _run_id("year-end", as_of), as_of)
+
+
+def interface_journal_union(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
+                            run_id: str | None = None, out: str | None = None) -> DataFrame:
+    return RUN.interface_journal_union(Ledger(spark, root), _out(spark, out),
+                                       run_id or _run_id("interface", as_of), as_of)
+
+
+def journal_contract_check(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return C.journal_contract_check(_central(Ledger(spark, root), as_of))
+
+
+def journal_leg_balance_check(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return C.journal_leg_balance_check(_central(Ledger(spark, root), as_of))
+
+
+def carry_forward_filter_funnel(spark: SparkSession, root: str) -> DataFrame:
+    t = Ledger(spark, root)
+    return C.carry_forward_filter_funnel(t.reservation_item, t.reservation)
+
+
+def account_code_tokens(spark: SparkSession, root: str) -> DataFrame:
+    return C.account_code_tokens(Ledger(spark, root).reservation_item)
+
+
+def account_code_check(spark: SparkSession, root: str) -> DataFrame:
+    return C.account_code_check(Ledger(spark, root).reservation_item)
+
+
+def central_account_codes(spark: SparkSession, root: str) -> DataFrame:
+    t = Ledger(spark, root)
+    return CF.central_account_codes(t.reservation, t.reservation_category, t.expense_rule)
+
+
+def distinct_account_codes(spark: SparkSession, root: str) -> DataFrame:
+    t = Ledger(spark, root)
+    return C.distinct_account_codes(t.reservation_item, t.reservation)
+
+
+def regional_item_sample(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    t = Ledger(spark, root)
+    return C.regional_item_sample(t.reservation_item, t.reservation, n)
+
+
+def regional_code_sample_distinct(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    t = Ledger(spark, root)
+    return C.regional_code_sample_distinct(t.reservation_item, t.reservation, n)
+
+
+def orphan_line_quarantine(spark: SparkSession, root: str, out: str | None = None,
+                           run_id: str = "orphans") -> DataFrame:
+    """Lines the journals would drop, written to a quarantine folder and read back."""
+    t = Ledger(spark, root)
+    found = C.orphan_lines(t.reservation, t.reservation_category, t.reservation_item, t.reservation_bank)
+    path = os.path.join(_out(spark, out), "quarantine_lines")
+    write_run(found, path, run_id)
+    return read_run(spark, path, run_id)
+
+
+# --- lots and balances ------------------------------------------------------
 
 def available_balance_by_pool(spark: SparkSession, root: str) -> DataFrame:
     return B.available_balance(Ledger(spark, root).fund_lot)
 
 
-def transfer_drawdown(spark: SparkSession, root: str) -> DataFrame:
+def first_lot_per_pool(spark: SparkSession, root: str) -> DataFrame:
+    return B.first_lot_per_pool(Ledger(spark, root).fund_lot)
+
+
+def balance_recompute_gap(spark: SparkSession, root: str) -> DataFrame:
+    return B.balance_recompute_gap(Ledger(spark, root).fund_lot)
+
+
+def funds_sufficiency_check(spark: SparkSession, root: str) -> DataFrame:
+    t = Ledger(spark, root)
+    return B.funds_sufficiency(t.fund_lot, t.fund_movement)
+
+
+def department_fund_position(spark: SparkSession, root: str) -> DataFrame:
+    t = Ledger(spark, root)
+    return B.department_fund_position(t.fund_lot, t.fund_movement)
+
+
+def transfer_drawdown(spark: SparkSession, root: str, out: str | None = None,
+                      run_id: str = "transfer-drawdown") -> DataFrame:
+    """Lots after drawing pending transfers; writes the snapshot and the unmet demands."""
+    t = Ledger(spark, root)
+    lots, unmet = B.transfer_drawdown(t.fund_lot, t.fund_movement)
+    o = _out(spark, out)
+    write_run(unmet.select("movement_id", "doc_id", *B.POOL, "amount"), os.path.join(o, "transfer_unmet"), run_id)
+    return write_snapshot(lots, o, "lot_transfer_updates", run_id)
+
+
+def return_drawdown(spark: SparkSession, root: str, out: str | None = None,
+                    run_id: str = "return-drawdown") -> DataFrame:
+    """Lots after cutting saved returns; writes the snapshot and rejected returns."""
     t = Ledger(spark, root)
-    lots, _ = B.transfer_drawdown(t.fund_lot, t.fund_movement)
-    return lots
+    res = B.return_drawdown(t.fund_lot, t.fund_movement)
+    o = _out(spark, out)
+    write_run(res["rejected"], os.path.join(o, "return_rejected"), run_id)
+    return write_snapshot(res["lots"], o, "lot_return_updates", run_id)
 
 
-def return_drawdown(spark: SparkSession, root: str) -> DataFrame:
+def return_lineage(spark: SparkSession, root: str, out: str | None = None,
+                   run_id: str = "return-lineage") -> DataFrame:
+    """Which lot gave how much to which admitted return; written to the cut lineage table."""
     t = Ledger(spark, root)
-    return B.return_drawdown(t.fund_lot, t.fund_movement)["lots"]
+    cuts = B.return_drawdown(t.fund_lot, t.fund_movement)["cuts"].select("movement_id", "doc_id", "lot_id", "amount")
+    return write_snapshot(cuts, _out(spark, out), "cut_lineage", run_id)
 
 
-def return_lineage(spark: SparkSession, root: str) -> DataFrame:
+def return_pools(spark: SparkSession, root: str, out: str | None = None,
+                 run_id: str = "return-pools") -> DataFrame:
+    """New return-pool lots, one per admitted return; written beside the lot snapshot."""
     t = Ledger(spark, root)
-    return B.return_drawdown(t.fund_lot, t.fund_movement)["cuts"].select("movement_id", "doc_id", "lot_id", "amount")
+    res = B.return_drawdown(t.fund_lot, t.fund_movement)
+    pools = B.return_pools(res["admitted"], res["cuts"], B.return_lines(t.fund_movement))
+    return write_snapshot(pools, _out(spark, out), "return_pool_lots", run_id)
+
+
+def return_reapply(spark: SparkSession, root: str) -> DataFrame:
+    t = Ledger(spark, root)
+    return B.return_reapply(t.fund_lot, t.fund_movement)["lots"]
+
+
+def lot_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    t = Ledger(spark, root)
+    return B.lot_adjustments(t.fund_lot, t.fund_movement)[0]
+
+
+def lot_reservations(spark: SparkSession, root: str) -> DataFrame:
+    t = Ledger(spark, root)
+    return B.lot_reservations(t.fund_lot, t.fund_movement)[0]
+
+
+def lot_payments(spark: SparkSession, root: str) -> DataFrame:
+    t = Ledger(spark, root)
+    return B.lot_payments(t.fund_lot, t.fund_movement)[0]
+
+
+def cancelled_movement_reversal(spark: SparkSession, root: str) -> DataFrame:
+    t = Ledger(spark, root)
+    return B.cancelled_movement_reversal(t.fund_lot, t.fund_movement)[0]
+
+
+def lot_balance_replay(spark: SparkSession, root: str) -> DataFrame:
+    t = Ledger(spark, root)
+    return B.lot_balance_replay(t.fund_lot, t.fund_movement)
+
+
+def movement_stream_lot_balances(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per-lot net change from the movement extract read as a stream."""
+    import uuid
+
+    work = os.path.join(_out(spark, out), f"stream-{uuid.uuid4().hex[:10]}")
+    return _stream_balances(spark, root, work)
+
+
+# --- fund-document journals ---------------------------------------------------
+
+def receipt_journal(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    t = Ledger(spark, root)
+    return J.receipt_journal(t.fund_movement, t.expense_rule, t.system_config, as_of)
+
+
+def supplementary_receipt_journal(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    t = Ledger(spark, root)
+    return J.receipt_journal(t.fund_movement, t.expense_rule, t.system_config, as_of, supplementary=True)
+
+
+def allocation_transfer_journal(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    t = Ledger(spark, root)
+    return J.allocation_transfer_journal(t.fund_movement, t.expense_rule, t.bank_account, t.system_config, as_of)
+
+
+def return_journal(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    t = Ledger(spark, root)
+    return J.return_journal(t.fund_movement, t.expense_rule, t.system_config, as_of)
+
+
+def plan_allocation_journal(spark: SparkSession, root: str, year: int = PLAN_YEAR, form_type: int = PLAN_FORM_TYPE,
+                            as_of: dt.datetime = AS_OF) -> DataFrame:
+    t = Ledger(spark, root)
+    return J.plan_allocation_journal(t.budget_request, t.expense_rule, t.category, t.system_config,
+                                     year, form_type, as_of)
+
+
+# --- requests and plans -------------------------------------------------------
+
+def category_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return R.category_rollup(Ledger(spark, root).budget_request)
+
+
+def category_rollup_mixed(spark: SparkSession, root: str) -> DataFrame:
+    return R.category_rollup_mixed(Ledger(spark, root).budget_request)
+
+
+def rollup_representative_row(spark: SparkSession, root: str) -> DataFrame:
+    return R.representative_row(Ledger(spark, root).budget_request)
+
+
+def amounts_by_request_type(spark: SparkSession, root: str) -> DataFrame:
+    return R.amounts_by_type(Ledger(spark, root).budget_request)
+
+
+def allocation_limit_check(spark: SparkSession, root: str) -> DataFrame:
+    return R.allocation_limit_check(R.category_rollup(Ledger(spark, root).budget_request))
+
+
+def request_recategorization(spark: SparkSession, root: str) -> DataFrame:
+    """Roll-up after moving dummy lines to their plan's category."""
+    req = Ledger(spark, root).budget_request
+    moved = R.recategorize(req, R.dummy_moves_to_plan_category(req))
+    return R.category_rollup(moved)
+
+
+def monthly_plan_expansion(spark: SparkSession, root: str) -> DataFrame:
+    return R.expand_monthly_plan(Ledger(spark, root).budget_request)
+
+
+def monthly_plan_link(spark: SparkSession, root: str) -> DataFrame:
+    req = Ledger(spark, root).budget_request
+    return R.link_monthly_plan(R.expand_monthly_plan(req), req)
+
+
+def plan_confirmation_run(spark: SparkSession, root: str, year: int = PLAN_YEAR, form_type: int = PLAN_FORM_TYPE,
+                          as_of: dt.datetime = AS_OF, run_id: str | None = None, out: str | None = None) -> DataFrame:
+    t = Ledger(spark, root)
+    return RUN.plan_confirmation_run(t.budget_request, t.expense_rule, t.category, t.system_config, year, form_type,
+                                     _out(spark, out), run_id or _run_id(f"plan-{year}-{form_type}", as_of), as_of)
+
+
+def required_field_check(spark: SparkSession, root: str) -> DataFrame:
+    t = Ledger(spark, root)
+    return C.required_field_check(t.fund_movement, t.budget_request)
+
+
+def budget_code_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Segment 9 of receipt, supplementary and transfer lines from the budget-code tables."""
+    t = Ledger(spark, root)
+    req = t.budget_request
+    return K.lookup_budget_code(t.fund_movement, K.budget_code_table(req), K.budget_code_table(req, True))
+
+
+# --- movements and documents --------------------------------------------------
+
+def ledger_snapshot_ingest(spark: SparkSession, root: str, out: str | None = None,
+                           run_id: str = "ingest") -> DataFrame:
+    """Profile every ledger table and write normalised snapshots (by budget year where present)."""
+    o = _out(spark, out, "snapshots")
+    profiles = None
+    for name in TABLES:
+        raw = read_table(spark, root, name, raw=True)
+        p = M.table_profile(name, raw)
+        profiles = p if profiles is None else profiles.unionByName(p)
+        write_snapshot(read_table(spark, root, name), o, name, run_id, partition_by="budget_year")
+    return profiles
+
+
+def movement_dedup_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the extract into the movement table keyed by movement id (idempotent)."""
+    from fiscalspark.operators.sync import merge_by_key
+
+    path = os.path.join(_out(spark, out), "movement_table")
+    merged = merge_by_key(spark, Ledger(spark, root).fund_movement, path, "movement_id")
+    return merged.select("movement_id", "doc_id", "doc_kind", "status", "amount", "created_on")
+
+
+def late_movement_report(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    return M.late_movements(Ledger(spark, root).fund_movement, days)
+
+
+def duplicate_movement_quarantine(spark: SparkSession, root: str, out: str | None = None,
+                                  run_id: str = "duplicates") -> DataFrame:
+    """Movement ids sent more than once; the surplus copies go to a quarantine folder."""
+    fm = Ledger(spark, root).fund_movement
+    write_run(M.surplus_copies(fm), os.path.join(_out(spark, out), "quarantine_movements"), run_id)
+    return M.duplicate_movements(fm)
+
+
+def pending_document_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return M.pending_backlog(Ledger(spark, root).fund_movement)
+
+
+def receipt_totals(spark: SparkSession, root: str) -> DataFrame:
+    return M.receipt_totals(Ledger(spark, root).fund_movement)
+
+
+def receipt_lot_sync(spark: SparkSession, root: str, out: str | None = None, run_id: str = "receipt-sync") -> DataFrame:
+    t = Ledger(spark, root)
+    return write_snapshot(M.sync_receipt_lots(t.fund_lot, t.fund_movement), _out(spark, out), "receipt_lot_sync",
+                          run_id)
+
+
+def document_confirmation_status(spark: SparkSession, root: str) -> DataFrame:
+    return M.confirm_documents(Ledger(spark, root).fund_movement)
+
+
+def transfer_round_numbers(spark: SparkSession, root: str) -> DataFrame:
+    return M.assign_round_numbers(Ledger(spark, root).fund_movement)
+
+
+def transfer_confirmation_run(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
+                              run_id: str | None = None, out: str | None = None) -> DataFrame:
+    t = Ledger(spark, root)
+    return RUN.transfer_confirmation_run(t.fund_lot, t.fund_movement, t.expense_rule, t.bank_account,
+                                         t.system_config, _out(spark, out), run_id or _run_id("transfer", as_of),
+                                         as_of)
+
+
+def return_save_and_confirm_run(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
+                                run_id: str | None = None, out: str | None = None) -> DataFrame:
+    t = Ledger(spark, root)
+    return RUN.return_save_and_confirm_run(t.fund_lot, t.fund_movement, t.expense_rule, t.system_config,
+                                           _out(spark, out), run_id or _run_id("return", as_of), as_of)
+
+
+def receipt_confirmation_run(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
+                             run_id: str | None = None, out: str | None = None) -> DataFrame:
+    t = Ledger(spark, root)
+    return RUN.receipt_confirmation_run(t.fund_lot, t.fund_movement, t.expense_rule, t.system_config,
+                                        _out(spark, out), run_id or _run_id("receipt", as_of), as_of)
+
+
+__all__ = [n for n in dir() if not n.startswith("_") and n not in {
+    "annotations", "dt", "os", "DataFrame", "SparkSession", "F", "settings", "B", "CF", "C", "K", "J", "M", "R",
+    "RUN", "JOURNAL_COLUMNS", "REGIONAL_JOURNAL_COLUMNS", "TABLES", "work_dir", "publish_view", "read_run",
+    "sink_journal", "write_run", "write_snapshot", "Ledger", "read_table", "AS_OF", "PLAN_YEAR", "PLAN_FORM_TYPE"}]

@@ -27,7 +27,10 @@ from fiscalspark.operators.movements import (
 from fiscalspark.operators.numbering import running_within_groups
 
 POOL = pool_cols()
-ZERO28 = F.lit(0).cast("decimal(28,2)")
+
+
+def _zero28():
+    return F.lit(0).cast("decimal(28,2)")
 
 
 # --- pools -----------------------------------------------------------------
@@ -64,7 +67,7 @@ def funds_sufficiency(lots: DataFrame, movements: DataFrame) -> DataFrame:
               .agg(money_sum("amount").alias("demand")))
     avail = eligible_lots(lots).groupBy(*POOL).agg(money_sum("balance").alias("available"))
     out = join_null_safe(demand, avail, POOL, "left").withColumn(
-        "available", F.coalesce(F.col("available"), ZERO28))
+        "available", F.coalesce(F.col("available"), _zero28()))
     out = out.where(F.col("demand") > F.col("available"))
     return out.select(*POOL, "doc_kind", "demand", "available",
                       F.when(F.col("doc_kind") == F.lit("TRANSFER"), F.lit("warning"))
@@ -87,11 +90,11 @@ def department_fund_position(lots: DataFrame, movements: DataFrame) -> DataFrame
     u = l.unionByName(d)
     return u.groupBy(*keys).agg(
         F.sum("__lot").cast("long").alias("lots"),
-        F.coalesce(money_sum("received"), ZERO28).alias("received"),
-        F.coalesce(money_sum("transferred"), ZERO28).alias("transferred"),
-        F.coalesce(money_sum("reserved"), ZERO28).alias("reserved"),
-        F.coalesce(money_sum("balance"), ZERO28).alias("balance"),
-        F.coalesce(money_sum("__demand"), ZERO28).alias("pending_demand"))
+        F.coalesce(money_sum("received"), _zero28()).alias("received"),
+        F.coalesce(money_sum("transferred"), _zero28()).alias("transferred"),
+        F.coalesce(money_sum("reserved"), _zero28()).alias("reserved"),
+        F.coalesce(money_sum("balance"), _zero28()).alias("balance"),
+        F.coalesce(money_sum("__demand"), _zero28()).alias("pending_demand"))
 
 
 # --- transfers -------------------------------------------------------------

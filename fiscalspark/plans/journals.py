@@ -60,9 +60,11 @@ def _movement_values(flag: str, category: str | None, transfer_type: str, as_of:
     }
 
 
-def _document_lines(movements: DataFrame, kind: str, status: str, rules: DataFrame,
+def _document_lines(movements: DataFrame, kind: str, status: str | None, rules: DataFrame,
                     config: DataFrame) -> DataFrame:
-    m = once_per_movement(of_kind(movements, kind)).where(F.col("status") == F.lit(status))
+    m = once_per_movement(of_kind(movements, kind))
+    if status is not None:
+        m = m.where(F.col("status") == F.lit(status))
     m = number_within_groups(m, ["doc_id"], ["movement_id"], out="line_number")
     m = join_expense_rules(m, rules, "category_id")
     m = join_config(m, config, settings.LEDGER_KEY, "ledger_id")
@@ -119,9 +121,12 @@ def allocation_transfer_journal(movements: DataFrame, rules: DataFrame, accounts
 
 
 def return_journal(movements: DataFrame, rules: DataFrame, config: DataFrame,
-                   as_of: dt.datetime = settings.DEFAULT_AS_OF) -> DataFrame:
-    """Debits each returned line on the giver's account, transfer type RETURN."""
-    m = _document_lines(movements, "RETURN", settings.SAVED, rules, config)
+                   as_of: dt.datetime = settings.DEFAULT_AS_OF, status: str | None = settings.SAVED) -> DataFrame:
+    """Debits each returned line on the giver's account, transfer type RETURN.
+
+    By default the saved lines are journalled; ``status=None`` takes every line given.
+    """
+    m = _document_lines(movements, "RETURN", status, rules, config)
     v = _movement_values("E", settings.RETURN_CATEGORY, settings.TRANSFER_TYPE_RETURN, as_of)
     v.update({
         "segment1": F.col("department_id"),
