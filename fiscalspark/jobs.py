@@ -9,6 +9,7 @@ is a folder under the session's shared checkpoint directory.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +35,12 @@ PLAN_YEAR = 2568
 PLAN_FORM_TYPE = 1
 
 
-def _out(spark: SparkSession, out: str | None, name: str = "") -> str:
+def _out(spark: SparkSession, out: str | None, root: str, name: str = "") -> str:
+    """The output folder: ``out`` when given, else one per input folder under the work root."""
     if out:
         return out
-    return work_dir(spark, "jobs", name) if name else work_dir(spark, "jobs")
+    key = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
+    return work_dir(spark, "jobs", key, name) if name else work_dir(spark, "jobs", key)
 
 
 def _run_id(prefix: str, as_of: dt.datetime) -> str:
@@ -89,13 +92,13 @@ def regional_journal_draft_diff(spark: SparkSession, root: str, as_of: dt.dateti
 
 def year_end_carry_forward_run(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
                                run_id: str | None = None, out: str | None = None) -> DataFrame:
-    return RUN.year_end_carry_forward_run(Ledger(spark, root), _out(spark, out),
+    return RUN.year_end_carry_forward_run(Ledger(spark, root), _out(spark, out, root),
                                           run_id or _run_id("year-end", as_of), as_of)
 
 
 def interface_journal_union(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
                             run_id: str | None = None, out: str | None = None) -> DataFrame:
-    return RUN.interface_journal_union(Ledger(spark, root), _out(spark, out),
+    return RUN.interface_journal_union(Ledger(spark, root), _out(spark, out, root),
                                        run_id or _run_id("interface", as_of), as_of)
 
 
@@ -145,7 +148,7 @@ def orphan_line_quarantine(spark: SparkSession, root: str, out: str | None = Non
     """Lines the journals would drop, written to a quarantine folder and read back."""
     t = Ledger(spark, root)
     found = C.orphan_lines(t.reservation, t.reservation_category, t.reservation_item, t.reservation_bank)
-    path = os.path.join(_out(spark, out), "quarantine_lines")
+    path = os.path.join(_out(spark, out, root), "quarantine_lines")
     write_run(found, path, run_id)
     return read_run(spark, path, run_id)
 
@@ -179,7 +182,7 @@ def transfer_drawdown(spark: SparkSession, root: str, out: str | None = None,
     """Lots after drawing pending transfers; writes the snapshot and the unmet demands."""
     t = Ledger(spark, root)
     lots, unmet = B.transfer_drawdown(t.fund_lot, t.fund_movement)
-    o = _out(spark, out)
+    o = _out(spark, out, root)
     write_run(unmet.select("movement_id", "doc_id", *B.POOL, "amount"), os.path.join(o, "transfer_unmet"), run_id)
     return write_snapshot(lots, o, "lot_transfer_updates", run_id)
 
@@ -189,7 +192,7 @@ def return_drawdown(spark: SparkSession, root: str, out: str | None = None,
     """Lots after cutting saved returns; writes the snapshot and rejected returns."""
     t = Ledger(spark, root)
     res = B.return_drawdown(t.fund_lot, t.fund_movement)
-    o = _out(spark, out)
+    o = _out(spark, out, root)
     write_run(res["rejected"], os.path.join(o, "return_rejected"), run_id)
     return write_snapshot(res["lots"], o, "lot_return_updates", run_id)
 
@@ -199,7 +202,7 @@ def return_lineage(spark: SparkSession, root: str, out: str | None = None,
     """Which lot gave how much to which admitted return; written to the cut lineage table."""
     t = Ledger(spark, root)
     cuts = B.return_drawdown(t.fund_lot, t.fund_movement)["cuts"].select("movement_id", "doc_id", "lot_id", "amount")
-    return write_snapshot(cuts, _out(spark, out), "cut_lineage", run_id)
+    return write_snapshot(cuts, _out(spark, out, root), "cut_lineage", run_id)
 
 
 def return_pools(spark: SparkSession, root: str, out: str | None = None,
@@ -208,7 +211,7 @@ def return_pools(spark: SparkSession, root: str, out: str | None = None,
     t = Ledger(spark, root)
     res = B.return_drawdown(t.fund_lot, t.fund_movement)
     pools = B.return_pools(res["admitted"], res["cuts"], B.return_lines(t.fund_movement))
-    return write_snapshot(pools, _out(spark, out), "return_pool_lots", run_id)
+    return write_snapshot(pools, _out(spark, out, root), "return_pool_lots", run_id)
 
 
 def return_reapply(spark: SparkSession, root: str) -> DataFrame:
@@ -245,7 +248,7 @@ def movement_stream_lot_balances(spark: SparkSession, root: str, out: str | None
     """Per-lot net change from the movement extract read as a stream."""
     import uuid
 
-    work = os.path.join(_out(spark, out), f"stream-{uuid.uuid4().hex[:10]}")
+    work = os.path.join(_out(spark, out, root), f"stream-{uuid.uuid4().hex[:10]}")
     return _stream_balances(spark, root, work)
 
 
@@ -320,7 +323,7 @@ def plan_confirmation_run(spark: SparkSession, root: str, year: int = PLAN_YEAR,
                           as_of: dt.datetime = AS_OF, run_id: str | None = None, out: str | None = None) -> DataFrame:
     t = Ledger(spark, root)
     return RUN.plan_confirmation_run(t.budget_request, t.expense_rule, t.category, t.system_config, year, form_type,
-                                     _out(spark, out), run_id or _run_id(f"plan-{year}-{form_type}", as_of), as_of)
+                                     _out(spark, out, root), run_id or _run_id(f"plan-{year}-{form_type}", as_of), as_of)
 
 
 def required_field_check(spark: SparkSession, root: str) -> DataFrame:
@@ -340,7 +343,7 @@ def budget_code_lookup(spark: SparkSession, root: str) -> DataFrame:
 def ledger_snapshot_ingest(spark: SparkSession, root: str, out: str | None = None,
                            run_id: str = "ingest") -> DataFrame:
     """Profile every ledger table and write normalised snapshots (by budget year where present)."""
-    o = _out(spark, out, "snapshots")
+    o = _out(spark, out, root, "snapshots")
     profiles = None
     for name in TABLES:
         raw = read_table(spark, root, name, raw=True)
@@ -354,7 +357,7 @@ def movement_dedup_upsert(spark: SparkSession, root: str, out: str | None = None
     """Merge the extract into the movement table keyed by movement id (idempotent)."""
     from fiscalspark.operators.sync import merge_by_key
 
-    path = os.path.join(_out(spark, out), "movement_table")
+    path = os.path.join(_out(spark, out, root), "movement_table")
     merged = merge_by_key(spark, Ledger(spark, root).fund_movement, path, "movement_id")
     return merged.select("movement_id", "doc_id", "doc_kind", "status", "amount", "created_on")
 
@@ -367,7 +370,7 @@ def duplicate_movement_quarantine(spark: SparkSession, root: str, out: str | Non
                                   run_id: str = "duplicates") -> DataFrame:
     """Movement ids sent more than once; the surplus copies go to a quarantine folder."""
     fm = Ledger(spark, root).fund_movement
-    write_run(M.surplus_copies(fm), os.path.join(_out(spark, out), "quarantine_movements"), run_id)
+    write_run(M.surplus_copies(fm), os.path.join(_out(spark, out, root), "quarantine_movements"), run_id)
     return M.duplicate_movements(fm)
 
 
@@ -381,7 +384,7 @@ def receipt_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def receipt_lot_sync(spark: SparkSession, root: str, out: str | None = None, run_id: str = "receipt-sync") -> DataFrame:
     t = Ledger(spark, root)
-    return write_snapshot(M.sync_receipt_lots(t.fund_lot, t.fund_movement), _out(spark, out), "receipt_lot_sync",
+    return write_snapshot(M.sync_receipt_lots(t.fund_lot, t.fund_movement), _out(spark, out, root), "receipt_lot_sync",
                           run_id)
 
 
@@ -397,7 +400,7 @@ def transfer_confirmation_run(spark: SparkSession, root: str, as_of: dt.datetime
                               run_id: str | None = None, out: str | None = None) -> DataFrame:
     t = Ledger(spark, root)
     return RUN.transfer_confirmation_run(t.fund_lot, t.fund_movement, t.expense_rule, t.bank_account,
-                                         t.system_config, _out(spark, out), run_id or _run_id("transfer", as_of),
+                                         t.system_config, _out(spark, out, root), run_id or _run_id("transfer", as_of),
                                          as_of)
 
 
@@ -405,14 +408,14 @@ def return_save_and_confirm_run(spark: SparkSession, root: str, as_of: dt.dateti
                                 run_id: str | None = None, out: str | None = None) -> DataFrame:
     t = Ledger(spark, root)
     return RUN.return_save_and_confirm_run(t.fund_lot, t.fund_movement, t.expense_rule, t.system_config,
-                                           _out(spark, out), run_id or _run_id("return", as_of), as_of)
+                                           _out(spark, out, root), run_id or _run_id("return", as_of), as_of)
 
 
 def receipt_confirmation_run(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
                              run_id: str | None = None, out: str | None = None) -> DataFrame:
     t = Ledger(spark, root)
     return RUN.receipt_confirmation_run(t.fund_lot, t.fund_movement, t.expense_rule, t.system_config,
-                                        _out(spark, out), run_id or _run_id("receipt", as_of), as_of)
+                                        _out(spark, out, root), run_id or _run_id("receipt", as_of), as_of)
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
