@@ -27,11 +27,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fiscalspark.operators.joins import input_bytes
 from fiscalspark.session import checkpoint_root
 
 _CHUNK = "__chunk"
 _MARK = "__mark"
 
+# Plans that read less than this (file bytes of their inputs) are numbered with
+# one plain window: even if a single group held every row, and joins multiplied
+# the rows tenfold, one task could take it.
+SINGLE_TASK_BYTES = 64 * 1024 * 1024
+
 
 def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -50,6 +56,7 @@ def running_within_groups(
     sums: Mapping[str, Column] | None = None,
     fills: Mapping[str, Column] | None = None,
     chunks: int | None = None,
+    split: bool | None = None,
 ) -> DataFrame:
     """Add running values within each group, in the given order.
 
@@ -59,9 +66,16 @@ def running_within_groups(
     (fills need ascending, non-null order columns given by name).
     ``order_cols`` must order rows totally within a group for the results to be
     deterministic. Group columns may hold NULLs; NULL is its own group.
+    ``split`` forces (True) or avoids (False) splitting groups over tasks; by
+    default groups are split unless the whole input is small enough for one task.
     """
     sums = dict(sums or {})
     fills = dict(fills or {})
+    if split is None:
+        size = input_bytes(df)
+        split = size is None or size > SINGLE_TASK_BYTES
+    if not split:
+        return _running_plain(df, group_cols, order_cols, row_number, sums, fills)
     n = chunks or default_chunks(df)
     orders = [_as_col(c) for c in order_cols]
     gcols = list(group_cols)
@@ -123,7 +137,22 @@ def running_within_groups(
     return out.drop(*drop)
 
 
+def _running_plain(df: DataFrame, group_cols, order_cols, row_number, sums, fills) -> DataFrame:
+    w = (Window.partitionBy(*[F.col(g) for g in group_cols]).orderBy(*[_as_col(c) for c in order_cols])
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = df
+    for k, v in sums.items():
+        out = out.withColumn(k, F.sum(v).over(w))
+    for k, v in fills.items():
+        out = out.withColumn(k, F.last(v, ignorenulls=True).over(w))
+    if row_number:
+        out = out.withColumn(row_number, F.row_number().over(w.rowsBetween(Window.unboundedPreceding,
+                                                                           Window.currentRow)))
+    return out
+
+
 def number_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
-                         out: str = "line_number", chunks: int | None = None) -> DataFrame:
-    """Dense 1..n row number per group in the given order, split over many tasks."""
-    return running_within_groups(df, group_cols, order_cols, row_number=out, chunks=chunks)
+                         out: str = "line_number", chunks: int | None = None,
+                         split: bool | None = None) -> DataFrame:
+    """Dense 1..n row number per group in the given order (see ``running_within_groups``)."""
+    return running_within_groups(df, group_cols, order_cols, row_number=out, chunks=chunks, split=split)

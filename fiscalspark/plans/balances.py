@@ -25,6 +25,7 @@ from fiscalspark.operators.movements import (
     z,
 )
 from fiscalspark.operators.numbering import running_within_groups
+from fiscalspark.session import checkpoint_root
 
 POOL = pool_cols()
 
@@ -140,13 +141,16 @@ def cut_returns(lots: DataFrame, returns: DataFrame) -> dict[str, DataFrame]:
     el = eligible_lots(lots)
     avail = el.groupBy(*POOL).agg(F.sum(z("balance")).cast("decimal(28,2)").alias("available"))
     dem = returns.select(*POOL, "movement_id", "doc_id", "amount")
-    admitted_ids = admit_in_order(dem.select(*POOL, "movement_id", "amount"), avail, POOL)
+    # Admission and cuts feed several outputs (lots, lineage, pools, findings);
+    # both are written once to the checkpoint folder instead of being recomputed.
+    checkpoint_root(lots.sparkSession)
+    admitted_ids = admit_in_order(dem.select(*POOL, "movement_id", "amount"), avail, POOL).checkpoint(eager=True)
     admitted = dem.join(admitted_ids, "movement_id", "left_semi")
     rejected = dem.join(admitted_ids, "movement_id", "left_anti")
     caps = el.select(*POOL, F.col("id").alias("lot_id"),
                      F.greatest(z("balance"), F.lit(0).cast("decimal(18,2)")).alias("capacity"))
     cuts = overlap_cuts(admitted.select(*POOL, "movement_id", "amount"), caps, POOL)
-    cuts = cuts.join(admitted.select("movement_id", "doc_id"), "movement_id")
+    cuts = cuts.join(admitted.select("movement_id", "doc_id"), "movement_id").checkpoint(eager=True)
     per_lot = cuts.groupBy("lot_id").agg(F.sum("amount").cast("decimal(18,2)").alias("cut_total"))
     lot_new = per_lot.join(lots.select(F.col("id").alias("lot_id"), "balance", "refunded"), "lot_id").select(
         "lot_id", "cut_total",
