@@ -10,3 +10,19 @@ holds the entry points that read a folder of Parquet tables.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value inside Python tasks, so executors
+    run Pandas UDFs of the package without having it installed."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except Exception:
+        pass
+
+
+_ship_by_value()

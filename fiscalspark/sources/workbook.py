@@ -1,0 +1,92 @@
+"""Field-spec workbooks (.xlsx) read into a long table of cell text.
+
+Files are listed with the ``binaryFile`` source and parsed on the executors,
+one workbook per row, with ``zipfile`` and ``xml.etree`` from the standard
+library: an .xlsx file is a zip of XML parts. Each sheet becomes rows of
+(path, sheet, row, col, text) with trimmed text; rows whose cells are all blank
+are skipped and an empty sheet gives nothing. Stored cell values are returned
+(not display formatting).
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import zipfile
+import xml.etree.ElementTree as ET
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+      "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+      "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
+
+CELLS_SCHEMA = "path string, sheet string, row int, col int, text string"
+
+
+def _col_number(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n
+
+
+def parse_workbook(path: str, content: bytes, max_rows: int | None = None) -> list[tuple]:
+    """Cells of every sheet of one workbook as (path, sheet, row, col, text)."""
+    out = []
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        names = set(z.namelist())
+        shared = []
+        if "xl/sharedStrings.xml" in names:
+            for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", NS):
+                shared.append("".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t")))
+        rels = {}
+        if "xl/_rels/workbook.xml.rels" in names:
+            for r in ET.fromstring(z.read("xl/_rels/workbook.xml.rels")).findall("rel:Relationship", NS):
+                rels[r.get("Id")] = r.get("Target")
+        wb = ET.fromstring(z.read("xl/workbook.xml"))
+        for sheet in wb.find("m:sheets", NS).findall("m:sheet", NS):
+            target = rels.get(sheet.get(f"{{{NS['r']}}}id"), "")
+            part = target.lstrip("/") if target.startswith("/") else "xl/" + target
+            if part not in names:
+                continue
+            data = ET.fromstring(z.read(part)).find("m:sheetData", NS)
+            if data is None:
+                continue
+            for row in data.findall("m:row", NS):
+                rnum = int(row.get("r"))
+                if max_rows is not None and rnum > max_rows:
+                    break
+                cells = []
+                for c in row.findall("m:c", NS):
+                    t = c.get("t")
+                    if t == "inlineStr":
+                        text = "".join(x.text or "" for x in c.iter(f"{{{NS['m']}}}t"))
+                    else:
+                        v = c.find("m:v", NS)
+                        text = "" if v is None or v.text is None else v.text
+                        if t == "s" and text:
+                            text = shared[int(text)]
+                    cells.append((_col_number(c.get("r")), text.strip()))
+                if any(text for _, text in cells):
+                    out.extend((path, sheet.get("name"), rnum, col, text) for col, text in cells)
+    return out
+
+
+def scan_workbook_cells(spark: SparkSession, folder: str, glob: str = "*.xlsx",
+                        max_rows: int | None = None) -> DataFrame:
+    """Every sheet of every workbook in ``folder`` as trimmed cell text, blank rows skipped."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                rows.extend(parse_workbook(path, bytes(content), max_rows))
+            yield pd.DataFrame(rows, columns=["path", "sheet", "row", "col", "text"]).astype(
+                {"row": "int32", "col": "int32"})
+
+    return files.mapInPandas(parse, CELLS_SCHEMA)
