@@ -19,7 +19,7 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 def estimated_bytes(df: DataFrame) -> int | None:
     """Optimizer estimate of a plan's output size, without running it."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return None
 
@@ -34,7 +34,7 @@ def input_bytes(df: DataFrame) -> int | None:
         leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
         total = 0
         for i in range(leaves.size()):
-            total += int(leaves.apply(i).stats().sizeInBytes().toString())
+            total += int(str(leaves.apply(i).stats().sizeInBytes()))
         return total
     except Exception:
         return None
