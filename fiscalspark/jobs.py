@@ -169,19 +169,19 @@ def balance_recompute_gap(spark: SparkSession, root: str) -> DataFrame:
 
 def funds_sufficiency_check(spark: SparkSession, root: str) -> DataFrame:
     t = Ledger(spark, root)
-    return B.funds_sufficiency(t.fund_lot, t.fund_movement)
+    return B.funds_sufficiency(t.fund_lot, t.movements("TRANSFER", "RETURN"))
 
 
 def department_fund_position(spark: SparkSession, root: str) -> DataFrame:
     t = Ledger(spark, root)
-    return B.department_fund_position(t.fund_lot, t.fund_movement)
+    return B.department_fund_position(t.fund_lot, t.movements("TRANSFER", "RETURN"))
 
 
 def transfer_drawdown(spark: SparkSession, root: str, out: str | None = None,
                       run_id: str = "transfer-drawdown") -> DataFrame:
     """Lots after drawing pending transfers; writes the snapshot and the unmet demands."""
     t = Ledger(spark, root)
-    lots, unmet = B.transfer_drawdown(t.fund_lot, t.fund_movement)
+    lots, unmet = B.transfer_drawdown(t.fund_lot, t.movements("TRANSFER"))
     o = _out(spark, out, root)
     write_run(unmet.select("movement_id", "doc_id", *B.POOL, "amount"), os.path.join(o, "transfer_unmet"), run_id)
     return write_snapshot(lots, o, "lot_transfer_updates", run_id)
@@ -191,7 +191,7 @@ def return_drawdown(spark: SparkSession, root: str, out: str | None = None,
                     run_id: str = "return-drawdown") -> DataFrame:
     """Lots after cutting saved returns; writes the snapshot and rejected returns."""
     t = Ledger(spark, root)
-    res = B.return_drawdown(t.fund_lot, t.fund_movement)
+    res = B.return_drawdown(t.fund_lot, t.movements("RETURN"))
     o = _out(spark, out, root)
     write_run(res["rejected"], os.path.join(o, "return_rejected"), run_id)
     return write_snapshot(res["lots"], o, "lot_return_updates", run_id)
@@ -201,7 +201,7 @@ def return_lineage(spark: SparkSession, root: str, out: str | None = None,
                    run_id: str = "return-lineage") -> DataFrame:
     """Which lot gave how much to which admitted return; written to the cut lineage table."""
     t = Ledger(spark, root)
-    cuts = B.return_drawdown(t.fund_lot, t.fund_movement)["cuts"].select("movement_id", "doc_id", "lot_id", "amount")
+    cuts = B.return_drawdown(t.fund_lot, t.movements("RETURN"))["cuts"].select("movement_id", "doc_id", "lot_id", "amount")
     return write_snapshot(cuts, _out(spark, out, root), "cut_lineage", run_id)
 
 
@@ -209,29 +209,30 @@ def return_pools(spark: SparkSession, root: str, out: str | None = None,
                  run_id: str = "return-pools") -> DataFrame:
     """New return-pool lots, one per admitted return; written beside the lot snapshot."""
     t = Ledger(spark, root)
-    res = B.return_drawdown(t.fund_lot, t.fund_movement)
-    pools = B.return_pools(res["admitted"], res["cuts"], B.return_lines(t.fund_movement))
+    returns = t.movements("RETURN")
+    res = B.return_drawdown(t.fund_lot, returns)
+    pools = B.return_pools(res["admitted"], res["cuts"], B.return_lines(returns))
     return write_snapshot(pools, _out(spark, out, root), "return_pool_lots", run_id)
 
 
 def return_reapply(spark: SparkSession, root: str) -> DataFrame:
     t = Ledger(spark, root)
-    return B.return_reapply(t.fund_lot, t.fund_movement)["lots"]
+    return B.return_reapply(t.fund_lot, t.movements("RETURN", "CUT"))["lots"]
 
 
 def lot_adjustments(spark: SparkSession, root: str) -> DataFrame:
     t = Ledger(spark, root)
-    return B.lot_adjustments(t.fund_lot, t.fund_movement)[0]
+    return B.lot_adjustments(t.fund_lot, t.movements("ADJUST"))[0]
 
 
 def lot_reservations(spark: SparkSession, root: str) -> DataFrame:
     t = Ledger(spark, root)
-    return B.lot_reservations(t.fund_lot, t.fund_movement)[0]
+    return B.lot_reservations(t.fund_lot, t.movements("RESERVE"))[0]
 
 
 def lot_payments(spark: SparkSession, root: str) -> DataFrame:
     t = Ledger(spark, root)
-    return B.lot_payments(t.fund_lot, t.fund_movement)[0]
+    return B.lot_payments(t.fund_lot, t.movements("PAYMENT"))[0]
 
 
 def cancelled_movement_reversal(spark: SparkSession, root: str) -> DataFrame:
@@ -241,7 +242,7 @@ def cancelled_movement_reversal(spark: SparkSession, root: str) -> DataFrame:
 
 def lot_balance_replay(spark: SparkSession, root: str) -> DataFrame:
     t = Ledger(spark, root)
-    return B.lot_balance_replay(t.fund_lot, t.fund_movement)
+    return B.lot_balance_replay(t.fund_lot, t.movements("RESERVE", "PAYMENT", "ADJUST", "CUT", "CANCEL"))
 
 
 def movement_stream_lot_balances(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -256,22 +257,23 @@ def movement_stream_lot_balances(spark: SparkSession, root: str, out: str | None
 
 def receipt_journal(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     t = Ledger(spark, root)
-    return J.receipt_journal(t.fund_movement, t.expense_rule, t.system_config, as_of)
+    return J.receipt_journal(t.movements("RECEIPT"), t.expense_rule, t.system_config, as_of)
 
 
 def supplementary_receipt_journal(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     t = Ledger(spark, root)
-    return J.receipt_journal(t.fund_movement, t.expense_rule, t.system_config, as_of, supplementary=True)
+    return J.receipt_journal(t.movements("RECEIPT_EXTRA"), t.expense_rule, t.system_config, as_of,
+                             supplementary=True)
 
 
 def allocation_transfer_journal(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     t = Ledger(spark, root)
-    return J.allocation_transfer_journal(t.fund_movement, t.expense_rule, t.bank_account, t.system_config, as_of)
+    return J.allocation_transfer_journal(t.movements("TRANSFER"), t.expense_rule, t.bank_account, t.system_config, as_of)
 
 
 def return_journal(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     t = Ledger(spark, root)
-    return J.return_journal(t.fund_movement, t.expense_rule, t.system_config, as_of)
+    return J.return_journal(t.movements("RETURN"), t.expense_rule, t.system_config, as_of)
 
 
 def plan_allocation_journal(spark: SparkSession, root: str, year: int = PLAN_YEAR, form_type: int = PLAN_FORM_TYPE,
@@ -379,7 +381,7 @@ def pending_document_backlog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def receipt_totals(spark: SparkSession, root: str) -> DataFrame:
-    return M.receipt_totals(Ledger(spark, root).fund_movement)
+    return M.receipt_totals(Ledger(spark, root).movements("RECEIPT", "RECEIPT_EXTRA"))
 
 
 def receipt_lot_sync(spark: SparkSession, root: str, out: str | None = None, run_id: str = "receipt-sync") -> DataFrame:

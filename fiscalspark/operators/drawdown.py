@@ -102,27 +102,30 @@ def overlap_cuts(demands: DataFrame, lots: DataFrame, pool: Sequence[str]) -> Da
 
     ``demands``: pool columns, ``movement_id``, ``amount`` (> 0), all admitted.
     ``lots``: pool columns, ``lot_id``, ``capacity`` (>= 0).
+
+    Range starts of both sides are swept in order, lot before demand at equal
+    positions. A (demand, lot) overlap [s, e) is found exactly once, at the row
+    of its start s: no other start lies inside it, and when a lot and a demand
+    both start at s the lot's row still sees the previous demand, which ends at
+    s and gives an empty segment. So no aggregation is needed afterwards.
     """
     dr = with_ranges(demands, pool, "movement_id", "amount", "d_lo", "d_hi")
     lr = with_ranges(lots.where(F.col("capacity") > 0), pool, "lot_id", "capacity", "l_lo", "l_hi")
-    events = (dr.select(*pool, F.col("d_lo").alias("pos"), "movement_id", "d_hi",
+    events = (dr.select(*pool, F.col("d_lo").alias("pos"), F.lit(1).alias("__side"), "movement_id", "d_hi",
                         F.lit(None).cast("long").alias("lot_id"), F.lit(None).cast("decimal(28,2)").alias("l_hi"))
-              .unionByName(lr.select(*pool, F.col("l_lo").alias("pos"), F.lit(None).cast("long").alias("movement_id"),
+              .unionByName(lr.select(*pool, F.col("l_lo").alias("pos"), F.lit(0).alias("__side"),
+                                     F.lit(None).cast("long").alias("movement_id"),
                                      F.lit(None).cast("decimal(28,2)").alias("d_hi"), "lot_id", "l_hi")))
-    # One event row per position: range starts are unique per side within a pool.
-    events = events.groupBy(*pool, "pos").agg(F.max("movement_id").alias("movement_id"), F.max("d_hi").alias("d_hi"),
-                                              F.max("lot_id").alias("lot_id"), F.max("l_hi").alias("l_hi"))
-    swept = running_within_groups(events, pool, ["pos"], fills={
+    swept = running_within_groups(events, pool, ["pos", "__side"], fills={
         "cur_mid": F.col("movement_id"), "cur_dhi": F.col("d_hi"),
         "cur_lot": F.col("lot_id"), "cur_lhi": F.col("l_hi")})
     # Both sides are contiguous, so the segment from this position ends where the
     # current demand or the current lot ends, whichever comes first.
     seg = F.least(F.col("cur_dhi"), F.col("cur_lhi")) - F.col("pos")
-    cuts = (swept.where(F.col("cur_mid").isNotNull() & F.col("cur_lot").isNotNull())
+    return (swept.where(F.col("cur_mid").isNotNull() & F.col("cur_lot").isNotNull())
             .withColumn("seg", seg).where(F.col("seg") > 0)
-            .groupBy(F.col("cur_mid").alias("movement_id"), F.col("cur_lot").alias("lot_id"))
-            .agg(F.sum("seg").cast(DEC).alias("amount")))
-    return cuts
+            .select(F.col("cur_mid").alias("movement_id"), F.col("cur_lot").alias("lot_id"),
+                    F.col("seg").cast(DEC).alias("amount")))
 
 
 def pool_demand_without_lots(demands: DataFrame, lots: DataFrame, pool: Sequence[str]) -> DataFrame:

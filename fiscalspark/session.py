@@ -11,14 +11,18 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system. When the setting is absent
-    (local runs and tests) a fresh local folder is created and registered.
+    On a cluster the setting must name a shared file system; without it the job
+    stops here rather than write to a folder only one machine can see. Only a
+    local session (``local[...]`` master, as in tests) gets a fresh folder of
+    its own when the setting is absent.
     """
     sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not d:
         d = sc.getCheckpointDir()
     if not d:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set: it must name a folder on a shared file system")
         import tempfile
 
         d = tempfile.mkdtemp(prefix="fiscalspark-ckpt-")

@@ -30,9 +30,21 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str, raw: bool = False) -> DataFrame:
-    """Read one ledger table from ``root`` with its declared schema; blanks become NULL."""
+def read_table(spark: SparkSession, root: str, name: str, raw: bool = False,
+               where: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """Read one ledger table from ``root`` with its declared schema; blanks become NULL.
+
+    ``where`` maps text columns to the non-blank values to keep. The test runs on
+    the stored text, before blanks become NULL, so the Parquet scan receives it
+    as a pushed filter and skips row groups; a test on the normalised column
+    could not be pushed. Since the values are not blank, the rows kept are the
+    same either way.
+    """
     df = spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    for col, values in (where or {}).items():
+        if not values or any(v is None or not str(v).strip() for v in values):
+            raise ValueError(f"scan filter on {col} needs non-blank values: {values!r}")
+        df = df.where(F.col(col).isin(*values))
     return df if raw else normalize_blanks(df)
 
 
@@ -46,6 +58,10 @@ class Ledger:
     def table(self, name: str, raw: bool = False) -> DataFrame:
         return read_table(self.spark, self.root, name, raw=raw)
 
+    def movements(self, *kinds: str) -> DataFrame:
+        """Fund-movement lines of the given document kinds, filtered in the scan."""
+        return read_table(self.spark, self.root, "fund_movement", where={"doc_kind": kinds})
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
             return self.table(name)
