@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fiscalspark import jobs
 from fiscalspark.sources.sinks import read_run
-from fiscalspark.streaming.movements import run_lot_balance_stream
+from fiscalspark.streaming.movements import read_lot_balances, run_lot_balance_stream
 
 
 def rows(df):
@@ -84,7 +84,7 @@ def test_stream_restart_counts_lines_once(spark, sf001):
     for i, p in enumerate(_parts(os.path.join(work, "b"))):
         shutil.copy(p, os.path.join(src, f"fund_movement_2_{i}.parquet"))
     run_lot_balance_stream(spark, src, out, ckpt)
-    streamed = rows(spark.read.parquet(out))
+    streamed = rows(read_lot_balances(spark, out))
     batch = rows(jobs.B.net_lot_deltas(full))
     assert streamed == batch
 
