@@ -1,5 +1,8 @@
 """Worked cases on small tables built here: one central line, code splitting,
-category merge, fan-out, drawdowns, returns, synchronisation and numbering."""
+category merge, fan-out, drawdowns, returns, synchronisation and numbering.
+
+Every ledger row in this file (departments, accounts, transfer numbers, amounts)
+is made up for the tests."""
 
 import datetime as dt
 from decimal import Decimal as D
