@@ -10,7 +10,8 @@ category. Lots are used in id order, demands are met in movement-id order.
   covers it; a rejected demand consumes nothing. Demands whose running total
   stays within the pool are admitted set-wise; only the tail after the first
   overflow needs the ordered fold, run per pool with ``applyInPandas`` over
-  the remaining candidates that can still fit.
+  the remaining candidates that can still fit. A pool whose tail is longer than
+  one task should fold goes through further set-wise rounds first.
 * ``overlap_cuts``: admitted demands laid end to end meet lot capacities laid
   end to end; each positive overlap is a cut. Instead of comparing all
   (demand, lot) pairs of a pool, the range starts of both sides are merged and
@@ -26,8 +27,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fiscalspark.operators.joins import join_null_safe
+from fiscalspark.operators.joins import join_null_safe, maybe_broadcast
 from fiscalspark.operators.numbering import running_within_groups
+from fiscalspark.session import checkpoint_root
 
 DEC = T.DecimalType(18, 2)
 
@@ -73,28 +75,74 @@ def _admit_tail(pool_names: list[str]):
     return admit
 
 
-def admit_in_order(demands: DataFrame, pool_balance: DataFrame, pool: Sequence[str]) -> DataFrame:
+# Most return candidates of one pool that a single task folds in order. Pools
+# with a longer tail first go through further set-wise rounds.
+FOLD_ROWS_PER_TASK = 1_000_000
+
+
+def _admit_until_first_overflow(cand: DataFrame, pool: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """One set-wise round over ``cand`` (pool, ``movement_id``, ``amount``, ``__remaining``).
+
+    Every candidate before a pool's first overflow fits and is admitted; the
+    overflowing one is rejected. Returns (admitted ids, the candidates after the
+    overflow that can still fit, with the pool's new ``__remaining``). The
+    round's rows are checkpointed once, since both outputs and the size check
+    of the next step read them.
+    """
+    d = running_within_groups(cand, pool, ["movement_id"], sums={"__run": _dec("amount")})
+    first = (d.where(F.col("__run") > F.col("__remaining"))
+             .groupBy(*pool).agg(F.min("movement_id").alias("__first_over"),
+                                 F.min_by(F.col("__remaining") - F.col("__run") + _dec("amount"),
+                                          F.col("movement_id")).alias("__left")))
+    checkpoint_root(cand.sparkSession)
+    d = join_null_safe(d, first, pool, "left").checkpoint(eager=True)
+    head = d.where(F.col("__first_over").isNull() | (F.col("movement_id") < F.col("__first_over")))
+    # After the overflow only candidates no larger than what remained can fit.
+    tail = d.where((F.col("movement_id") > F.col("__first_over")) & (_dec("amount") <= F.col("__left")))
+    return (head.select("movement_id"),
+            tail.select(*pool, "movement_id", "amount", F.col("__left").alias("__remaining")))
+
+
+def admit_in_order(demands: DataFrame, pool_balance: DataFrame, pool: Sequence[str],
+                   fold_rows: int | None = None) -> DataFrame:
     """Movement ids of admitted demands.
 
     ``demands``: pool columns, ``movement_id``, ``amount`` (> 0).
     ``pool_balance``: pool columns and ``available`` (the pool's summed balance).
+
+    Set-wise rounds admit each pool's demands up to its next overflow. A pool
+    whose remaining candidates fit one task (``fold_rows``) is finished by an
+    ordered fold; only pools with more candidates go through another round, so
+    no task folds more than ``fold_rows`` rows. Both paths give the exact
+    in-order result.
     """
-    d = join_null_safe(demands, pool_balance, pool, "left").withColumn(
-        "available", F.coalesce(_dec("available"), F.lit(0).cast("decimal(28,2)")))
-    d = running_within_groups(d, pool, ["movement_id"], sums={"__run": _dec("amount")})
-    # Demands up to the first overflow fit: admitted without any fold.
-    first = (d.where(F.col("__run") > F.col("available"))
-             .groupBy(*pool).agg(F.min("movement_id").alias("__first_over"),
-                                 F.min_by(F.col("available") - F.col("__run") + _dec("amount"),
-                                          F.col("movement_id")).alias("__remaining")))
-    d = join_null_safe(d, first, pool, "left")
-    head = d.where(F.col("__first_over").isNull() | (F.col("movement_id") < F.col("__first_over")))
-    # After the first overflow only demands no larger than what remained can fit.
-    tail = d.where((F.col("movement_id") > F.col("__first_over")) & (_dec("amount") <= F.col("__remaining")))
-    tail_admitted = (tail.select(*pool, "movement_id", "amount", "__remaining")
-                     .groupBy(*pool)
-                     .applyInPandas(_admit_tail(list(pool)), "movement_id long"))
-    return head.select("movement_id").unionByName(tail_admitted)
+    limit = FOLD_ROWS_PER_TASK if fold_rows is None else fold_rows
+    cand = join_null_safe(demands, pool_balance, pool, "left").select(
+        *pool, "movement_id", "amount",
+        F.coalesce(_dec("available"), F.lit(0).cast("decimal(28,2)")).alias("__remaining"))
+    admitted, to_fold = [], []
+    while True:
+        head, tail = _admit_until_first_overflow(cand, pool)
+        admitted.append(head)
+        sizes = tail.groupBy(*pool).agg(F.count(F.lit(1)).alias("__n"))
+        big = sizes.where(F.col("__n") > F.lit(limit)).select(*pool)
+        if big.isEmpty():
+            to_fold.append(tail)
+            break
+        # One row per oversized pool: a small side.
+        big = maybe_broadcast(big)
+        to_fold.append(join_null_safe(tail, big, pool, "left_anti"))
+        cand = join_null_safe(tail, big, pool, "left_semi")
+    fold_input = to_fold[0]
+    for t in to_fold[1:]:
+        fold_input = fold_input.unionByName(t)
+    folded = (fold_input.select(*pool, "movement_id", "amount", "__remaining")
+              .groupBy(*pool)
+              .applyInPandas(_admit_tail(list(pool)), "movement_id long"))
+    out = folded
+    for h in admitted:
+        out = h.unionByName(out)
+    return out
 
 
 def overlap_cuts(demands: DataFrame, lots: DataFrame, pool: Sequence[str]) -> DataFrame:

@@ -164,27 +164,33 @@ def test_editing_a_return_restores_then_cuts_again(spark):
     assert out == {1: D("40"), 2: D("50")}
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_admission_matches_a_plain_loop(spark, monkeypatch, split):
+@pytest.mark.parametrize("split,fold_rows", [(False, None), (True, None), (False, 0), (True, 3)])
+def test_admission_matches_a_plain_loop(spark, monkeypatch, split, fold_rows):
+    """Split running sums, and set-wise rounds in place of the fold (a bound of 0
+    leaves nothing to fold), give the same admissions as a loop in id order."""
     import random
 
-    from fiscalspark.operators import numbering
+    from fiscalspark.operators import drawdown, numbering
 
     if split:
         monkeypatch.setattr(numbering, "SINGLE_TASK_BYTES", -1)
+    if fold_rows is not None:
+        monkeypatch.setattr(drawdown, "FOLD_ROWS_PER_TASK", fold_rows)
     rnd = random.Random(7)
     lots, moves, expected = [], [], {}
     lid = mid = 0
-    for pool in range(30):
-        caps = [rnd.randint(-20, 100) for _ in range(rnd.randint(0, 4))]
+    # The last pool has a long tail of small returns after several overflows.
+    shapes = [(rnd.randint(0, 4), rnd.randint(0, 6), 120) for _ in range(30)] + [(3, 60, 40)]
+    for pool, (n_lots, n_moves, top) in enumerate(shapes):
+        caps = [rnd.randint(-20, 100) for _ in range(n_lots)]
         for c in caps:
             lid += 1
             lots.append(dict(id=lid, department_id=f"D{pool}", cost_center_id="C", budget_year=2568, category_id=1,
                              lot_type="G", balance=D(c), created_on=TS))
         remaining = sum(caps)
-        for _ in range(rnd.randint(0, 6)):
+        for _ in range(n_moves):
             mid += 1
-            a = rnd.randint(1, 120)
+            a = rnd.randint(1, top)
             moves.append(dict(movement_id=mid, doc_id=mid, doc_kind="RETURN", department_id=f"D{pool}",
                               cost_center_id="C", budget_year=2568, category_id=1, amount=D(a), created_by=1,
                               created_on=TS))
@@ -195,6 +201,7 @@ def test_admission_matches_a_plain_loop(spark, monkeypatch, split):
     got = {r.movement_id: int(r.amount) for r in
            res["cuts"].groupBy("movement_id").agg(F.sum("amount").alias("amount")).collect()}
     assert got == expected
+    assert res["admitted"].count() == len(expected)
 
 
 def test_receipt_lot_sync(spark):
