@@ -330,14 +330,16 @@ def plan_confirmation_run(spark: SparkSession, root: str, year: int = PLAN_YEAR,
 
 def required_field_check(spark: SparkSession, root: str) -> DataFrame:
     t = Ledger(spark, root)
-    return C.required_field_check(t.fund_movement, t.budget_request)
+    # Only kinds with required fields can give a finding.
+    return C.required_field_check(t.movements(*C.REQUIRED_FIELDS), t.budget_request)
 
 
 def budget_code_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Segment 9 of receipt, supplementary and transfer lines from the budget-code tables."""
     t = Ledger(spark, root)
     req = t.budget_request
-    return K.lookup_budget_code(t.fund_movement, K.budget_code_table(req), K.budget_code_table(req, True))
+    return K.lookup_budget_code(t.movements("RECEIPT", "RECEIPT_EXTRA", "TRANSFER"), K.budget_code_table(req),
+                                K.budget_code_table(req, True))
 
 
 # --- movements and documents --------------------------------------------------
@@ -386,7 +388,7 @@ def receipt_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def receipt_lot_sync(spark: SparkSession, root: str, out: str | None = None, run_id: str = "receipt-sync") -> DataFrame:
     t = Ledger(spark, root)
-    return write_snapshot(M.sync_receipt_lots(t.fund_lot, t.fund_movement), _out(spark, out, root), "receipt_lot_sync",
+    return write_snapshot(M.sync_receipt_lots(t.fund_lot, t.movements("RECEIPT")), _out(spark, out, root), "receipt_lot_sync",
                           run_id)
 
 
@@ -395,7 +397,7 @@ def document_confirmation_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transfer_round_numbers(spark: SparkSession, root: str) -> DataFrame:
-    return M.assign_round_numbers(Ledger(spark, root).fund_movement)
+    return M.assign_round_numbers(Ledger(spark, root).movements("TRANSFER"))
 
 
 def transfer_confirmation_run(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
