@@ -56,12 +56,12 @@ def _central(t: Ledger, as_of: dt.datetime, **kw) -> DataFrame:
 
 
 def _regional(t: Ledger, as_of: dt.datetime, **kw) -> DataFrame:
-    return CF.carry_forward_regional(t.reservation, t.reservation_item, t.reservation_bank, t.bank_account,
+    return CF.carry_forward_regional(t.regional_headers(), t.reservation_item, t.reservation_bank, t.bank_account,
                                      t.system_config, as_of, **kw)
 
 
 def _draft(t: Ledger, as_of: dt.datetime, **kw) -> DataFrame:
-    return CF.carry_forward_from_code(t.reservation, t.reservation_item, t.reservation_bank, t.bank_account,
+    return CF.carry_forward_from_code(t.regional_headers(), t.reservation_item, t.reservation_bank, t.bank_account,
                                       t.system_config, as_of, **kw)
 
 

@@ -167,7 +167,7 @@ def year_end_carry_forward_run(tables, out: str, run_id: str,
     t = tables
     central = CF.carry_forward_central(t.reservation, t.reservation_category, t.expense_rule, t.category,
                                        t.reservation_bank, t.bank_account, t.system_config, t.batch_registry, as_of)
-    regional = CF.carry_forward_regional(t.reservation, t.reservation_item, t.reservation_bank, t.bank_account,
+    regional = CF.carry_forward_regional(t.regional_headers(), t.reservation_item, t.reservation_bank, t.bank_account,
                                          t.system_config, as_of)
     both = J.union_journals(central, regional)
     staged = sink_journal(both, out, run_id)
@@ -182,7 +182,7 @@ def interface_journal_union(tables, out: str, run_id: str, as_of: dt.datetime =
     parts = [
         CF.carry_forward_central(t.reservation, t.reservation_category, t.expense_rule, t.category,
                                  t.reservation_bank, t.bank_account, t.system_config, t.batch_registry, as_of),
-        CF.carry_forward_regional(t.reservation, t.reservation_item, t.reservation_bank, t.bank_account,
+        CF.carry_forward_regional(t.regional_headers(), t.reservation_item, t.reservation_bank, t.bank_account,
                                   t.system_config, as_of),
         J.receipt_journal(fm, t.expense_rule, t.system_config, as_of),
         J.receipt_journal(fm, t.expense_rule, t.system_config, as_of, supplementary=True),

@@ -58,6 +58,10 @@ class Ledger:
     def table(self, name: str, raw: bool = False) -> DataFrame:
         return read_table(self.spark, self.root, name, raw=raw)
 
+    def regional_headers(self) -> DataFrame:
+        """Reservation headers of region 'P' (the regional journals' header filter), filtered in the scan."""
+        return read_table(self.spark, self.root, "reservation", where={"region": ("P",)})
+
     def movements(self, *kinds: str) -> DataFrame:
         """Fund-movement lines of the given document kinds, filtered in the scan."""
         return read_table(self.spark, self.root, "fund_movement", where={"doc_kind": kinds})
