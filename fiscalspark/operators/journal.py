@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiscalspark import settings
+from fiscalspark.operators.joins import maybe_broadcast
 from fiscalspark.schemas import JOURNAL, REGIONAL_JOURNAL_COLUMNS
 
 # The two legs of a carry-forward line: (leg, actual flag).
@@ -28,15 +29,15 @@ def config_value(config: DataFrame, key: str, alias: str) -> DataFrame:
 def join_config(df: DataFrame, config: DataFrame, key: str, alias: str) -> DataFrame:
     """Left join on a constant test: no match gives NULL, k matches give k copies.
 
-    The configuration table is a fixed-size lookup (a handful of rows), so it is
-    broadcast and the join is a broadcast nested loop over it.
+    Configuration keys are unique, so the broadcast side holds at most one row
+    and the broadcast nested loop over it adds one column to every row.
     """
     return df.join(F.broadcast(config_value(config, key, alias)), F.lit(True), "left")
 
 
 def cash_accounts(accounts: DataFrame) -> DataFrame:
-    """Bank account id -> cash account; a fixed-size lookup."""
-    return F.broadcast(accounts.select(F.col("id").alias("__acct_id"), "cash_account"))
+    """Bank account id -> cash account; a lookup, broadcast while its size estimate is small."""
+    return maybe_broadcast(accounts.select(F.col("id").alias("__acct_id"), "cash_account"))
 
 
 def join_bank_roles(df: DataFrame, accounts: DataFrame, giver_col: str, receiver_col: str,
@@ -51,7 +52,7 @@ def join_bank_roles(df: DataFrame, accounts: DataFrame, giver_col: str, receiver
 
 def join_expense_rules(df: DataFrame, rules: DataFrame, category_col: str = "category_id") -> DataFrame:
     """Adds segments 8, 10 and 11 by category; a category with two rules gives two rows."""
-    r = F.broadcast(rules.select(F.col("category_id").alias("__rule_cat"), "expense_type",
+    r = maybe_broadcast(rules.select(F.col("category_id").alias("__rule_cat"), "expense_type",
                                  "account_no", "sub_account_no"))
     return df.join(r, df[category_col] == r["__rule_cat"], "left").drop("__rule_cat")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fiscalspark import settings
 from fiscalspark.functions import concat_text, format_date, pad_code, plan_segment, short_year
+from fiscalspark.operators.joins import maybe_broadcast
 from fiscalspark.operators.journal import (
     common_values,
     join_bank_roles,
@@ -166,7 +167,7 @@ def _plan_journal(r: DataFrame, rules: DataFrame, categories: DataFrame, config:
                   as_of: dt.datetime, transfer_type: str) -> DataFrame:
     r = number_within_groups(r, ["budget_year", "form_type", "plan_id"], ["id"], out="line_number")
     r = join_expense_rules(r, rules, "category_id")
-    cat = F.broadcast(categories.select(F.col("id").alias("__cat_id"), F.col("name").alias("category_name")))
+    cat = maybe_broadcast(categories.select(F.col("id").alias("__cat_id"), F.col("name").alias("category_name")))
     r = r.join(cat, r["category_id"] == cat["__cat_id"], "left").drop("__cat_id")
     r = join_config(r, config, settings.LEDGER_KEY, "ledger_id")
     r = join_config(r, config, settings.FINAL_BUDGET_KEY, "final_budget_name")
