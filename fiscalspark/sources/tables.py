@@ -14,14 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fiscalspark.functions.text import blank_to_null
 from fiscalspark.schemas import TABLES
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def normalize_blanks(df: DataFrame) -> DataFrame:
-    """Turn '' into NULL in every string column, keeping column order."""
-    return df.select(*[
-        blank_to_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+    """Turn '' into NULL in every string column, keeping column order.
+
+    The same expression as ``blank_to_null``, written as one SQL projection so
+    that a wide table costs one call to build rather than several per column.
+    """
+    return df.selectExpr(*[
+        f"CASE WHEN {_quoted(f.name)} = '' THEN NULL ELSE {_quoted(f.name)} END AS {_quoted(f.name)}"
+        if isinstance(f.dataType, T.StringType) else _quoted(f.name)
         for f in df.schema.fields
     ])
 

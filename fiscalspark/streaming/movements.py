@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalspark import settings
-from fiscalspark.functions.text import blank_to_null
 from fiscalspark.schemas import TABLES
+from fiscalspark.sources.tables import normalize_blanks
 
 
 def movement_stream(spark: SparkSession, folder: str, file_glob: str = "fund_movement*.parquet",
@@ -31,9 +31,7 @@ def movement_stream(spark: SparkSession, folder: str, file_glob: str = "fund_mov
     r = spark.readStream.schema(TABLES["fund_movement"]).option("pathGlobFilter", file_glob)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    df = r.parquet(folder)
-    return df.select(*[blank_to_null(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "string"
-                       else F.col(f.name) for f in TABLES["fund_movement"].fields])
+    return normalize_blanks(r.parquet(folder))
 
 
 def lot_delta_lines(movements: DataFrame) -> DataFrame:
