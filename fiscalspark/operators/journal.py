@@ -69,7 +69,7 @@ def journal_select(df: DataFrame, values: Mapping[str, Column], regional: bool =
         if regional and f.name not in REGIONAL_JOURNAL_COLUMNS:
             continue
         v = values.get(f.name)
-        out.append((v if v is not None else F.lit(None)).cast(f.dataType).alias(f.name))
+        out.append((v if v is not None else F.lit(None)).cast(f.dataType.simpleString()).alias(f.name))
     out.extend(v.alias(k) for k, v in (extra or {}).items())
     return df.select(*out)
 
