@@ -23,12 +23,10 @@ def publish_view(df: DataFrame, name: str, columns: Sequence[str] | None = None)
 
 def write_run(df: DataFrame, path: str, run_id: str, partitions: int | None = None) -> str:
     """Write ``df`` under ``path/run_id=<run_id>``, replacing only that run's partition."""
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     out = df.withColumn("run_id", F.lit(run_id))
     if partitions:
         out = out.repartition(partitions)
-    out.write.mode("overwrite").partitionBy("run_id").parquet(path)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
     return path
 
 
@@ -59,9 +57,7 @@ def write_snapshot(df: DataFrame, root: str, name: str, run_id: str,
                    partition_by: str | None = None) -> DataFrame:
     """Write a new snapshot of a table for a run; returns it read back."""
     path = os.path.join(root, name)
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     out = df.withColumn("run_id", F.lit(run_id))
     cols = ["run_id"] + ([partition_by] if partition_by and partition_by in df.columns else [])
-    out.write.mode("overwrite").partitionBy(*cols).parquet(path)
-    return read_run(spark, path, run_id)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
+    return read_run(df.sparkSession, path, run_id)

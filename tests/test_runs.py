@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from fiscalspark import jobs
-from fiscalspark.sources.sinks import read_run
+from fiscalspark.sources.sinks import read_run, write_run
 from fiscalspark.streaming.movements import read_lot_balances, run_lot_balance_stream
 
 
@@ -91,3 +91,16 @@ def test_stream_restart_counts_lines_once(spark, sf001):
 
 def _parts(folder):
     return sorted(os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".parquet"))
+
+
+def test_rerun_replaces_only_its_own_partition(spark):
+    work = tempfile.mkdtemp(prefix="runs-")
+    path = os.path.join(work, "staging")
+    first = spark.createDataFrame([(1,), (2,)], "x int")
+    second = spark.createDataFrame([(3,)], "x int")
+    write_run(first, path, "a")
+    write_run(second, path, "b")
+    write_run(spark.createDataFrame([(4,)], "x int"), path, "a")
+    assert sorted(r.x for r in read_run(spark, path, "a").collect()) == [4]
+    assert sorted(r.x for r in read_run(spark, path, "b").collect()) == [3]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "STATIC"
