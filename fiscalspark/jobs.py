@@ -26,7 +26,7 @@ from fiscalspark.plans import rollups as R
 from fiscalspark.plans import runs as RUN
 from fiscalspark.schemas import JOURNAL_COLUMNS, REGIONAL_JOURNAL_COLUMNS, TABLES
 from fiscalspark.session import work_dir
-from fiscalspark.sources.sinks import publish_view, read_run, sink_journal, write_run, write_snapshot
+from fiscalspark.sources.sinks import publish_view, read_run, write_run, write_snapshot
 from fiscalspark.sources.tables import Ledger, read_table
 from fiscalspark.streaming.movements import movement_stream_lot_balances as _stream_balances
 
@@ -425,4 +425,4 @@ def receipt_confirmation_run(spark: SparkSession, root: str, as_of: dt.datetime
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "annotations", "dt", "os", "DataFrame", "SparkSession", "F", "settings", "B", "CF", "C", "K", "J", "M", "R",
     "RUN", "JOURNAL_COLUMNS", "REGIONAL_JOURNAL_COLUMNS", "TABLES", "work_dir", "publish_view", "read_run",
-    "sink_journal", "write_run", "write_snapshot", "Ledger", "read_table", "AS_OF", "PLAN_YEAR", "PLAN_FORM_TYPE"}]
+    "write_run", "write_snapshot", "Ledger", "read_table", "AS_OF", "PLAN_YEAR", "PLAN_FORM_TYPE"}]
