@@ -388,7 +388,7 @@ def receipt_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def receipt_lot_sync(spark: SparkSession, root: str, out: str | None = None, run_id: str = "receipt-sync") -> DataFrame:
     t = Ledger(spark, root)
-    return write_snapshot(M.sync_receipt_lots(t.fund_lot, t.movements("RECEIPT")), _out(spark, out, root), "receipt_lot_sync",
+    return write_snapshot(M.sync_receipt_lots(t.lots("G"), t.movements("RECEIPT")), _out(spark, out, root), "receipt_lot_sync",
                           run_id)
 
 
@@ -418,7 +418,7 @@ def return_save_and_confirm_run(spark: SparkSession, root: str, as_of: dt.dateti
 def receipt_confirmation_run(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
                              run_id: str | None = None, out: str | None = None) -> DataFrame:
     t = Ledger(spark, root)
-    return RUN.receipt_confirmation_run(t.fund_lot, t.fund_movement, t.expense_rule, t.system_config,
+    return RUN.receipt_confirmation_run(t.lots("G"), t.fund_movement, t.expense_rule, t.system_config,
                                         _out(spark, out, root), run_id or _run_id("receipt", as_of), as_of)
 
 

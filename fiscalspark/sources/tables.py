@@ -70,6 +70,10 @@ class Ledger:
         """Reservation headers of region 'P' (the regional journals' header filter), filtered in the scan."""
         return read_table(self.spark, self.root, "reservation", where={"region": ("P",)})
 
+    def lots(self, *types: str) -> DataFrame:
+        """Fund lots of the given lot types, filtered in the scan."""
+        return read_table(self.spark, self.root, "fund_lot", where={"lot_type": types})
+
     def movements(self, *kinds: str) -> DataFrame:
         """Fund-movement lines of the given document kinds, filtered in the scan."""
         return read_table(self.spark, self.root, "fund_movement", where={"doc_kind": kinds})
