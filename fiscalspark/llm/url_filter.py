@@ -16,14 +16,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fiscalspark.llm.bloom import MOST_BYTES, BloomFilter, filter_bytes
 from fiscalspark.llm.storage import stored
 
-BITS_PER_KEY = 10
-HASHES = 5
-#: Every task reads the filters, so a list that needs more is refused; it would hold some 50 million keys.
-MOST_FILTER_BYTES = 64_000_000
-
-
 def url_host(url: Column) -> Column:
     """From the first ``://`` to the next ``/``, ``?``, ``#`` or the end, A-Z lower-cased; empty if there is none."""
     host = F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), F.lit(""))
@@ -45,44 +40,20 @@ def matching_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Colum
     return found
 
 
-def _places(key: Column, bits: int, level: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(F.lit(level), F.lit(k), key), F.lit(bits)) for k in range(HASHES)]
-
-
-class _Filter:
-    """One Bloom filter: a stored row with an array of 64-bit words."""
-
-    def __init__(self, keys: DataFrame, level: int):
-        words = max(1, -(-keys.count() * BITS_PER_KEY // 64))
-        if 8 * words > MOST_FILTER_BYTES:
-            raise ValueError(f"the list needs a filter of {8 * words} bytes; the limit is {MOST_FILTER_BYTES}")
-        self.bits, self.level = 64 * words, level
-        places = keys.select(F.explode(F.array(*_places(F.col("key"), self.bits, level))).alias("p"))
-        filled = places.select(F.floor(F.col("p") / 64).alias("word"), F.expr("shiftleft(1L, cast(p % 64 AS int))").alias("bits"))
-        empty = keys.sparkSession.range(words).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
-        dense = filled.union(empty).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-        row = dense.agg(F.array_sort(F.collect_list(F.struct("word", "bits")))["bits"].alias("words"))
-        self.words = stored(row, "filter")
-
-    def matches(self, key: Column) -> Column:
-        """Whether the filter may hold the key."""
-        words = self.words.scalar()
-        found = [F.getbit(F.get(words, F.floor(p / 64).cast("int")), (p % 64).cast("int")) == 1
-                 for p in _places(key, self.bits, self.level)]
-        for other in found[1:]:
-            found[0] = found[0] & other
-        return found[0]
-
-
 class FilterCascade:
-    """Exact membership of the keys of ``universe`` in ``listed`` (columns ``key``; nulls are not listed)."""
+    """Exact membership of the keys of ``universe`` in ``listed`` (columns ``key``; nulls are not listed).
+
+    A list whose filter would exceed ``MOST_BYTES``, at some 50 million keys, is refused.
+    """
 
     def __init__(self, listed: DataFrame, universe: DataFrame):
         listed = stored(listed.where("key IS NOT NULL").distinct(), "listed")
-        self.levels: list[_Filter] = []
+        if filter_bytes(listed.count()) > MOST_BYTES:
+            raise ValueError(f"the list needs a filter of more than {MOST_BYTES} bytes")
+        self.levels: list[BloomFilter] = []
         held, others = listed, None
         while not held.isEmpty():
-            level = _Filter(held, len(self.levels))
+            level = BloomFilter(held, len(self.levels))
             self.levels.append(level)
             if others is None:
                 others = universe.where(level.matches(F.col("key"))).distinct().join(listed, "key", "left_anti")
