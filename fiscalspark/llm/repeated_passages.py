@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fiscalspark.llm.bloom import BloomFilter
 from fiscalspark.llm.storage import stored
 from fiscalspark.llm.suffix_merge import common_prefix, decode_run, encode_run, merge_runs
 from fiscalspark.llm.words import BASE, BASE_INVERSE, BYTE_VALUES, Texts, mix, powers, slices, texts_of
@@ -234,10 +235,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     cores = stored(long.mapInArrow(_find_cores, "key long, key2 long, at int, core long"), "anchors")
     shared = cores.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
     places = cores.join(shared, "core", "left_semi").groupBy("key", "key2").agg(F.collect_set("at").alias("places"))
-    distinct = long.groupBy("key", "key2").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+    places = stored(places, "places")
+    likely = BloomFilter(places.select("key")).matches(F.col("key"))  # other texts need not be shuffled
+    distinct = long.where(likely).groupBy("key", "key2").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     texts = stored(distinct.join(places, ["key", "key2"]), "candidates")
-    spans = _repeated_spans(texts).groupBy("key", "key2").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = stored(_repeated_spans(texts).groupBy("key", "key2").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans")
+    touched = F.coalesce(BloomFilter(spans.select("key")).matches(F.col("key")), F.lit(False))
+    cut = source.where(touched).join(spans, ["key", "key2"], "left").select("id", "text", "spans")
+    whole = source.where(~touched).select("id", "text", F.lit(None).cast(cut.schema["spans"].dataType).alias("spans"))
     kind = source.schema["id"].dataType.simpleString()
-    return source.join(spans, ["key", "key2"], "left").select("id", "text", "spans").mapInArrow(
+    return cut.union(whole).mapInArrow(
         _cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string") \
         .withColumnRenamed("id", id_col)
