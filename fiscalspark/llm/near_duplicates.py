@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fiscalspark.llm.bloom import BloomFilter
 from fiscalspark.llm.components import components
 from fiscalspark.llm.storage import stored
 from fiscalspark.llm.words import distinct, find_words, hash_windows, hash_words, keyed, mix, slices, texts_of
@@ -196,8 +197,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     least = entries.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
     near = stored(entries.join(least, "key").where("a != id").select("a", F.col("id").alias("b")).distinct(), "pairs")
 
-    members = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(source.join(members, "id", "left_semi").dropDuplicates(["id"]), "texts")
+    members = stored(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "members")
+    some = source.where(BloomFilter(members.select(F.col("id").alias("key"))).matches(F.col("id")))  # spares most texts the shuffle
+    texts = stored(some.join(members, "id", "left_semi").dropDuplicates(["id"]), "texts")
     links = stored(_confirmed(near, texts), "links")
     found = stored(components(links), "components")
 
