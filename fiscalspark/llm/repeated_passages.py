@@ -10,9 +10,12 @@ suffix array behind this holds only the suffixes that can matter:
 2. The others' suffixes, with the bytes before the anchor appended in reverse, are
    sorted in each task, exchanged as front-coded runs by ranges, and merged with a tree
    of losers that never compares a known common prefix again.
-3. The merge gives the longest prefix that a suffix shares with a different one. That
-   bounds the strings around the anchor that can be repeated; only these are
-   compared, by hash and distance to the anchor. Equal suffixes need no comparison.
+3. Suffixes that share a core stand together. The merge gives the longest prefix that
+   one shares with another; sorting a group by the bytes before the anchor does so for
+   these. From the nearest neighbour outwards, the first one that completes ``LENGTH``
+   equal bytes settles how far repeated strings reach around the anchor. Groups in which
+   this takes too many steps, or that a range divides, are settled by comparing the
+   hashes of all their strings.
 
 No step gathers a group of equal strings: copies are counted once for each run, and a
 range may end within a group, where the range's bound stands in for the neighbour.
@@ -41,6 +44,8 @@ _GRAM = 16
 _PLACE = np.uint64(2**28 - 1)
 #: Bytes of sorted suffixes in a run, and about as many in a range of the exchange.
 RUN_BYTES = 16_000_000
+#: Neighbours of a suffix that are tried, in either direction, before its group is compared by hashes.
+STEPS = 256
 #: Strings sampled to choose the ranges; the choice has no bearing on the result.
 SAMPLE = 4096
 
@@ -105,45 +110,101 @@ def _suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, int
                 yield key, key2, at, copies, _suffix(text, at)
 
 
-def _window_hashes(suffix: bytes, reach: int) -> tuple[int, np.ndarray]:
-    """Hashes of the strings of ``LENGTH`` bytes around an anchor that use at most ``reach`` bytes from it on.
+def _window_hashes(before: bytes, after: bytes, least: int, most: int) -> tuple[int, np.ndarray]:
+    """Hashes of the strings of ``LENGTH`` bytes that begin ``least`` to ``most`` bytes before an anchor, and the first distance."""
+    least = max(least, LENGTH - len(after))
+    starts = len(before) - np.arange(least, min(most, len(before)) + 1)
+    if not len(starts):
+        return least, np.zeros(0, np.int64)
+    return least, _Hashes(np.frombuffer(before[::-1] + after, np.uint8)).of(starts, starts + LENGTH).view(np.int64)
+
+
+def _longest(order: list[int], strings: list[bytes]) -> list[int]:
+    """The longest prefix that each string shares with another one; ``order`` sorts them."""
+    found = [0] * len(order)
+    for a, b in zip(order, order[1:], strict=False):
+        n = common_prefix(strings[a], strings[b])
+        found[a], found[b] = max(found[a], n), max(found[b], n)
+    return found
+
 
-    Also returned is how many bytes the first one takes from before the anchor.
+def _farthest(i: int, order: list[int], sorted_by: list[bytes], other: list[bytes], most: int) -> tuple[int, bool]:
+    """The longest common prefix of ``sorted_by`` that completes ``LENGTH`` equal bytes with one of ``other``.
+
+    ``i`` is a place in ``order``, along which ``sorted_by`` is sorted, so the common
+    prefix only shrinks with distance; ``most`` is the longest that ``other`` can add. -1 if
+    there is none; the flag tells if the search was given up after ``STEPS`` neighbours.
     """
-    after, before = suffix[:LENGTH].rstrip(b"\xff"), suffix[LENGTH:][::-1]
-    first = LENGTH - min(reach, len(after))
-    starts = len(before) - np.arange(first, len(before) + 1)
-    if not len(starts):
-        return first, np.zeros(0, np.int64)
-    return first, _Hashes(np.frombuffer(before + after, np.uint8)).of(starts, starts + LENGTH).view(np.int64)
+    best, me = -1, order[i]
+    for step in (-1, 1):
+        for k in range(1, STEPS + 2):
+            if not 0 <= i + step * k < len(order):
+                break
+            you = order[i + step * k]
+            common = common_prefix(sorted_by[me], sorted_by[you])
+            if common <= best or common + most < LENGTH:
+                break
+            if k > STEPS:
+                return best, True
+            if common + common_prefix(other[me], other[you]) >= LENGTH:
+                best = common
+                break
+    return best, False
+
+
+def _settle(group: list[tuple[bytes, int]], open_ended: bool) -> Iterator[tuple]:
+    """(suffix, least, most, first, hashes) of suffixes that share a core, in order, each with its copies.
+
+    ``least`` and ``most`` tell how many bytes before the anchor repeated strings are known
+    to begin; ``hashes`` are of strings still to be compared. An open-ended group goes on in
+    another range.
+    """
+    after = [s[:LENGTH].rstrip(b"\xff") for s, _ in group]
+    before = [s[LENGTH:] for s, _ in group]
+    by_after = sorted(range(len(group)), key=after.__getitem__)
+    by_before = sorted(range(len(group)), key=before.__getitem__)
+    longest_after, longest_before = _longest(by_after, after), _longest(by_before, before)
+    known, compared = [(LENGTH, -1)] * len(group), open_ended
+    for i in range(len(group)):
+        for order, strings, others, most in ((by_after, after, before, longest_before), (by_before, before, after, longest_after)):
+            k = order[i]
+            if group[k][1] > 1:
+                known[k] = LENGTH - len(after[k]), len(before[k])
+                continue
+            reach, given_up = _farthest(i, order, strings, others, most[k])
+            compared |= given_up
+            if reach >= 0:
+                known[k] = (LENGTH - reach, known[k][1]) if order is by_after else (known[k][0], reach)
+    for (suffix, _), (least, most), b, a in zip(group, known, before, after, strict=True):
+        first, hashes = _window_hashes(b, a, 0, len(b)) if compared else (0, np.zeros(0, np.int64))
+        if least <= most or len(hashes):
+            yield _identity(suffix), least, most, first, hashes
 
 
 def _merge(bounds: list[bytes], runs: pa.Table) -> pa.Table:
-    """Merge one range: each different suffix with its number of copies and its strings to compare."""
+    """Merge one range and settle each group of suffixes with a common core."""
     part = runs.column("range")[0].as_py()
     columns = [runs.column(c).to_pylist() for c in ("shared", "sizes", "rests")]
     counts = [iter(np.frombuffer(c, np.int64).tolist()) for c in runs.column("copies").to_pylist()]
-    found: list[list] = []  # suffix, copies, prefix shared with the one before
+    rows: list[tuple] = []
+    group: list[tuple[bytes, int]] = []
+    open_ended = False
     for suffix, shared, run in merge_runs(decode_run(*r) for r in zip(*columns, strict=True)):
         copies = next(counts[run])
-        if found and suffix == found[-1][0]:
-            found[-1][1] += copies
-        else:
-            found.append([suffix, copies, shared])
-    if part:
-        found[0][2] = common_prefix(bounds[part - 1], found[0][0])
-    after = common_prefix(found[-1][0], bounds[part]) if part < len(bounds) else 0
-    rows = []
-    for k, (suffix, copies, before) in enumerate(found):
-        reach = min(LENGTH, max(before, found[k + 1][2] if k + 1 < len(found) else after))
-        first, hashes = _window_hashes(suffix, reach) if reach >= CORE else (0, np.zeros(0, np.int64))
-        if copies > 1 or len(hashes):
-            least = LENGTH - len(suffix[:LENGTH].rstrip(b"\xff"))
-            rows.append((_identity(suffix), copies > 1, least, len(suffix) - LENGTH, first, hashes))
-    columns = list(zip(*rows, strict=True)) if rows else [[]] * 6
-    kinds = [pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int64())]
-    names = ["suffix", "copied", "least", "most", "first", "hashes"]
-    return pa.table([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=names)
+        if group and suffix == group[-1][0]:
+            group[-1] = suffix, group[-1][1] + copies
+            continue
+        if not group:
+            open_ended = part > 0 and common_prefix(bounds[part - 1], suffix) >= CORE
+        elif shared < CORE:
+            rows += _settle(group, open_ended)
+            group, open_ended = [], False
+        group.append((suffix, copies))
+    open_ended |= part < len(bounds) and common_prefix(group[-1][0], bounds[part]) >= CORE
+    rows += _settle(group, open_ended)
+    columns = list(zip(*rows, strict=True)) if rows else [[]] * 5
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int64())]
+    return pa.table([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["suffix", "least", "most", "first", "hashes"])
 
 
 def _repeated_spans(texts: DataFrame) -> DataFrame:
@@ -192,13 +253,13 @@ def _repeated_spans(texts: DataFrame) -> DataFrame:
 
     runs = texts.mapInArrow(sort, "range int, shared binary, sizes binary, rests binary, copies binary")
     merged = stored(runs.groupBy("range").applyInArrow(
-        lambda table: _merge(bounds, table), "suffix long, copied boolean, least int, most int, first int, hashes array<long>"), "suffixes")
+        lambda table: _merge(bounds, table), "suffix long, least int, most int, first int, hashes array<long>"), "suffixes")
     strings = merged.select("suffix", "first", F.posexplode("hashes").alias("k", "hash")) \
         .select("suffix", (F.col("first") + F.col("k")).alias("before"), F.xxhash64("hash", F.col("first") + F.col("k")).alias("hash"))
     twice = strings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     partly = strings.join(twice, "hash").select("suffix", F.col("before").alias("least"), F.col("before").alias("most"))
-    wholly = merged.where("copied AND least <= most").select("suffix", F.greatest("least", F.lit(0)).alias("least"), "most")
-    repeated = partly.union(wholly).groupBy("suffix").agg(F.min("least").alias("least"), F.max("most").alias("most"))
+    known = merged.where("least <= most").select("suffix", "least", "most")
+    repeated = partly.union(known).groupBy("suffix").agg(F.min("least").alias("least"), F.max("most").alias("most"))
     return texts.mapInArrow(place, "key long, key2 long, at int, suffix long").join(repeated, "suffix").select(
         "key", "key2", (F.col("at") - F.col("most")).alias("start"), (F.col("at") - F.col("least") + LENGTH).alias("end"))
 
