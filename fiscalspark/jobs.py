@@ -215,29 +215,40 @@ def return_pools(spark: SparkSession, root: str, out: str | None = None,
     return write_snapshot(pools, _out(spark, out, root), "return_pool_lots", run_id)
 
 
-def return_reapply(spark: SparkSession, root: str) -> DataFrame:
+def return_reapply(spark: SparkSession, root: str, out: str | None = None, run_id: str = "return-reapply") -> DataFrame:
+    """Lots after edited returns were cut again; also writes their new cut lineage."""
     t = Ledger(spark, root)
-    return B.return_reapply(t.fund_lot, t.movements("RETURN", "CUT"))["lots"]
+    res, o = B.return_reapply(t.fund_lot, t.movements("RETURN", "CUT")), _out(spark, out, root)
+    write_run(res["cuts"].select("movement_id", "doc_id", "lot_id", "amount"), os.path.join(o, "cut_lineage"), run_id)
+    return write_snapshot(res["lots"], o, "lot_return_updates", run_id)
+
+
+def _with_findings(applied: tuple[DataFrame, DataFrame], out: str, run_id: str) -> DataFrame:
+    """The changed lots; what could not be applied is written to ``lot_findings``."""
+    changed, findings = applied
+    write_run(findings, os.path.join(out, "lot_findings"), run_id)
+    return changed
 
 
-def lot_adjustments(spark: SparkSession, root: str) -> DataFrame:
+def lot_adjustments(spark: SparkSession, root: str, out: str | None = None, run_id: str = "adjustments") -> DataFrame:
     t = Ledger(spark, root)
-    return B.lot_adjustments(t.fund_lot, t.movements("ADJUST"))[0]
+    return _with_findings(B.lot_adjustments(t.fund_lot, t.movements("ADJUST")), _out(spark, out, root), run_id)
 
 
-def lot_reservations(spark: SparkSession, root: str) -> DataFrame:
+def lot_reservations(spark: SparkSession, root: str, out: str | None = None, run_id: str = "reservations") -> DataFrame:
     t = Ledger(spark, root)
-    return B.lot_reservations(t.fund_lot, t.movements("RESERVE"))[0]
+    return _with_findings(B.lot_reservations(t.fund_lot, t.movements("RESERVE")), _out(spark, out, root), run_id)
 
 
-def lot_payments(spark: SparkSession, root: str) -> DataFrame:
+def lot_payments(spark: SparkSession, root: str, out: str | None = None, run_id: str = "payments") -> DataFrame:
     t = Ledger(spark, root)
-    return B.lot_payments(t.fund_lot, t.movements("PAYMENT"))[0]
+    return _with_findings(B.lot_payments(t.fund_lot, t.movements("PAYMENT")), _out(spark, out, root), run_id)
 
 
-def cancelled_movement_reversal(spark: SparkSession, root: str) -> DataFrame:
+def cancelled_movement_reversal(spark: SparkSession, root: str, out: str | None = None, run_id: str = "cancellations") -> DataFrame:
     t = Ledger(spark, root)
-    return B.cancelled_movement_reversal(t.fund_lot, t.fund_movement)[0]
+    applied = B.cancelled_movement_reversal(t.fund_lot, t.movements("CANCEL", "RESERVE", "PAYMENT"))
+    return _with_findings(applied, _out(spark, out, root), run_id)
 
 
 def lot_balance_replay(spark: SparkSession, root: str) -> DataFrame:
@@ -246,10 +257,10 @@ def lot_balance_replay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def movement_stream_lot_balances(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Per-lot net change from the movement extract read as a stream."""
+    """Per-lot net change from the movement extract read as a stream; with the same ``out`` it goes on where it stopped."""
     import uuid
 
-    work = os.path.join(_out(spark, out, root), f"stream-{uuid.uuid4().hex[:10]}")
+    work = os.path.join(out, "stream") if out else os.path.join(_out(spark, out, root), f"stream-{uuid.uuid4().hex[:10]}")
     return _stream_balances(spark, root, work)
 
 
@@ -393,7 +404,7 @@ def receipt_lot_sync(spark: SparkSession, root: str, out: str | None = None, run
 
 
 def document_confirmation_status(spark: SparkSession, root: str) -> DataFrame:
-    return M.confirm_documents(Ledger(spark, root).fund_movement)
+    return M.confirm_documents(Ledger(spark, root).movements("RECEIPT", "RECEIPT_EXTRA", "TRANSFER", "RETURN"))
 
 
 def transfer_round_numbers(spark: SparkSession, root: str) -> DataFrame:
@@ -418,7 +429,7 @@ def return_save_and_confirm_run(spark: SparkSession, root: str, as_of: dt.dateti
 def receipt_confirmation_run(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
                              run_id: str | None = None, out: str | None = None) -> DataFrame:
     t = Ledger(spark, root)
-    return RUN.receipt_confirmation_run(t.lots("G"), t.fund_movement, t.expense_rule, t.system_config,
+    return RUN.receipt_confirmation_run(t.lots("G"), t.movements("RECEIPT"), t.expense_rule, t.system_config,
                                         _out(spark, out, root), run_id or _run_id("receipt", as_of), as_of)
 
 

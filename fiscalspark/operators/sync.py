@@ -41,7 +41,7 @@ def sync_children(stored: DataFrame, submitted: DataFrame, parents: DataFrame, p
               .when(F.col("__n"), F.lit("insert")).otherwise(F.lit("delete")))
     cols = stored.columns
     merged = j.select(action.alias("action"), *[
-        (F.coalesce(F.col(f"n_{c}"), F.col(f"s_{c}")) if c in submitted.columns else F.col(f"s_{c}")).alias(c)
+        (F.when(F.col("__n"), F.col(f"n_{c}")).otherwise(F.col(f"s_{c}")) if c in submitted.columns else F.col(f"s_{c}")).alias(c)
         for c in cols])
     return others.select(F.lit("keep").alias("action"), *cols).unionByName(merged)
 

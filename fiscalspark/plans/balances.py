@@ -194,18 +194,22 @@ def restore_cuts(lots: DataFrame, cut_lines: DataFrame) -> tuple[DataFrame, Data
     return restored.drop("__lid", "__back"), touched
 
 
+def recut_lots(restored: DataFrame, touched: DataFrame, cut: DataFrame) -> DataFrame:
+    """New balances of all lots that got earlier cuts back, were cut now, or both."""
+    ids = touched.unionByName(cut.select("lot_id")).distinct()
+    return (restored.join(ids, restored["id"] == ids["lot_id"], "inner")
+            .join(cut.select("lot_id", "cut_total"), "lot_id", "left")
+            .select("lot_id",
+                    money(z("balance") - z("cut_total")).alias("balance_new"),
+                    money(z("refunded") + z("cut_total")).alias("refunded_new")))
+
+
 def return_reapply(lots: DataFrame, movements: DataFrame) -> dict[str, DataFrame]:
     """Edited returns: restore their earlier cuts, then admit and cut again."""
     _, cut_lines, returns = edited_returns(movements)
     restored, touched = restore_cuts(lots, cut_lines)
     res = cut_returns(restored, returns.where(F.col("amount") > 0))
-    ids = touched.unionByName(res["lots"].select("lot_id")).distinct()
-    lot_new = (restored.join(ids, restored["id"] == ids["lot_id"], "inner")
-               .join(res["lots"].select("lot_id", "cut_total"), "lot_id", "left")
-               .select("lot_id",
-                       money(z("balance") - z("cut_total")).alias("balance_new"),
-                       money(z("refunded") + z("cut_total")).alias("refunded_new")))
-    return {**res, "lots": lot_new, "restored": restored}
+    return {**res, "lots": recut_lots(restored, touched, res["lots"]), "restored": restored}
 
 
 # --- movements applied to single lots --------------------------------------

@@ -13,14 +13,15 @@ RULE_SEGMENTS = {5: "plan_segment", 8: "expense_type", 10: "account_no", 11: "su
 
 
 def pivot_expense_rules(long_rules: DataFrame) -> DataFrame:
-    """Long (category_id, segment_num, segment_value) lookups to one wide row per category.
+    """Long (category_id, rule_id, segment_num, segment_value) lookups to one wide row per category.
 
-    The pivot values are fixed, so Spark does not scan for them; a category
-    with two values for one segment keeps the smaller.
+    The pivot values are fixed, so Spark does not scan for them. A category with
+    several rules keeps the first one as a whole, never segments of different rules.
     """
-    wide = (long_rules.groupBy("category_id").pivot("segment_num", list(RULE_SEGMENTS))
+    wide = (long_rules.groupBy("category_id", "rule_id").pivot("segment_num", list(RULE_SEGMENTS))
             .agg(F.min("segment_value")))
-    return wide.select("category_id", *[F.col(str(n)).alias(name) for n, name in RULE_SEGMENTS.items()])
+    segments = F.struct(*[F.col(str(n)).alias(name) for n, name in RULE_SEGMENTS.items()])
+    return wide.groupBy("category_id").agg(F.min_by(segments, "rule_id").alias("rule")).select("category_id", "rule.*")
 
 
 CODE_KEY = ["budget_year", "product_id", "activity_id", "category_id"]

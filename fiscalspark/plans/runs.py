@@ -90,9 +90,9 @@ def return_save_and_confirm_run(lots: DataFrame, movements: DataFrame, rules: Da
     unblocked = returns.join(errors, "movement_id", "left_anti")
     docs = returns.select("doc_id").distinct()
     cut_lines = of_kind(m, "CUT").join(docs, "doc_id", "left_semi")
-    restored, _ = B.restore_cuts(lots, cut_lines)
+    restored, touched = B.restore_cuts(lots, cut_lines)
     res = B.cut_returns(restored, unblocked)
-    write_snapshot(res["lots"], out, "lot_return_updates", run_id)
+    write_snapshot(B.recut_lots(restored, touched, res["lots"]), out, "lot_return_updates", run_id)
     write_snapshot(B.return_pools(res["admitted"], res["cuts"], unblocked), out, "return_pool_lots", run_id)
     write_snapshot(res["cuts"].select("movement_id", "doc_id", "lot_id", "amount"), out, "cut_lineage", run_id)
     admitted = read_run(spark, os.path.join(out, "cut_lineage"), run_id).select("movement_id").distinct()
@@ -145,9 +145,12 @@ def receipt_confirmation_run(lots: DataFrame, movements: DataFrame, rules: DataF
     docs = _docs_with_status(movements, "RECEIPT", settings.RECEIPT_PENDING)
     blocked = _blocked_docs(movements).join(docs, "doc_id", "left_semi")
     good = docs.join(blocked, "doc_id", "left_anti")
-    lines = once_per_movement(of_kind(movements, "RECEIPT")).join(docs, "doc_id", "left_semi")
+    receipts = once_per_movement(of_kind(movements, "RECEIPT"))
+    lines = receipts.join(docs, "doc_id", "left_semi")
     good_lines = lines.join(good, "doc_id", "left_semi")
-    write_snapshot(sync_receipt_lots(lots, good_lines), out, "receipt_lot_sync", run_id)
+    # A period's lots come from all its documents, so those confirmed earlier are submitted again.
+    submitted = join_null_safe(receipts, good_lines.select("period_id").distinct(), ["period_id"], "left_semi")
+    write_snapshot(sync_receipt_lots(lots, submitted), out, "receipt_lot_sync", run_id)
     sink_journal(J.receipt_journal(good_lines, rules, config, as_of), out, run_id)
     totals = lines.groupBy("doc_id").agg(F.sum("amount").cast("decimal(28,2)").alias("total"))
     status = (docs.join(totals, "doc_id", "left").join(blocked.withColumn("__b", F.lit(True)), "doc_id", "left")

@@ -1,8 +1,7 @@
 """Sinks: published views, journal staging and audit log, snapshots, quarantine.
 
-Writes are idempotent per run id: output is partitioned by ``run_id`` and
-written with dynamic partition overwrite, so a rerun (or a restart after a
-stop) replaces exactly its own partition and never duplicates rows.
+Writes are idempotent per run id: each run has its own ``run_id=...`` folder, which
+a rerun (or a restart after a stop) replaces as a whole, also with no rows at all.
 """
 
 from __future__ import annotations
@@ -11,7 +10,6 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def publish_view(df: DataFrame, name: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -23,10 +21,8 @@ def publish_view(df: DataFrame, name: str, columns: Sequence[str] | None = None)
 
 def write_run(df: DataFrame, path: str, run_id: str, partitions: int | None = None) -> str:
     """Write ``df`` under ``path/run_id=<run_id>``, replacing only that run's partition."""
-    out = df.withColumn("run_id", F.lit(run_id))
-    if partitions:
-        out = out.repartition(partitions)
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
+    out = df.repartition(partitions) if partitions else df
+    out.write.mode("overwrite").parquet(os.path.join(path, f"run_id={run_id}"))
     return path
 
 
@@ -56,8 +52,7 @@ def sink_journal(lines: DataFrame, root: str, run_id: str, interface_on: bool =
 def write_snapshot(df: DataFrame, root: str, name: str, run_id: str,
                    partition_by: str | None = None) -> DataFrame:
     """Write a new snapshot of a table for a run; returns it read back."""
-    path = os.path.join(root, name)
-    out = df.withColumn("run_id", F.lit(run_id))
-    cols = ["run_id"] + ([partition_by] if partition_by and partition_by in df.columns else [])
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
-    return read_run(df.sparkSession, path, run_id)
+    path = os.path.join(root, name, f"run_id={run_id}")
+    cols = [partition_by] if partition_by and partition_by in df.columns else []
+    df.write.mode("overwrite").partitionBy(*cols).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

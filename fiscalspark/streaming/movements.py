@@ -27,11 +27,11 @@ from fiscalspark.sources.tables import normalize_blanks
 
 def movement_stream(spark: SparkSession, folder: str, file_glob: str = "fund_movement*.parquet",
                     max_files: int | None = None) -> DataFrame:
-    """Streaming read of movement files in ``folder`` with the declared schema."""
-    r = spark.readStream.schema(TABLES["fund_movement"]).option("pathGlobFilter", file_glob)
+    """Streaming read of the movement files or folders of files in ``folder``, with the declared schema."""
+    r = spark.readStream.schema(TABLES["fund_movement"])
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return normalize_blanks(r.parquet(folder))
+    return normalize_blanks(r.parquet(os.path.join(folder, file_glob)))
 
 
 def lot_delta_lines(movements: DataFrame) -> DataFrame:
