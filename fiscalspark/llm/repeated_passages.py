@@ -45,7 +45,7 @@ _PLACE = np.uint64(2**28 - 1)
 #: Bytes of sorted suffixes in a run, and about as many in a range of the exchange.
 RUN_BYTES = 16_000_000
 #: Neighbours of a suffix that are tried, in either direction, before its group is compared by hashes.
-STEPS = 256
+STEPS = 1024
 #: Strings sampled to choose the ranges; the choice has no bearing on the result.
 SAMPLE = 4096
 
@@ -114,7 +114,7 @@ def _window_hashes(before: bytes, after: bytes, least: int, most: int) -> tuple[
     """Hashes of the strings of ``LENGTH`` bytes that begin ``least`` to ``most`` bytes before an anchor, and the first distance."""
     least = max(least, LENGTH - len(after))
     starts = len(before) - np.arange(least, min(most, len(before)) + 1)
-    if not len(starts):
+    if least > most or not len(starts):
         return least, np.zeros(0, np.int64)
     return least, _Hashes(np.frombuffer(before[::-1] + after, np.uint8)).of(starts, starts + LENGTH).view(np.int64)
 
@@ -152,19 +152,21 @@ def _farthest(i: int, order: list[int], sorted_by: list[bytes], other: list[byte
     return best, False
 
 
-def _settle(group: list[tuple[bytes, int]], open_ended: bool) -> Iterator[tuple]:
+def _settle(group: list[tuple[bytes, int]], edges: list[bytes]) -> Iterator[tuple]:
     """(suffix, least, most, first, hashes) of suffixes that share a core, in order, each with its copies.
 
     ``least`` and ``most`` tell how many bytes before the anchor repeated strings are known
-    to begin; ``hashes`` are of strings still to be compared. An open-ended group goes on in
-    another range.
+    to begin; ``hashes`` are of strings still to be compared: those that some suffix of the
+    group may share and has not settled. ``edges`` are the range's bounds beyond which the
+    group goes on; no suffix there shares more with one here than the bound does.
     """
     after = [s[:LENGTH].rstrip(b"\xff") for s, _ in group]
     before = [s[LENGTH:] for s, _ in group]
     by_after = sorted(range(len(group)), key=after.__getitem__)
     by_before = sorted(range(len(group)), key=before.__getitem__)
     longest_after, longest_before = _longest(by_after, after), _longest(by_before, before)
-    known, compared = [(LENGTH, -1)] * len(group), open_ended
+    known = [(LENGTH, -1)] * len(group)
+    low, high = (0, LENGTH) if edges else (LENGTH, -1)
     for i in range(len(group)):
         for order, strings, others, most in ((by_after, after, before, longest_before), (by_before, before, after, longest_after)):
             k = order[i]
@@ -172,13 +174,16 @@ def _settle(group: list[tuple[bytes, int]], open_ended: bool) -> Iterator[tuple]
                 known[k] = LENGTH - len(after[k]), len(before[k])
                 continue
             reach, given_up = _farthest(i, order, strings, others, most[k])
-            compared |= given_up
+            if given_up:
+                low = min(low, LENGTH - longest_after[k] if order is by_after else reach + 1)
+                high = max(high, longest_before[k] if order is by_before or reach < 0 else LENGTH - reach - 1)
             if reach >= 0:
                 known[k] = (LENGTH - reach, known[k][1]) if order is by_after else (known[k][0], reach)
-    for (suffix, _), (least, most), b, a in zip(group, known, before, after, strict=True):
-        first, hashes = _window_hashes(b, a, 0, len(b)) if compared else (0, np.zeros(0, np.int64))
-        if least <= most or len(hashes):
-            yield _identity(suffix), least, most, first, hashes
+    for k, (suffix, _) in enumerate(group):
+        shared = max([longest_after[k], *(common_prefix(suffix, e) for e in edges)])
+        first, hashes = _window_hashes(before[k], after[k], max(low, LENGTH - shared), min(high, LENGTH if edges else longest_before[k]))
+        if known[k][0] <= known[k][1] or len(hashes):
+            yield _identity(suffix), *known[k], first, hashes
 
 
 def _merge(bounds: list[bytes], runs: pa.Table) -> pa.Table:
@@ -188,20 +193,20 @@ def _merge(bounds: list[bytes], runs: pa.Table) -> pa.Table:
     counts = [iter(np.frombuffer(c, np.int64).tolist()) for c in runs.column("copies").to_pylist()]
     rows: list[tuple] = []
     group: list[tuple[bytes, int]] = []
-    open_ended = False
+    edges: list[bytes] = []
     for suffix, shared, run in merge_runs(decode_run(*r) for r in zip(*columns, strict=True)):
         copies = next(counts[run])
         if group and suffix == group[-1][0]:
             group[-1] = suffix, group[-1][1] + copies
             continue
         if not group:
-            open_ended = part > 0 and common_prefix(bounds[part - 1], suffix) >= CORE
+            edges += [b for b in bounds[max(part, 1) - 1:part] if common_prefix(b, suffix) >= CORE]
         elif shared < CORE:
-            rows += _settle(group, open_ended)
-            group, open_ended = [], False
+            rows += _settle(group, edges)
+            group, edges = [], []
         group.append((suffix, copies))
-    open_ended |= part < len(bounds) and common_prefix(group[-1][0], bounds[part]) >= CORE
-    rows += _settle(group, open_ended)
+    edges += [b for b in bounds[part:part + 1] if common_prefix(group[-1][0], b) >= CORE]
+    rows += _settle(group, edges)
     columns = list(zip(*rows, strict=True)) if rows else [[]] * 5
     kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int64())]
     return pa.table([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=["suffix", "least", "most", "first", "hashes"])
