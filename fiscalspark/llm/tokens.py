@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable
 
 import numpy as np
 
-#: Words whose ids a task remembers, besides those of the text at hand.
+#: Words whose ids a task remembers, besides those of the texts at hand.
 MOST_WORDS = 300_000
 
 
@@ -22,6 +23,7 @@ class WordTokenizer:
 
     def _learn(self, words: list[bytes]) -> None:
         if self.tokenizer is None:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the other cores have tasks of their own
             from tokenizers import Tokenizer
 
             self.tokenizer = Tokenizer.from_file(self.path)
@@ -31,12 +33,10 @@ class WordTokenizer:
 
     def encode(self, texts: Iterable[str | None], end: int) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text (null: none), then the id ``end``."""
-        last, out = np.array([end], "<u4").tobytes(), []
-        for text in texts:
-            words = (text or "").encode().split()
-            if len(self.ids) > MOST_WORDS:
-                self.ids.clear()
-            if new := set(words) - self.ids.keys():
-                self._learn(list(new))
-            out.append(b"".join(map(self.ids.__getitem__, words)) + last)
-        return out
+        last = np.array([end], "<u4").tobytes()
+        texts = [(text or "").encode().split() for text in texts]
+        if len(self.ids) > MOST_WORDS:
+            self.ids.clear()
+        if new := set().union(*texts) - self.ids.keys():
+            self._learn(list(new))
+        return [b"".join(map(self.ids.__getitem__, words)) + last for words in texts]
