@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fiscalspark.llm.tokens import WordTokenizer
+from fiscalspark.llm.tokens import word_tokenizer
 from fiscalspark.llm.words import slices
 
 LENGTH = 4096
@@ -88,10 +88,10 @@ def packed_batches(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     key = source.schema["id"].dataType
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pieces, held = WordTokenizer(tokenizer), [], 0
+        words, pieces, held = word_tokenizer(tokenizer, end), [], 0
         for batch in slices(batches, "text"):
-            for doc, ids in zip(batch.column("id").to_pylist(), words.encode(batch.column("text").to_pylist(), end), strict=True):
-                ids = np.frombuffer(ids, "<u4").astype(np.int32)
+            found, bounds = words.encode(batch.column("text"))
+            for doc, ids in zip(batch.column("id").to_pylist(), np.split(found.astype(np.int32), bounds[1:-1]), strict=True):
                 pieces += [(doc, at, ids[at:at + length]) for at in range(0, len(ids), length)]
                 held += len(ids)
                 if held >= GROUP_TOKENS:

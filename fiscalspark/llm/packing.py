@@ -11,13 +11,14 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalspark.llm.storage import stored
-from fiscalspark.llm.tokens import WordTokenizer
+from fiscalspark.llm.tokens import word_tokenizer
 from fiscalspark.llm.words import slices
 
 WINDOW = 4096
@@ -29,16 +30,15 @@ def token_stream(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, at = WordTokenizer(tokenizer), TaskContext.get().partitionId(), 0
+        words, part, at = word_tokenizer(tokenizer, end), TaskContext.get().partitionId(), 0
         for batch in slices(batches, "text"):
-            ids = words.encode(batch.column("text").to_pylist(), end)
-            begins = []
-            for x in ids:
-                begins.append(at)
-                at += len(x) // 4
+            ids, bounds = words.encode(batch.column("text"))
+            rows = pa.Array.from_buffers(pa.binary(), batch.num_rows, [
+                None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([part] * len(ids), pa.int32()), pa.array(begins, pa.int64()),
-                 pa.array(ids, pa.binary())], ["id", "part", "within", "ids"])
+                [batch.column("id"), pa.array(np.full(batch.num_rows, part, np.int32)), pa.array(at + bounds[:-1]), rows],
+                ["id", "part", "within", "ids"])
+            at += len(ids)
 
     kind = source.schema["id"].dataType.simpleString()
     encoded = stored(source.mapInArrow(encode, f"id {kind}, part int, within long, ids binary"), "tokens")
