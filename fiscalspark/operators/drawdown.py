@@ -9,9 +9,7 @@ category. Lots are used in id order, demands are met in movement-id order.
 * ``admit_in_order``: a demand is admitted only if what remains of the pool
   covers it; a rejected demand consumes nothing. Demands whose running total
   stays within the pool are admitted set-wise; only the tail after the first
-  overflow needs the ordered fold, run per pool with ``applyInPandas`` over
-  the remaining candidates that can still fit. A pool whose tail is longer than
-  one task should fold goes through further set-wise rounds first.
+  overflow is read in order, with no more in memory than what remains of a pool.
 * ``overlap_cuts``: admitted demands laid end to end meet lot capacities laid
   end to end; each positive overlap is a cut. Instead of comparing all
   (demand, lot) pairs of a pool, the range starts of both sides are merged and
@@ -20,18 +18,20 @@ category. Lots are used in id order, demands are met in movement-id order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fiscalspark.operators.joins import join_null_safe, maybe_broadcast
-from fiscalspark.operators.numbering import running_within_groups
+from fiscalspark.operators.joins import join_null_safe
+from fiscalspark.operators.numbering import id_chunk, running_within_groups
 from fiscalspark.session import checkpoint_root
 
 DEC = T.DecimalType(18, 2)
+#: Stretch of a pool's number line that one task sweeps.
+CHUNK_MONEY = 1_000_000_000
 
 
 def _dec(c) -> F.Column:
@@ -41,7 +41,7 @@ def _dec(c) -> F.Column:
 def with_ranges(df: DataFrame, pool: Sequence[str], order: str, size_col: str,
                 lo: str = "lo", hi: str = "hi") -> DataFrame:
     """Each row's range [lo, hi) along its pool's number line, in ``order``."""
-    out = running_within_groups(df, pool, [order], sums={"__run": _dec(size_col)})
+    out = running_within_groups(df, pool, [order], chunk=id_chunk(order), sums={"__run": _dec(size_col)})
     return out.withColumn(hi, F.col("__run")).withColumn(lo, F.col("__run") - _dec(size_col)).drop("__run")
 
 
@@ -62,87 +62,46 @@ def fill_lots(lots: DataFrame, demand_totals: DataFrame, pool: Sequence[str], ca
     return joined.withColumn("taken", taken.cast(DEC)).drop("__last_lot", "lo", "hi")
 
 
-def _admit_tail(pool_names: list[str]):
-    def admit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("movement_id")
-        remaining = pdf["__remaining"].iloc[0]
-        keep = []
-        for mid, amt in zip(pdf["movement_id"], pdf["amount"]):
-            if amt <= remaining:
-                remaining -= amt
-                keep.append(mid)
-        return pd.DataFrame({"movement_id": pd.Series(keep, dtype="int64")})
-    return admit
+def _admit_tail(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ids of admitted candidates, which come sorted by pool and id; only the pool at hand is remembered."""
+    pool, remaining = None, None
+    for batch in batches:
+        kept = []
+        for *now, movement, amount, start in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if now != pool:
+                pool, remaining = now, start
+            if amount <= remaining:
+                remaining -= amount
+                kept.append(movement)
+        yield pa.RecordBatch.from_arrays([pa.array(kept, pa.int64())], ["movement_id"])
 
 
-# Most return candidates of one pool that a single task folds in order. Pools
-# with a longer tail first go through further set-wise rounds.
-FOLD_ROWS_PER_TASK = 1_000_000
-
+def admit_in_order(demands: DataFrame, pool_balance: DataFrame, pool: Sequence[str]) -> DataFrame:
+    """Movement ids of admitted demands.
 
-def _admit_until_first_overflow(cand: DataFrame, pool: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """One set-wise round over ``cand`` (pool, ``movement_id``, ``amount``, ``__remaining``).
+    ``demands``: pool columns, ``movement_id``, ``amount`` (> 0).
+    ``pool_balance``: pool columns and ``available`` (the pool's summed balance).
 
-    Every candidate before a pool's first overflow fits and is admitted; the
-    overflowing one is rejected. Returns (admitted ids, the candidates after the
-    overflow that can still fit, with the pool's new ``__remaining``). The
-    round's rows are checkpointed once, since both outputs and the size check
-    of the next step read them.
+    Every demand before a pool's first overflow fits; the overflowing one is
+    rejected. After it, only demands no larger than what remained can fit, and
+    these are admitted one after the other. The running sums are checkpointed
+    once, since both parts read them.
     """
-    d = running_within_groups(cand, pool, ["movement_id"], sums={"__run": _dec("amount")})
+    candidates = join_null_safe(demands, pool_balance, pool, "left").select(
+        *pool, "movement_id", "amount",
+        F.coalesce(_dec("available"), F.lit(0).cast("decimal(28,2)")).alias("__remaining"))
+    d = running_within_groups(candidates, pool, ["movement_id"], chunk=id_chunk("movement_id"), sums={"__run": _dec("amount")})
+    checkpoint_root(demands.sparkSession)
+    d = d.checkpoint(eager=True)
     first = (d.where(F.col("__run") > F.col("__remaining"))
              .groupBy(*pool).agg(F.min("movement_id").alias("__first_over"),
                                  F.min_by(F.col("__remaining") - F.col("__run") + _dec("amount"),
                                           F.col("movement_id")).alias("__left")))
-    checkpoint_root(cand.sparkSession)
-    d = join_null_safe(d, first, pool, "left").checkpoint(eager=True)
+    d = join_null_safe(d, first, pool, "left")
     head = d.where(F.col("__first_over").isNull() | (F.col("movement_id") < F.col("__first_over")))
-    # After the overflow only candidates no larger than what remained can fit.
     tail = d.where((F.col("movement_id") > F.col("__first_over")) & (_dec("amount") <= F.col("__left")))
-    return (head.select("movement_id"),
-            tail.select(*pool, "movement_id", "amount", F.col("__left").alias("__remaining")))
-
-
-def admit_in_order(demands: DataFrame, pool_balance: DataFrame, pool: Sequence[str],
-                   fold_rows: int | None = None) -> DataFrame:
-    """Movement ids of admitted demands.
-
-    ``demands``: pool columns, ``movement_id``, ``amount`` (> 0).
-    ``pool_balance``: pool columns and ``available`` (the pool's summed balance).
-
-    Set-wise rounds admit each pool's demands up to its next overflow. A pool
-    whose remaining candidates fit one task (``fold_rows``) is finished by an
-    ordered fold; only pools with more candidates go through another round, so
-    no task folds more than ``fold_rows`` rows. Both paths give the exact
-    in-order result.
-    """
-    limit = FOLD_ROWS_PER_TASK if fold_rows is None else fold_rows
-    cand = join_null_safe(demands, pool_balance, pool, "left").select(
-        *pool, "movement_id", "amount",
-        F.coalesce(_dec("available"), F.lit(0).cast("decimal(28,2)")).alias("__remaining"))
-    admitted, to_fold = [], []
-    while True:
-        head, tail = _admit_until_first_overflow(cand, pool)
-        admitted.append(head)
-        sizes = tail.groupBy(*pool).agg(F.count(F.lit(1)).alias("__n"))
-        big = sizes.where(F.col("__n") > F.lit(limit)).select(*pool)
-        if big.isEmpty():
-            to_fold.append(tail)
-            break
-        # One row per oversized pool: a small side.
-        big = maybe_broadcast(big)
-        to_fold.append(join_null_safe(tail, big, pool, "left_anti"))
-        cand = join_null_safe(tail, big, pool, "left_semi")
-    fold_input = to_fold[0]
-    for t in to_fold[1:]:
-        fold_input = fold_input.unionByName(t)
-    folded = (fold_input.select(*pool, "movement_id", "amount", "__remaining")
-              .groupBy(*pool)
-              .applyInPandas(_admit_tail(list(pool)), "movement_id long"))
-    out = folded
-    for h in admitted:
-        out = h.unionByName(out)
-    return out
+    tail = tail.select(*pool, "movement_id", "amount", "__left").repartition(*pool).sortWithinPartitions(*pool, "movement_id")
+    return head.select("movement_id").unionByName(tail.mapInArrow(_admit_tail, "movement_id long"))
 
 
 def overlap_cuts(demands: DataFrame, lots: DataFrame, pool: Sequence[str]) -> DataFrame:
@@ -164,7 +123,7 @@ def overlap_cuts(demands: DataFrame, lots: DataFrame, pool: Sequence[str]) -> Da
               .unionByName(lr.select(*pool, F.col("l_lo").alias("pos"), F.lit(0).alias("__side"),
                                      F.lit(None).cast("long").alias("movement_id"),
                                      F.lit(None).cast("decimal(28,2)").alias("d_hi"), "lot_id", "l_hi")))
-    swept = running_within_groups(events, pool, ["pos", "__side"], fills={
+    swept = running_within_groups(events, pool, ["pos", "__side"], chunk=F.floor(F.col("pos") / F.lit(CHUNK_MONEY)), fills={
         "cur_mid": F.col("movement_id"), "cur_dhi": F.col("d_hi"),
         "cur_lot": F.col("lot_id"), "cur_lhi": F.col("l_hi")})
     # Both sides are contiguous, so the segment from this position ends where the

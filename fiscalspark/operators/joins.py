@@ -24,22 +24,6 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def input_bytes(df: DataFrame) -> int | None:
-    """Sum of the size estimates of the plan's leaf relations (the files it reads).
-
-    Unlike the estimate of a joined plan, which multiplies the sides, this stays
-    close to the bytes actually scanned.
-    """
-    try:
-        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-        total = 0
-        for i in range(leaves.size()):
-            total += int(str(leaves.apply(i).stats().sizeInBytes()))
-        return total
-    except Exception:
-        return None
-
-
 def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Broadcast hint only for a side whose estimated size is proven below ``limit``."""
     size = estimated_bytes(df)

@@ -3,21 +3,17 @@
 A plain ``Window.partitionBy(group)`` sends every row of a group to one task.
 When one key holds a large share of a table (one reservation header, one
 department's pool family), that task does the work of the whole job. The
-functions here split every group over many tasks instead:
-
-1. Range-partition the rows by (group, order). Spark samples the keys, so a hot
-   group spans many consecutive range partitions ("chunks").
-2. Aggregate each (group, chunk) to its row count, sum and last non-null
-   value: a small table with about one row per group plus one per chunk.
-3. A window over that small table gives each chunk the totals of the earlier
-   chunks of its group.
-4. The chunk totals are unioned back as marker rows in front of their chunk's
-   rows; one window over (chunk, group) adds the carried totals to the local
-   running values. No join of the large side is needed.
-
-The chunked rows are consumed twice (steps 2 and 4), so they are checkpointed
-once to the shared checkpoint folder: both branches then read the same chunk
-ids, and a lost executor cannot make a recomputed branch disagree.
+functions here divide every group into chunks instead:
+
+1. A row's chunk follows from its order columns, for example its id divided by
+   ``CHUNK_IDS``: later rows never have a lower chunk.
+2. Aggregate each (group, chunk) to its row count, sum and last non-null value.
+3. A window over these gives each chunk the totals of its group's earlier chunks.
+4. The totals are unioned back as marker rows in front of their chunk's rows; one
+   window over (group, chunk) adds them to the local running values.
+
+Nothing runs when the plan is built, and the chunks are the same whenever a lost
+task is repeated.
 """
 
 from __future__ import annotations
@@ -27,24 +23,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fiscalspark.operators.joins import input_bytes
-from fiscalspark.session import checkpoint_root
-
 _CHUNK = "__chunk"
 _MARK = "__mark"
 
-# Plans that read less than this (file bytes of their inputs) are numbered with
-# one plain window: even if a single group held every row, and joins multiplied
-# the rows tenfold, one task could take it.
-SINGLE_TASK_BYTES = 64 * 1024 * 1024
+#: Ids are unique, so a chunk of this many ids holds as many rows at most.
+CHUNK_IDS = 1_000_000
 
 
 def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def default_chunks(df: DataFrame) -> int:
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+def id_chunk(col: str, after: Sequence[str] = ()) -> Column:
+    """Chunk for rows ordered by ``after`` (nulls last), then by the id ``col``."""
+    leading = [part for c in after for part in (F.col(c).isNull(), F.col(c))]
+    return F.struct(*[c.alias(f"c{k}") for k, c in enumerate([*leading, F.floor(F.col(col) / F.lit(CHUNK_IDS))])])
 
 
 def running_within_groups(
@@ -52,107 +45,49 @@ def running_within_groups(
     group_cols: Sequence[str],
     order_cols: Sequence,
     *,
+    chunk: Column,
     row_number: str | None = None,
     sums: Mapping[str, Column] | None = None,
     fills: Mapping[str, Column] | None = None,
-    chunks: int | None = None,
-    split: bool | None = None,
 ) -> DataFrame:
     """Add running values within each group, in the given order.
 
+    ``chunk``: a value that never falls along the order (see ``id_chunk``).
     ``row_number``: name of a 1-based row number column.
     ``sums``: output name -> numeric expression; the running sum includes the row.
     ``fills``: output name -> expression; the last non-null value up to the row
     (fills need ascending, non-null order columns given by name).
     ``order_cols`` must order rows totally within a group for the results to be
     deterministic. Group columns may hold NULLs; NULL is its own group.
-    ``split`` forces (True) or avoids (False) splitting groups over tasks; by
-    default groups are split unless the whole input is small enough for one task.
     """
-    sums = dict(sums or {})
+    orders, groups = [_as_col(c) for c in order_cols], list(group_cols)
+    sums = {**(sums or {}), **({row_number: F.lit(1).cast("long")} if row_number else {})}
     fills = dict(fills or {})
-    if split is None:
-        size = input_bytes(df)
-        split = size is None or size > SINGLE_TASK_BYTES
-    if not split:
-        return _running_plain(df, group_cols, order_cols, row_number, sums, fills)
-    n = chunks or default_chunks(df)
-    orders = [_as_col(c) for c in order_cols]
-    gcols = list(group_cols)
-
-    vals = {f"__s_{k}": v for k, v in sums.items()}
-    fvals = {f"__f_{k}": v for k, v in fills.items()}
-    base = df
-    for k, v in {**vals, **fvals}.items():
-        base = base.withColumn(k, v)
-    if row_number:
-        base = base.withColumn("__one", F.lit(1).cast("long"))
-        vals["__one"] = F.col("__one")
-
-    ranged = base.repartitionByRange(n, *[F.col(g) for g in gcols], *orders).withColumn(
-        _CHUNK, F.spark_partition_id())
-    # Both consumers below must see the same chunk ids. Two separately planned
-    # range exchanges could sample different bounds, so the chunked rows are
-    # written once to the shared checkpoint folder, which also cuts the lineage.
-    checkpoint_root(df.sparkSession)
-    ranged = ranged.checkpoint(eager=True)
-
-    # Chunk totals. The last non-null value of a chunk is the non-null value with
-    # the greatest order key; fills therefore need plain ascending order columns.
-    order_key = F.struct(*orders) if orders else F.lit(0)
-    aggs = [F.sum(F.col(k)).alias(k) for k in vals]
-    for k in fvals:
-        aggs.append(F.max_by(F.col(k), F.when(F.col(k).isNotNull(), order_key)).alias(k))
-    summary = ranged.groupBy(*gcols, _CHUNK).agg(*aggs)
-
-    prior = Window.partitionBy(*gcols).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(
-        *gcols, _CHUNK,
-        *[F.coalesce(F.sum(F.col(k)).over(prior), F.lit(0)).alias(k) for k in vals],
-        *[F.last(F.col(k), ignorenulls=True).over(prior).alias(k) for k in fvals],
-    )
-
-    rows = ranged.withColumn(_MARK, F.lit(1))
-    marks = carried.withColumn(_MARK, F.lit(0))
+    rows = df.select("*", chunk.alias(_CHUNK), *[v.alias(f"__s_{k}") for k, v in sums.items()],
+                     *[v.alias(f"__f_{k}") for k, v in fills.items()])
+    added, filled = [f"__s_{k}" for k in sums], [f"__f_{k}" for k in fills]
+
+    summary = rows.groupBy(*groups, _CHUNK).agg(
+        *[F.sum(k).alias(k) for k in added],
+        *[F.max_by(k, F.when(F.col(k).isNotNull(), F.struct(*orders))).alias(k) for k in filled])
+    earlier = Window.partitionBy(*groups).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    marks = summary.select(
+        *groups, _CHUNK, F.lit(0).alias(_MARK),
+        *[F.coalesce(F.sum(k).over(earlier), F.lit(0)).alias(k) for k in added],
+        *[F.last(k, ignorenulls=True).over(earlier).alias(k) for k in filled])
+
     # Marker rows carry the totals of earlier chunks; their data columns are NULL.
-    both = rows.unionByName(marks, allowMissingColumns=True)
-
-    w = (Window.partitionBy(_CHUNK, *gcols)
-         .orderBy(F.col(_MARK), *orders)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = both
-    for k in vals:
-        out = out.withColumn(k, F.sum(F.col(k)).over(w))
-    for k in fvals:
-        out = out.withColumn(k, F.last(F.col(k), ignorenulls=True).over(w))
-    out = out.where(F.col(_MARK) == 1)
-
-    for k in sums:
-        out = out.withColumn(k, F.col(f"__s_{k}"))
-    for k in fills:
-        out = out.withColumn(k, F.col(f"__f_{k}"))
-    if row_number:
-        out = out.withColumn(row_number, F.col("__one").cast("int"))
-    drop = list(vals) + list(fvals) + [_CHUNK, _MARK]
-    return out.drop(*drop)
-
-
-def _running_plain(df: DataFrame, group_cols, order_cols, row_number, sums, fills) -> DataFrame:
-    w = (Window.partitionBy(*[F.col(g) for g in group_cols]).orderBy(*[_as_col(c) for c in order_cols])
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = df
-    for k, v in sums.items():
-        out = out.withColumn(k, F.sum(v).over(w))
-    for k, v in fills.items():
-        out = out.withColumn(k, F.last(v, ignorenulls=True).over(w))
+    both = rows.withColumn(_MARK, F.lit(1)).unionByName(marks, allowMissingColumns=True)
+    upto = (Window.partitionBy(*groups, _CHUNK).orderBy(F.col(_MARK), *orders)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    values = {k: F.sum(f"__s_{k}").over(upto) for k in sums}
+    values |= {k: F.last(f"__f_{k}", ignorenulls=True).over(upto) for k in fills}
     if row_number:
-        out = out.withColumn(row_number, F.row_number().over(w.rowsBetween(Window.unboundedPreceding,
-                                                                           Window.currentRow)))
-    return out
+        values[row_number] = values[row_number].cast("int")
+    return both.withColumns(values).where(F.col(_MARK) == 1).drop(*added, *filled, _CHUNK, _MARK)
 
 
-def number_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
-                         out: str = "line_number", chunks: int | None = None,
-                         split: bool | None = None) -> DataFrame:
+def number_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence, *, chunk: Column,
+                         out: str = "line_number") -> DataFrame:
     """Dense 1..n row number per group in the given order (see ``running_within_groups``)."""
-    return running_within_groups(df, group_cols, order_cols, row_number=out, chunks=chunks, split=split)
+    return running_within_groups(df, group_cols, order_cols, chunk=chunk, row_number=out)

@@ -25,7 +25,7 @@ from fiscalspark.operators.journal import (
     journal_select,
 )
 from fiscalspark.operators.movements import of_kind, once_per_movement
-from fiscalspark.operators.numbering import number_within_groups
+from fiscalspark.operators.numbering import id_chunk, number_within_groups
 from fiscalspark.schemas import JOURNAL_COLUMNS
 
 
@@ -66,7 +66,7 @@ def _document_lines(movements: DataFrame, kind: str, status: str | None, rules:
     m = once_per_movement(of_kind(movements, kind))
     if status is not None:
         m = m.where(F.col("status") == F.lit(status))
-    m = number_within_groups(m, ["doc_id"], ["movement_id"], out="line_number")
+    m = number_within_groups(m, ["doc_id"], ["movement_id"], chunk=id_chunk("movement_id"), out="line_number")
     m = join_expense_rules(m, rules, "category_id")
     m = join_config(m, config, settings.LEDGER_KEY, "ledger_id")
     return join_config(m, config, settings.FINAL_BUDGET_KEY, "final_budget_name")
@@ -165,7 +165,7 @@ def plan_allocation_journal(requests: DataFrame, rules: DataFrame, categories: D
 
 def _plan_journal(r: DataFrame, rules: DataFrame, categories: DataFrame, config: DataFrame,
                   as_of: dt.datetime, transfer_type: str) -> DataFrame:
-    r = number_within_groups(r, ["budget_year", "form_type", "plan_id"], ["id"], out="line_number")
+    r = number_within_groups(r, ["budget_year", "form_type", "plan_id"], ["id"], chunk=id_chunk("id"), out="line_number")
     r = join_expense_rules(r, rules, "category_id")
     cat = maybe_broadcast(categories.select(F.col("id").alias("__cat_id"), F.col("name").alias("category_name")))
     r = r.join(cat, r["category_id"] == cat["__cat_id"], "left").drop("__cat_id")

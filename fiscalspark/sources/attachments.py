@@ -29,7 +29,8 @@ def assign_sequence(new: DataFrame, stored: DataFrame | None) -> DataFrame:
     their rows in one task; record id 0 keeps a NULL sequence.
     """
     keys = ["ref_table", "ref_id"]
-    numbered = number_within_groups(new, keys, ["file_name", "row_guid"], out="__n")
+    numbered = number_within_groups(new, keys, ["file_name", "row_guid"],
+                                    chunk=F.substring("file_name", 1, 2), out="__n")
     if stored is not None:
         mx = stored.groupBy(*keys).agg(F.max("sequence").alias("__max"))
         numbered = numbered.join(mx, keys, "left")

@@ -85,12 +85,12 @@ def test_missing_ledger_setting_gives_null_ledger(spark):
     assert len(rows) == 2 and all(r.ledger_id is None for r in rows)
 
 
-def test_split_and_plain_numbering_agree_on_central_journal(spark, monkeypatch):
+def test_line_numbers_do_not_depend_on_chunks(spark, monkeypatch):
     from fiscalspark.operators import numbering
 
     inputs = central_inputs(spark, banks=3, batches=("ENC_A", "BG_B", "BG_C"))
     plain = sorted(CF.carry_forward_central(*inputs, AS_OF).collect())
-    monkeypatch.setattr(numbering, "SINGLE_TASK_BYTES", -1)
+    monkeypatch.setattr(numbering, "CHUNK_IDS", 1)
     split = sorted(CF.carry_forward_central(*inputs, AS_OF).collect())
     assert plain == split
 
@@ -164,23 +164,20 @@ def test_editing_a_return_restores_then_cuts_again(spark):
     assert out == {1: D("40"), 2: D("50")}
 
 
-@pytest.mark.parametrize("split,fold_rows", [(False, None), (True, None), (False, 0), (True, 3)])
-def test_admission_matches_a_plain_loop(spark, monkeypatch, split, fold_rows):
-    """Split running sums, and set-wise rounds in place of the fold (a bound of 0
-    leaves nothing to fold), give the same admissions as a loop in id order."""
+@pytest.mark.parametrize("ids,money", [(1_000_000, 1_000_000_000), (7, 50)])
+def test_admission_matches_a_plain_loop(spark, monkeypatch, ids, money):
+    """Admissions are those of a loop in id order, also if pools are divided into many chunks."""
     import random
 
     from fiscalspark.operators import drawdown, numbering
 
-    if split:
-        monkeypatch.setattr(numbering, "SINGLE_TASK_BYTES", -1)
-    if fold_rows is not None:
-        monkeypatch.setattr(drawdown, "FOLD_ROWS_PER_TASK", fold_rows)
+    monkeypatch.setattr(numbering, "CHUNK_IDS", ids)
+    monkeypatch.setattr(drawdown, "CHUNK_MONEY", money)
     rnd = random.Random(7)
     lots, moves, expected = [], [], {}
     lid = mid = 0
     # The last pool has a long tail of small returns after several overflows.
-    shapes = [(rnd.randint(0, 4), rnd.randint(0, 6), 120) for _ in range(30)] + [(3, 60, 40)]
+    shapes = [(rnd.randint(0, 4), rnd.randint(0, 6), 120) for _ in range(30)] + [(3, 600, 40)]
     for pool, (n_lots, n_moves, top) in enumerate(shapes):
         caps = [rnd.randint(-20, 100) for _ in range(n_lots)]
         for c in caps:
