@@ -7,9 +7,7 @@ import decimal
 import os
 from collections import Counter
 
-TABLE_NAMES = ("reservation", "reservation_category", "reservation_item", "reservation_bank", "batch_registry",
-               "bank_account", "category", "expense_rule", "system_config", "fund_lot", "fund_movement",
-               "budget_request")
+from fiscalspark.schemas import TABLES
 
 
 def _norm(v):
@@ -32,7 +30,7 @@ def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     import duckdb
 
     con = duckdb.connect()
-    for t in TABLE_NAMES:
+    for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")

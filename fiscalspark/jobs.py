@@ -24,9 +24,11 @@ from fiscalspark.plans import journals as J
 from fiscalspark.plans import maintenance as M
 from fiscalspark.plans import rollups as R
 from fiscalspark.plans import runs as RUN
-from fiscalspark.schemas import JOURNAL_COLUMNS, REGIONAL_JOURNAL_COLUMNS, TABLES
+from fiscalspark.plans import settlement as S
+from fiscalspark.schemas import JOURNAL_COLUMNS, LEDGER_TABLES, REGIONAL_JOURNAL_COLUMNS
 from fiscalspark.session import work_dir
-from fiscalspark.sources.sinks import publish_view, read_run, write_run, write_snapshot
+from fiscalspark.sources.attachments import assign_sequence, ingest_attachments
+from fiscalspark.sources.sinks import publish_view, read_run, sink_journal, write_run, write_snapshot
 from fiscalspark.sources.tables import Ledger, read_table
 from fiscalspark.streaming.movements import movement_stream_lot_balances as _stream_balances
 
@@ -65,15 +67,25 @@ def _draft(t: Ledger, as_of: dt.datetime, **kw) -> DataFrame:
                                       t.system_config, as_of, **kw)
 
 
-def carry_forward_central_journal(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Central carry-forward journal (43 columns), published as a view."""
-    return publish_view(_central(Ledger(spark, root), as_of), "carry_forward_central_journal", JOURNAL_COLUMNS)
+def _published(journal: DataFrame, name: str, columns: list[str], out: str, run_id: str) -> DataFrame:
+    staged = sink_journal(journal, out, run_id)
+    if columns == JOURNAL_COLUMNS:
+        write_run(C.journal_contract_check(staged), os.path.join(out, "journal_findings"), run_id)
+    return publish_view(staged, name, columns)
 
 
-def carry_forward_regional_journal(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Regional carry-forward journal (42 columns), published as a view."""
-    return publish_view(_regional(Ledger(spark, root), as_of), "carry_forward_regional_journal",
-                        REGIONAL_JOURNAL_COLUMNS)
+def carry_forward_central_journal(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
+                                  run_id: str | None = None, out: str | None = None) -> DataFrame:
+    """Central carry-forward journal (43 columns): staged with its audit copy and contract findings, published as a view."""
+    return _published(_central(Ledger(spark, root), as_of), "carry_forward_central_journal", JOURNAL_COLUMNS,
+                      _out(spark, out, root), run_id or _run_id("central", as_of))
+
+
+def carry_forward_regional_journal(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
+                                   run_id: str | None = None, out: str | None = None) -> DataFrame:
+    """Regional carry-forward journal (42 columns): staged with its audit copy, published as a view."""
+    return _published(_regional(Ledger(spark, root), as_of), "carry_forward_regional_journal", REGIONAL_JOURNAL_COLUMNS,
+                      _out(spark, out, root), run_id or _run_id("regional", as_of))
 
 
 def carry_forward_draft_regional_journal(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -288,10 +300,14 @@ def return_journal(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -
 
 
 def plan_allocation_journal(spark: SparkSession, root: str, year: int = PLAN_YEAR, form_type: int = PLAN_FORM_TYPE,
-                            as_of: dt.datetime = AS_OF) -> DataFrame:
+                            as_of: dt.datetime = AS_OF, run_id: str | None = None, out: str | None = None) -> DataFrame:
+    """Journal of a plan's allocations; posted (staged with its audit copy) only if the interface setting is on."""
     t = Ledger(spark, root)
-    return J.plan_allocation_journal(t.budget_request, t.expense_rule, t.category, t.system_config,
-                                     year, form_type, as_of)
+    journal = J.plan_allocation_journal(t.budget_request, t.expense_rule, t.category, t.system_config,
+                                        year, form_type, as_of)
+    if not RUN.interface_is_on(t.system_config):
+        return journal
+    return sink_journal(journal, _out(spark, out, root), run_id or _run_id(f"allocation-{year}-{form_type}", as_of))
 
 
 # --- requests and plans -------------------------------------------------------
@@ -348,9 +364,7 @@ def required_field_check(spark: SparkSession, root: str) -> DataFrame:
 def budget_code_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Segment 9 of receipt, supplementary and transfer lines from the budget-code tables."""
     t = Ledger(spark, root)
-    req = t.budget_request
-    return K.lookup_budget_code(t.movements("RECEIPT", "RECEIPT_EXTRA", "TRANSFER"), K.budget_code_table(req),
-                                K.budget_code_table(req, True))
+    return K.lookup_budget_code(t.movements("RECEIPT", "RECEIPT_EXTRA", "TRANSFER"), t.budget_code)
 
 
 # --- movements and documents --------------------------------------------------
@@ -360,7 +374,7 @@ def ledger_snapshot_ingest(spark: SparkSession, root: str, out: str | None = Non
     """Profile every ledger table and write normalised snapshots (by budget year where present)."""
     o = _out(spark, out, root, "snapshots")
     profiles = None
-    for name in TABLES:
+    for name in LEDGER_TABLES:
         raw = read_table(spark, root, name, raw=True)
         p = M.table_profile(name, raw)
         profiles = p if profiles is None else profiles.unionByName(p)
@@ -433,7 +447,47 @@ def receipt_confirmation_run(spark: SparkSession, root: str, as_of: dt.datetime
                                         _out(spark, out, root), run_id or _run_id("receipt", as_of), as_of)
 
 
+def supplementary_receipt_confirmation_run(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
+                                           run_id: str | None = None, out: str | None = None) -> DataFrame:
+    t = Ledger(spark, root)
+    return RUN.supplementary_receipt_confirmation_run(
+        t.movements("RECEIPT_EXTRA"), t.budget_request, t.budget_code, t.expense_rule, t.system_config,
+        _out(spark, out, root), run_id or _run_id("supplementary", as_of), as_of)
+
+
+def lot_settlement_run(spark: SparkSession, root: str, out: str | None = None, run_id: str = "settlement") -> DataFrame:
+    t = Ledger(spark, root)
+    return S.lot_settlement_run(t.fund_lot, t.movements("TRANSFER", "RETURN"), _out(spark, out, root), run_id)
+
+
+def year_end_import_package(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
+                            run_id: str | None = None, out: str | None = None) -> DataFrame:
+    return RUN.year_end_import_package(Ledger(spark, root), _out(spark, out, root), run_id or _run_id("import", as_of), as_of)
+
+
+# --- reports and attachments ----------------------------------------------------
+
+def budget_execution_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Ledger(spark, root)
+    return R.budget_execution_report(t.budget_request, t.fund_lot, t.movements("PAYMENT"), t.category)
+
+
+def carry_forward_batch_trace(spark: SparkSession, root: str) -> DataFrame:
+    t = Ledger(spark, root)
+    return C.carry_forward_batch_trace(t.batch_registry, t.fund_lot, t.reservation_category, t.reservation)
+
+
+def attachment_ingest(spark: SparkSession, root: str, out: str | None = None, run_id: str = "attachments") -> DataFrame:
+    t = Ledger(spark, root)
+    return ingest_attachments(t.attachment_upload, t.attachment, os.path.join(_out(spark, out, root), "attachment_store"), run_id)
+
+
+def attachment_sequence(spark: SparkSession, root: str) -> DataFrame:
+    t = Ledger(spark, root)
+    return assign_sequence(t.attachment_upload, t.attachment)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "annotations", "dt", "os", "DataFrame", "SparkSession", "F", "settings", "B", "CF", "C", "K", "J", "M", "R",
-    "RUN", "JOURNAL_COLUMNS", "REGIONAL_JOURNAL_COLUMNS", "TABLES", "work_dir", "publish_view", "read_run",
+    "RUN", "JOURNAL_COLUMNS", "REGIONAL_JOURNAL_COLUMNS", "LEDGER_TABLES", "S", "sink_journal", "assign_sequence", "ingest_attachments", "work_dir", "publish_view", "read_run",
     "write_run", "write_snapshot", "Ledger", "read_table", "AS_OF", "PLAN_YEAR", "PLAN_FORM_TYPE"}]

@@ -184,3 +184,21 @@ def journal_diff(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFram
     stack = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("differing"))
                                 for c in cols + ["__left_only", "__right_only", "__matched"]]))
     return wide.select(stack.alias("x")).select("x.column", "x.differing")
+
+
+def carry_forward_batch_trace(registry: DataFrame, lots: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each outgoing carry-forward batch, followed through its lot to the reservation line it carried.
+
+    ``outcome`` names the first break: no_lot, no_line, no_header, other_transfer; else matched.
+    """
+    batches = registry.where((F.col("interface_type") == F.lit("O")) & F.col("batch_name").rlike("^(ENC|BG)")) \
+        .select("round_no", "batch_name", "lot_id").distinct()
+    lot = lots.select(F.col("id").alias("lot_id"), F.lit(True).alias("has_lot"), F.col("reservation_category_id").alias("line_id"))
+    line = lines.select(F.col("id").alias("line_id"), F.lit(True).alias("has_line"), "reservation_id")
+    header = headers.select(F.col("id").alias("reservation_id"), F.lit(True).alias("has_header"), "transfer_no")
+    chain = batches.join(lot, "lot_id", "left").join(line, "line_id", "left").join(header, "reservation_id", "left")
+    outcome = (F.when(F.col("has_lot").isNull(), F.lit("no_lot")).when(F.col("has_line").isNull(), F.lit("no_line"))
+               .when(F.col("has_header").isNull(), F.lit("no_header"))
+               .when(~F.col("transfer_no").eqNullSafe(F.col("round_no")), F.lit("other_transfer")).otherwise(F.lit("matched")))
+    return chain.select("round_no", "batch_name", "lot_id", F.when(F.col("has_line"), F.col("line_id")).alias("line_id"),
+                        "transfer_no", outcome.alias("outcome"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fiscalspark.operators.joins import join_null_safe, maybe_broadcast
+from fiscalspark.operators.joins import maybe_broadcast
 from fiscalspark.operators.movements import once_per_movement
 
 # Segment numbers an expense rule supplies, with the column each becomes.
@@ -27,26 +27,31 @@ def pivot_expense_rules(long_rules: DataFrame) -> DataFrame:
 CODE_KEY = ["budget_year", "product_id", "activity_id", "category_id"]
 
 
-def budget_code_table(requests: DataFrame, with_source: bool = False) -> DataFrame:
-    """Budget codes by (year, product, activity, category[, source]) from the request lines
-    that carry one; where lines disagree, the most recently updated line's code wins."""
-    key = CODE_KEY + (["source_id"] if with_source else [])
-    when = F.struct(F.coalesce(F.col("updated_on"), F.col("created_on")), F.col("id"))
-    return (requests.where(F.col("budget_code").isNotNull()).groupBy(*key)
-            .agg(F.max_by("budget_code", when).alias("budget_code")))
-
+def find_budget_codes(lines: DataFrame, codes: DataFrame, by_source: bool = False) -> DataFrame:
+    """``lines`` with ``found_code``: the budget code of their year, product, activity and category.
 
-def lookup_budget_code(movements: DataFrame, regular: DataFrame, extra: DataFrame) -> DataFrame:
-    """Segment 9 for receipt and allocation lines: regular lines by product, activity
-    and category (and year); supplementary receipts use their own table, also keyed by source.
+    Supplementary money has codes of its own, which also name the source. A missing
+    value matches nothing; of several codes the one with the smallest id counts.
     """
+    key = [*CODE_KEY, "source_id"] if by_source else CODE_KEY
+    usable = codes if by_source else codes.where(F.col("source_id").isNull())
+    first = usable.dropna(subset=key).groupBy(*key).agg(F.min_by("code", "id").alias("found_code"))
+    return lines.join(maybe_broadcast(first), key, "left").select(*lines.columns, "found_code")
+
+
+def lookup_budget_code(movements: DataFrame, codes: DataFrame) -> DataFrame:
+    """Segment 9 of receipt, supplementary and transfer lines, beside the code they carry."""
     m = once_per_movement(movements.where(F.col("doc_kind").isin("RECEIPT", "RECEIPT_EXTRA", "TRANSFER")))
     m = m.select("movement_id", "doc_id", "doc_kind", *CODE_KEY, "source_id",
                  F.col("budget_code").alias("stored_budget_code"))
-    sup = F.col("doc_kind") == F.lit("RECEIPT_EXTRA")
-    reg = join_null_safe(m.where(~sup), maybe_broadcast(regular), CODE_KEY, "left")
-    ext = join_null_safe(m.where(sup), maybe_broadcast(extra), CODE_KEY + ["source_id"], "left")
-    out = reg.unionByName(ext)
-    return out.select("movement_id", "doc_id", "doc_kind", *CODE_KEY, "source_id", "stored_budget_code",
-                      F.col("budget_code").alias("segment9"),
-                      F.col("budget_code").isNotNull().alias("found"))
+    extra = F.col("doc_kind") == F.lit("RECEIPT_EXTRA")
+    found = find_budget_codes(m.where(~extra), codes).unionByName(find_budget_codes(m.where(extra), codes, by_source=True))
+    return found.withColumnRenamed("found_code", "segment9").withColumn("found", F.col("segment9").isNotNull())
+
+
+def budget_code_table(requests: DataFrame) -> DataFrame:
+    """Budget codes in use by (year, product, activity, category), from the request lines that carry
+    one; where lines disagree, the most recently updated line's code wins."""
+    when = F.struct(F.coalesce(F.col("updated_on"), F.col("created_on")), F.col("id"))
+    return (requests.where(F.col("budget_code").isNotNull()).groupBy(*CODE_KEY)
+            .agg(F.max_by("budget_code", when).alias("budget_code")))

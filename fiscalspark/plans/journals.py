@@ -221,13 +221,14 @@ def code_change_journal(changed_lines: DataFrame, rules: DataFrame, categories:
     return _plan_journal(r, rules, categories, config, as_of, settings.TRANSFER_TYPE_CODE_CHANGE)
 
 
-def union_journals(*journals: DataFrame) -> DataFrame:
-    """Every journal kind in one interface table with the 43 central columns.
+def union_journals(*journals: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every journal kind in one interface table with the 43 central columns, and those to ``keep``.
 
     Regional rows lack encumbrance_type and get NULL there.
     """
     out = None
     for j in journals:
-        j = j.select(*[F.col(c) if c in j.columns else F.lit(None).cast("string").alias(c) for c in JOURNAL_COLUMNS])
+        j = j.select(*[F.col(c) if c in j.columns else F.lit(None).cast("string").alias(c)
+                       for c in (*JOURNAL_COLUMNS, *keep)])
         out = j if out is None else out.unionByName(j)
     return out

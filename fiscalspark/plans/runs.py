@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from fiscalspark import settings
 from fiscalspark.functions import is_blank
 from fiscalspark.operators.joins import join_null_safe
+from fiscalspark.operators.journal import sort_journal
 from fiscalspark.operators.movements import of_kind, once_per_movement, pool_cols
+from fiscalspark.operators.sync import sync_children, upsert_by_id
 from fiscalspark.plans import balances as B
 from fiscalspark.plans import carry_forward as CF
 from fiscalspark.plans import journals as J
 from fiscalspark.plans.checks import journal_contract_check, movement_required_fields
-from fiscalspark.plans.maintenance import sync_receipt_lots
+from fiscalspark.plans.codes import find_budget_codes
+from fiscalspark.plans.maintenance import number_documents, sync_receipt_lots
 from fiscalspark.plans.rollups import expand_monthly_plan
 from fiscalspark.sources.sinks import read_run, sink_journal, write_run, write_snapshot
 
@@ -44,6 +47,12 @@ def _journal_counts(journal: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("journal_lines"))
 
 
+def interface_is_on(config: DataFrame) -> bool:
+    """Whether journals may be posted to the ledger's interface."""
+    return (config.where(F.col("config_key") == F.lit(settings.INTERFACE_KEY))
+            .where(F.col("config_value") == F.lit("Y")).limit(1).count() > 0)
+
+
 def transfer_confirmation_run(lots: DataFrame, movements: DataFrame, rules: DataFrame, accounts: DataFrame,
                               config: DataFrame, out: str, run_id: str,
                               as_of: dt.datetime = settings.DEFAULT_AS_OF) -> DataFrame:
@@ -123,8 +132,7 @@ def plan_confirmation_run(requests: DataFrame, rules: DataFrame, categories: Dat
     lines = requests.where((F.col("budget_year") == F.lit(year)) & (F.col("form_type") == F.lit(form_type))
                            & (F.col("status") == F.lit(settings.PLAN_DRAFT)))
     missing = lines.where(is_blank("budget_code")).limit(1).count() > 0
-    interface = (config.where(F.col("config_key") == F.lit(settings.INTERFACE_KEY))
-                 .where(F.col("config_value") == F.lit("Y")).limit(1).count() > 0)
+    interface = interface_is_on(config)
     if not missing:
         journal = J.plan_allocation_journal(requests, rules, categories, config, year, form_type, as_of)
         sink_journal(journal, out, run_id, interface_on=interface)
@@ -163,6 +171,50 @@ def receipt_confirmation_run(lots: DataFrame, movements: DataFrame, rules: DataF
     return read_run(spark, path, run_id)
 
 
+def supplementary_receipt_confirmation_run(movements: DataFrame, requests: DataFrame, codes: DataFrame, rules: DataFrame,
+                                           config: DataFrame, out: str, run_id: str,
+                                           as_of: dt.datetime = settings.DEFAULT_AS_OF) -> DataFrame:
+    """Confirm pending supplementary receipts that have a header and all required fields.
+
+    Lines are posted under the budget code of their year, product, activity, category and
+    source; a missing code does not hold a document up.
+    """
+    receipts = once_per_movement(of_kind(movements, "RECEIPT_EXTRA"))
+    docs = receipts.where(F.col("status") == F.lit(settings.RECEIPT_PENDING)).select("doc_id").distinct()
+    headers = requests.where(F.col("request_type") == F.lit(settings.RECEIPT_HEADER)).select(
+        F.col("id").alias("doc_id"), F.lit(True).alias("header"))
+    blocked = _blocked_docs(of_kind(movements, "RECEIPT_EXTRA")).withColumn("blocked", F.lit(True))
+    outcome = (F.when(F.col("header").isNull(), F.lit("no_header")).when(F.col("blocked"), F.lit("blocked"))
+               .otherwise(F.lit("posted")))
+    docs = docs.join(headers, "doc_id", "left").join(blocked, "doc_id", "left").select("doc_id", outcome.alias("outcome"))
+    lines = find_budget_codes(receipts, codes, by_source=True).withColumn("budget_code", F.col("found_code")).join(docs, "doc_id")
+    posted = F.col("outcome") == F.lit("posted")
+    sink_journal(J.receipt_journal(lines.where(posted), rules, config, as_of, supplementary=True), out, run_id)
+    status = lines.select("movement_id", "doc_id", "budget_code", "outcome",
+                          F.when(posted, F.lit(settings.RECEIPT_CONFIRMED)).otherwise(F.col("status")).alias("new_status"))
+    path = os.path.join(out, "supplementary_receipt_status")
+    write_run(status, path, run_id)
+    return read_run(movements.sparkSession, path, run_id)
+
+
+def transfer_save_run(stored_documents: DataFrame, stored_lines: DataFrame, documents: DataFrame, lines: DataFrame,
+                      out: str, run_id: str) -> DataFrame:
+    """Save submitted allocation transfers and write the next document and line tables.
+
+    ``documents`` (``doc_id``, ``budget_year``, ``unit_code``) are submitted with all their
+    ``lines``: stored lines that are missing there go, and those of other documents stay.
+    Stored documents keep their round numbers and new ones continue, so saving the same
+    submission again changes nothing. Returns every line with what was done to it.
+    """
+    new = documents.join(stored_documents.select("doc_id"), "doc_id", "left_anti")
+    next_documents = write_snapshot(upsert_by_id(stored_documents, number_documents(new, stored_documents), "doc_id"),
+                                    out, "transfer_document", run_id)
+    saved = write_snapshot(sync_children(stored_lines, lines, documents, "doc_id", ["movement_id"]), out, "transfer_line_action", run_id)
+    write_snapshot(saved.where("action != 'delete'").drop("action"), out, "transfer_line", run_id)
+    return saved.join(next_documents.select("doc_id", "round_code"), "doc_id", "left").select(
+        "movement_id", "doc_id", "action", "round_code", F.when(F.col("action") != "delete", F.col("amount")).alias("amount"))
+
+
 def year_end_carry_forward_run(tables, out: str, run_id: str,
                                as_of: dt.datetime = settings.DEFAULT_AS_OF) -> DataFrame:
     """Both carry-forward journals, the contract check, one staging write and its
@@ -193,3 +245,25 @@ def interface_journal_union(tables, out: str, run_id: str, as_of: dt.datetime =
         J.return_journal(fm, t.expense_rule, t.system_config, as_of),
     ]
     return sink_journal(J.union_journals(*parts), out, run_id)
+
+
+def year_end_import_package(tables, out: str, run_id: str, as_of: dt.datetime = settings.DEFAULT_AS_OF) -> DataFrame:
+    """Write the year-end journals in the order the ledger imports them, and return their manifest.
+
+    The manifest has the control totals of each batch, transfer type and flag, taken from
+    the written lines. ``tables`` is a ``Ledger``.
+    """
+    t = tables
+    central = CF.carry_forward_central(t.reservation, t.reservation_category, t.expense_rule, t.category,
+                                       t.reservation_bank, t.bank_account, t.system_config, t.batch_registry, as_of,
+                                       keep_line_id=True).withColumnRenamed("__line_id", "line_id")
+    regional = CF.carry_forward_regional(t.regional_headers(), t.reservation_item, t.reservation_bank, t.bank_account,
+                                         t.system_config, as_of, keep_item_id=True).withColumnRenamed("__item_id", "line_id")
+    both = sort_journal(J.union_journals(central, regional, keep=("line_id",)), "line_id")
+    write_run(both.drop("line_id"), os.path.join(out, "import_lines"), run_id)
+    lines = read_run(t.spark, os.path.join(out, "import_lines"), run_id)
+    manifest = lines.groupBy("web_batch_no", "transfertype", "actual_flag").agg(
+        F.count(F.lit(1)).alias("lines"), F.countDistinct("transferno").alias("transfers"),
+        F.sum("entered_dr").cast("decimal(28,2)").alias("total_dr"))
+    write_run(manifest, os.path.join(out, "import_manifest"), run_id)
+    return read_run(t.spark, os.path.join(out, "import_manifest"), run_id)

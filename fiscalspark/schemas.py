@@ -69,6 +69,20 @@ TABLES: dict[str, T.StructType] = {
         ("amended", MONEY), *AUDIT),
 }
 
+#: The tables that a snapshot of the ledger copies; the others are kept beside it.
+LEDGER_TABLES = tuple(TABLES)
+
+TABLES |= {
+    "budget_code": _struct(
+        ("id", L), ("budget_year", I), ("product_id", I), ("activity_id", S), ("category_id", L), ("source_id", S), ("code", S)),
+    "attachment": _struct(
+        ("id", L), ("reference_table", S), ("reference_id", L), ("sequence", I), ("file_name", S), ("extension", S),
+        ("file_size", L), ("created_by", L), ("created_on", TS)),
+    "attachment_upload": _struct(
+        ("id", L), ("reference_table", S), ("reference_id", L), ("file_name", S), ("content", T.BinaryType()),
+        ("created_by", L), ("created_on", TS)),
+}
+
 # The pool a lot or a fund document belongs to.
 POOL = ("department_id", "cost_center_id", "budget_year", "category_id")
 

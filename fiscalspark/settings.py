@@ -62,6 +62,8 @@ RECEIPT_PENDING = "R"
 RECEIPT_CONFIRMED = "C"
 PLAN_DRAFT = "B"
 PLAN_CONFIRMED = "C"
+# Type of the request line that is the header of a receipt document.
+RECEIPT_HEADER = 2
 
 # Buddhist Era offset; the fiscal year starts on 1 October.
 BE_OFFSET = 543
@@ -69,5 +71,3 @@ BE_OFFSET = 543
 # Default clock for jobs that stamp batches: fixed so that reruns give the same rows.
 DEFAULT_AS_OF = _dt.datetime(2026, 4, 22, 0, 0, 0)
 
-# Rows per group above which numbering and running sums split a group over many tasks.
-SKEW_SPLIT_CHUNKS = None

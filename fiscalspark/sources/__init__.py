@@ -1,4 +1,4 @@
-"""Sources and sinks: declared-schema table scans, JDBC extracts, workbooks,
+"""Sources and sinks: declared-schema table scans, JDBC extracts,
 JSON change requests, attachments, journal staging and audit writes."""
 
 from fiscalspark.sources.tables import Ledger, read_table, normalize_blanks

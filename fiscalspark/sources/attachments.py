@@ -1,69 +1,42 @@
 """Attachments: uploaded files appended to the attachment store.
 
-Files are listed with the ``binaryFile`` source and joined to their references
-(table, group, record) by file name. Each new file gets the next sequence number
-of its (table, record) after the stored maximum; record id 0 means "not yet
-saved" and gets no number. The store is append-only and partitioned by run id,
-so re-running an ingest replaces only that run's rows.
+Each new file gets the next sequence number of its record after the stored maximum. Only
+ids are numbered; the files' bytes join last and never pass through a sort. A run's files have
+a folder of their own, so repeating an ingest replaces only that run's rows.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fiscalspark.operators.numbering import number_within_groups
+from fiscalspark.operators.numbering import id_chunk, number_within_groups
 from fiscalspark.sources.sinks import read_run, write_run
 
-STORE_COLUMNS = ["row_guid", "ref_table", "ref_group", "ref_id", "sequence", "file_name", "extension", "size",
-                 "created_by", "created_on", "data"]
+RECORD = ["reference_table", "reference_id"]
 
 
-def assign_sequence(new: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Next sequence per (ref_table, ref_id): stored max + 1, 2, ... in file-name order.
+def assign_sequence(uploads: DataFrame, stored: DataFrame) -> DataFrame:
+    """``id``, record and ``sequence`` of uploads, in id order after the record's highest stored number.
 
-    The stored maximum is a per-key aggregate joined back, so keys never gather
-    their rows in one task; record id 0 keeps a NULL sequence.
+    Uploads for a record that is not saved yet (id 0 or none) get no number.
     """
-    keys = ["ref_table", "ref_id"]
-    numbered = number_within_groups(new, keys, ["file_name", "row_guid"],
-                                    chunk=F.substring("file_name", 1, 2), out="__n")
-    if stored is not None:
-        mx = stored.groupBy(*keys).agg(F.max("sequence").alias("__max"))
-        numbered = numbered.join(mx, keys, "left")
-    else:
-        numbered = numbered.withColumn("__max", F.lit(None).cast("int"))
-    seq = F.when(F.col("ref_id") == 0, F.lit(None)).otherwise(F.coalesce(F.col("__max"), F.lit(0)) + F.col("__n"))
-    return numbered.withColumn("sequence", seq.cast("int")).drop("__n", "__max")
+    highest = stored.groupBy(*RECORD).agg(F.max("sequence").alias("highest"))
+    saved = F.coalesce(F.col("reference_id"), F.lit(0)) != 0
+    numbered = number_within_groups(uploads.select("id", *RECORD).where(saved), RECORD, ["id"], chunk=id_chunk("id"), out="n")
+    numbered = numbered.join(highest, RECORD, "left").select(
+        "id", *RECORD, (F.col("n") + F.coalesce("highest", F.lit(0))).cast("int").alias("sequence"))
+    return numbered.unionByName(uploads.where(~saved).select("id", *RECORD, F.lit(None).cast("int").alias("sequence")))
 
 
-def ingest_attachments(spark: SparkSession, files_folder: str, refs: DataFrame, store: str, run_id: str,
-                       as_of: dt.datetime, user_id: int = 0) -> DataFrame:
-    """Append the files named in ``refs`` (file_name, ref_table, ref_group, ref_id) to the store.
+def ingest_attachments(uploads: DataFrame, stored: DataFrame, store: str, run_id: str) -> DataFrame:
+    """Append uploaded files to the store; returns the appended rows without their bytes.
 
-    Returns the appended rows without their bytes.
+    The extension is what follows the last dot of the name, if there is one. A file without
+    content has size 0.
     """
-    files = (spark.read.format("binaryFile").load(files_folder)
-             .select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "content", "length"))
-    new = files.join(refs, "file_name", "inner").select(
-        F.sha2(F.concat_ws("|", "ref_table", F.col("ref_id").cast("string"), "file_name"), 256).alias("row_guid"),
-        "ref_table", "ref_group", "ref_id", "file_name",
-        F.regexp_extract("file_name", r"(\.[^.]+)$", 1).alias("extension"),
-        F.col("length").alias("size"), F.lit(user_id).cast("long").alias("created_by"),
-        F.lit(as_of).cast("timestamp_ntz").alias("created_on"), F.col("content").alias("data"))
-    stored = None
-    if _exists(spark, store):
-        stored = spark.read.parquet(store).where(F.col("run_id") != F.lit(run_id)).drop("run_id")
-    rows = assign_sequence(new, stored).select(*STORE_COLUMNS)
-    write_run(rows, store, run_id)
-    return read_run(spark, store, run_id).drop("data")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p) and \
-        os.path.basename(path) != ""
+    files = uploads.select("id", "file_name", F.nullif(F.regexp_extract("file_name", r"\.([^.]+)$", 1), F.lit("")).alias("extension"),
+                           F.coalesce(F.length("content"), F.lit(0)).cast("long").alias("file_size"),
+                           "created_by", "created_on", "content")
+    write_run(assign_sequence(uploads, stored).join(files, "id"), store, run_id)
+    return read_run(uploads.sparkSession, store, run_id).drop("content")

@@ -50,9 +50,9 @@ def sink_journal(lines: DataFrame, root: str, run_id: str, interface_on: bool =
 
 
 def write_snapshot(df: DataFrame, root: str, name: str, run_id: str,
-                   partition_by: str | None = None) -> DataFrame:
-    """Write a new snapshot of a table for a run; returns it read back."""
-    path = os.path.join(root, name, f"run_id={run_id}")
+                   partition_by: str | None = None, file: str = "") -> DataFrame:
+    """Write a new snapshot of a table for a run (as ``file`` in the run's folder, if given); returns it read back."""
+    path = os.path.join(root, name, f"run_id={run_id}", file).rstrip("/")
     cols = [partition_by] if partition_by and partition_by in df.columns else []
     df.write.mode("overwrite").partitionBy(*cols).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

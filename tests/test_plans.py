@@ -4,7 +4,7 @@ shuffle partitions.
 Each job's physical plan must have no Cartesian product, no window without a
 partition key (which would put the whole input in one task) and no Python
 evaluation: Python runs only inside steps that are written out before the
-returned plan (the ordered admission fold) or in the workbook reader.
+returned plan (the ordered admission fold).
 """
 
 import inspect
