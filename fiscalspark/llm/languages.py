@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -43,6 +44,17 @@ def _features(word: bytes) -> list[int]:
     return [zlib.crc32(w[k:k + n]) % BUCKETS for n in (2, 3, 4) for k in range(len(w) - n + 1)]
 
 
+def _shares(words: Counter[bytes], known: dict[bytes, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct features of counted words and each one's share; ``known`` keeps the features of words seen before."""
+    for word in words:
+        if word not in known:
+            known[word] = np.array(_features(word), np.int64)
+    parts = [known[w] for w in words]
+    found, place = np.unique(np.concatenate(parts), return_inverse=True)
+    times = np.bincount(place, np.repeat(list(words.values()), [len(p) for p in parts]))
+    return found, (times / times.sum()).astype(np.float32)
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(-1, keepdims=True))
     return e / e.sum(-1, keepdims=True)
@@ -75,7 +87,7 @@ class LanguageModel:
             words = text.encode().split()
             if len(rows) > _MOST_WORDS:
                 rows.clear()
-            if new := list(set(words) - rows.keys()):
+            if new := [w for w in set(words) if w not in rows]:
                 first = len(rows)
                 if first + len(new) > len(table):
                     table = np.concatenate([table[:first], np.zeros((first + 2 * len(new), table.shape[1]))])
@@ -90,13 +102,13 @@ def train(texts: list[str], languages: list[str], epochs: int = 8, rate: float =
     """Fit a model to labelled texts; each text also trains once by a short run of its words."""
     names, rng = sorted(set(languages)), np.random.default_rng(seed)
     rows, labels, held = [], [], []
+    known: dict[bytes, np.ndarray] = {}
     for k, (text, language) in enumerate(zip(texts, languages, strict=True)):
         words = text.encode().split()
         at = int(rng.integers(0, max(1, len(words) - 5)))
         for part in (words, words[at:at + int(rng.integers(1, 12))]):
-            found, times = np.unique(np.array([f for w in part for f in _features(w)], np.int64), return_counts=True)
-            if len(found):
-                rows.append((found, (times / times.sum()).astype(np.float32)))
+            if part:
+                rows.append(_shares(Counter(part), known))
                 labels.append(names.index(language))
                 held.append(k % 5 == 0)
     labels, held = np.array(labels, np.int64), np.array(held, bool)
