@@ -24,15 +24,24 @@ def _whole(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*docs.columns).alias("row"), "text")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows, stored, with a ``row_number`` of their own, as ids may be null or repeated, and a ``row_hash`` of their values."""
+    return stored(docs.withColumns({"row_hash": F.xxhash64(*docs.columns), "row_number": F.monotonically_increasing_id()}), "numbered")
+
+
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that fail no quality rule."""
     return ledger(_whole(docs), "row").where(~fails("v1")).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    copies = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies: the one with the least id."""
+    rows = _numbered(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row_hash", "row_number")
+    groups = near_duplicates(rows, "row_number").select("row_number", "component_id")
+    kept = rows.select("row_number", order.alias("order")).join(groups, "row_number") \
+        .groupBy("component_id").agg(F.min("order")["row_number"].alias("row_number"))
+    return rows.join(kept, "row_number", "left_semi").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
