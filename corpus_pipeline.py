@@ -53,11 +53,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mix takes its words; a fraction is rounded up or down by the id's hash."""
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    times = mix_sources(docs)[0].where("size > 0") \
-        .select("doc_id", F.floor(F.col("taken") / F.col("size") + share).cast("int").alias("times")).where("times > 0")
-    return docs.join(times, "doc_id").withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    """Each document as often as the mix takes its words; a fraction is rounded up or down by the row's hash."""
+    rows = _numbered(docs)
+    taken = mix_sources(rows, "row_number", order_col="row_hash")[0].where("taken > 0") \
+        .select("row_number", (F.col("taken") / F.col("size")).alias("times"))
+    share = F.pmod(F.xxhash64("row_hash", "row_number"), F.lit(1_000_000)) / 1_000_000
+    drawn = rows.join(taken, "row_number").withColumn("times", F.floor(F.col("times") + share).cast("int")).where("times > 0")
+    return drawn.withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

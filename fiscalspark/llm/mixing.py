@@ -81,7 +81,8 @@ def block_slots(targets: DataFrame) -> DataFrame:
                         "number", "block", "words")
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> tuple[DataFrame, DataFrame]:
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                order_col: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The mix as (documents, pieces).
 
     Documents: id, ``size`` in words, ``source_size``, ``target`` of the source and
@@ -89,14 +90,16 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     id, and ``start`` and ``length`` of the words that the document gives there.
 
     Null and empty texts have no words and are never taken. A null source is one of
-    its own. Repeated rows count each time. Reruns give the same mix.
+    its own. Repeated rows count each time. Reruns give the same mix: a source's words
+    follow each other by the values of ``order_col``, or else by the ids.
     """
     words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sizes = stored(docs.select(F.col(id_col).alias("doc"), F.col(source_col).cast("string").alias("source"), words.alias("size")), "sizes")
+    order = [F.col(order_col).alias("order")] if order_col else []
+    sizes = stored(docs.select(F.col(id_col).alias("doc"), F.col(source_col).cast("string").alias("source"), words.alias("size"), *order), "sizes")
     targets = stored(source_targets(sizes), "targets")
     known = targets.select(F.col("source").alias("__source"), "number", "source_size", "target")
     sized = sizes.join(known, F.col("source").eqNullSafe(F.col("__source"))).drop("source", "__source")
-    placed = stored(totals_before(stored(sized, "sized"), "number", ["doc", "size"], F.col("size"), "begin"), "placed")
+    placed = stored(totals_before(stored(sized, "sized"), "number", ["order" if order else "doc", "size"], F.col("size"), "begin"), "placed")
 
     end = F.col("begin") + F.col("size")
     touched = F.sequence(F.floor(F.col("begin") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))

@@ -28,3 +28,9 @@ def test_one_copy_of_every_text_is_left(spark, table):
     assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(1, a), (2, b), (0, c), (3, d), (None, "")])
     left = pipeline.drop_repeated_passages(spark, left, "")
     assert Counter(r.text for r in left.collect()) == Counter([a, b, c, d])
+
+
+def test_mix_takes_every_row_by_its_own_count(spark, table):
+    rows = [(None, " ".join(prose(k))) for k in range(3)] + [(7, " ".join(prose(k, 50 + k))) for k in range(10, 20)] + [(8, "word")] * 2
+    mixed = pipeline.mix_to_weights(spark, table(rows), "").collect()  # a single source is taken once
+    assert Counter((r.doc_id, r.text) for r in mixed) == Counter(rows)
