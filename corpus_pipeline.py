@@ -18,6 +18,9 @@ from fiscalspark.llm.queries import documents, tokenizer_file
 from fiscalspark.llm.repeated_passages import remove_repeats
 from fiscalspark.llm.storage import stored
 
+#: Passages of more words may not occur twice.
+MOST_REPEATED_WORDS = 50
+
 
 def _whole(docs: DataFrame) -> DataFrame:
     """Each row as one value ``row`` beside its ``text``, to pass through an operator in place of an id."""
@@ -47,7 +50,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that occur elsewhere; those with no text left go."""
     rest = [c for c in docs.columns if c not in ("text", "n_chars")]
-    cut = remove_repeats(docs.select(F.struct(*rest).alias("row"), "text"), "row").where("trim(kept_text) != ''")
+    cut = remove_repeats(docs.select(F.struct(*rest).alias("row"), "text"), "row", most_words=MOST_REPEATED_WORDS) \
+        .where("trim(kept_text) != ''")
     return cut.select("row.*", F.col("kept_text").alias("text"), F.length("kept_text").cast("long").alias("n_chars")) \
         .select(docs.columns)
 

@@ -19,23 +19,28 @@ suffix array behind this holds only the suffixes that can matter:
 
 No step gathers a group of equal strings: copies are counted once for each run, and a
 range may end within a group, where the range's bound stands in for the neighbour.
+
+Short words put many of them in fewer than ``LENGTH`` bytes. On request, strings of more
+than a given number of words go as well. They too have equal anchors, chosen among words,
+and around anchors whose core is shared the hashes of all such strings are compared.
 """
 
 from __future__ import annotations
 
 import bisect
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiscalspark.llm.bloom import BloomFilter
 from fiscalspark.llm.storage import stored
 from fiscalspark.llm.suffix_merge import common_prefix, decode_run, encode_run, merge_runs
-from fiscalspark.llm.words import BASE, BASE_INVERSE, BYTE_VALUES, Texts, mix, powers, slices, texts_of
+from fiscalspark.llm.words import BASE, BASE_INVERSE, BYTE_VALUES, Texts, find_words, hash_windows, hash_words, mix, powers, slices, texts_of
 
 LENGTH = 400
 WINDOW = 192
@@ -62,21 +67,26 @@ class _Hashes:
         return mix((self.sums[end] - self.sums[start]) * self.back[start])
 
 
+def _least_nearby(hashes: np.ndarray, window: int) -> np.ndarray:
+    """Place of the least of each ``window`` neighbouring hashes, the first one if they are equal."""
+    n = len(hashes)
+    blocks = np.full((-(-n // window), window), np.iinfo(np.uint64).max, np.uint64)
+    blocks.ravel()[:n] = (hashes & ~_PLACE) | np.arange(n, dtype=np.uint64)
+    upto = np.minimum.accumulate(blocks, 1).ravel()
+    onward = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
+    return (np.minimum(onward[:n - window + 1], upto[window - 1:n]) & _PLACE).astype(np.int64)
+
+
 def _anchors(texts: Texts, hashes: _Hashes) -> np.ndarray:
     """Places in the buffer of all anchors."""
     n = len(texts.data) - _GRAM + 1
     if n < WINDOW:
         return np.zeros(0, np.int64)
-    ranks = (hashes.of(slice(0, n), slice(_GRAM, None)) & ~_PLACE) | np.arange(n, dtype=np.uint64)
-    blocks = np.full((-(-n // WINDOW), WINDOW), np.iinfo(np.uint64).max, np.uint64)
-    blocks.ravel()[:n] = ranks
-    upto = np.minimum.accumulate(blocks, 1).ravel()
-    onward = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
-    least = np.minimum(onward[:n - WINDOW + 1], upto[WINDOW - 1:n])
+    least = _least_nearby(hashes.of(slice(0, n), slice(_GRAM, None)), WINDOW)
     inside = np.zeros(len(least), bool)
     for a, b in zip(texts.bounds[:-1].tolist(), texts.bounds[1:].tolist(), strict=True):
         inside[a:max(a, b - LENGTH + 1)] = True
-    places = (least[inside] & _PLACE).astype(np.int64)
+    places = least[inside]
     return places[np.r_[True, places[1:] != places[:-1]]] if len(places) else places
 
 
@@ -92,6 +102,44 @@ def _find_cores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(hashes.of(places, places + CORE).view(np.int64))], ["key", "key2", "at", "core"])
 
 
+def _find_word_cores(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """The same for strings of so many words: the anchor is one of their first ``words // 2`` words, its place counts words."""
+    window = words // 2
+    for batch in slices(batches, "text"):
+        texts = texts_of(batch.column("text"))
+        found = find_words(texts)
+        at, cores = hash_windows(hash_words(texts, found), found, words - window + 1)
+        if len(at) < window:
+            continue
+        together = at[window - 1:] - at[:len(at) - window + 1] == window - 1  # in one text
+        chosen = np.unique(_least_nearby(cores, window)[together])
+        text = found.text[at[chosen]]
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c).take(pa.array(text)) for c in ("key", "key2")), pa.array((at[chosen] - found.first[text]).astype(np.int32)),
+             pa.array(cores[chosen].view(np.int64))], ["key", "key2", "at", "core"])
+
+
+def _word_strings(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Bytes and hash of every string of so many words that has one of the ``places`` among its first ``words // 2`` words."""
+    for batch in slices(batches, "text"):
+        texts = texts_of(batch.column("text"))
+        found = find_words(texts)
+        at, hashes = hash_windows(hash_words(texts, found), found, words)
+        places = batch.column("places")
+        first = np.repeat(found.first[:-1], pc.list_value_length(places).to_numpy())
+        anchors = first + places.flatten().to_numpy()
+        edges = np.zeros(len(found.start) + 1, np.int64)
+        np.add.at(edges, np.maximum(anchors - words // 2 + 1, first), 1)
+        np.add.at(edges, anchors + 1, -1)
+        wanted = np.cumsum(edges)[at] > 0
+        at, hashes = at[wanted], hashes[wanted]
+        text = found.text[at]
+        places = [(x - texts.bounds[text]).astype(np.int32) for x in (found.start[at], found.end[at + words - 1])]
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c).take(pa.array(text)) for c in ("key", "key2", "copies")), *map(pa.array, places), pa.array(hashes.view(np.int64))],
+            ["key", "key2", "copies", "start", "end", "hash"])
+
+
 def _suffix(text: bytes, at: int) -> bytes:
     """What follows an anchor, filled up with a byte that no text has, then what precedes it, backwards."""
     return text[at:at + LENGTH].ljust(LENGTH, b"\xff") + text[max(0, at - WINDOW + 1):at][::-1]
@@ -269,6 +317,25 @@ def _repeated_spans(texts: DataFrame) -> DataFrame:
         "key", "key2", (F.col("at") - F.col("most")).alias("start"), (F.col("at") - F.col("least") + LENGTH).alias("end"))
 
 
+def _repeated_word_spans(texts: DataFrame, words: int) -> DataFrame:
+    """The same for strings of so many words."""
+    strings = stored(texts.mapInArrow(lambda batches: _word_strings(batches, words),
+                                      "key long, key2 long, copies long, start int, end int, hash long"), "word-strings")
+    twice = strings.groupBy("hash").agg(F.sum("copies").alias("n")).where("n > 1").select("hash")
+    return strings.join(twice, "hash", "left_semi").select("key", "key2", "start", "end")
+
+
+def _candidates(texts: DataFrame, find_cores: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """Distinct texts with their ``copies`` and the ``places`` of their anchors whose core occurs more than once."""
+    cores = stored(texts.mapInArrow(find_cores, "key long, key2 long, at int, core long"), "anchors")
+    shared = cores.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    places = cores.join(shared, "core", "left_semi").groupBy("key", "key2").agg(F.collect_set("at").alias("places"))
+    places = stored(places, "places")
+    likely = BloomFilter(places.select("key")).matches(F.col("key"))  # other texts need not be shuffled
+    distinct = texts.where(likely).groupBy("key", "key2").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+    return stored(distinct.join(places, ["key", "key2"]), "candidates")
+
+
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         rows = []
@@ -286,9 +353,12 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_words: int | None = None) -> DataFrame:
     """Every document's id, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` (of the remaining bytes) and ``kept_text``.
 
+    With ``most_words`` (4 or more), strings of more words that occur elsewhere go too, whatever
+    their length and the white space between the words.
+
     Null texts count as empty. A text of ``LENGTH`` bytes or more that occurs twice
     loses all its bytes, in every copy. Cuts fall between bytes; ``kept_text`` leaves out
     a character that a cut divides. Other columns are not read.
@@ -297,15 +367,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return [F.xxhash64(text).alias("key"), F.xxhash64(F.lit("second"), text).alias("key2")]
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *keys(F.col(text_col)))
-    long = source.where(F.octet_length("text") >= LENGTH).drop("id")
-    cores = stored(long.mapInArrow(_find_cores, "key long, key2 long, at int, core long"), "anchors")
-    shared = cores.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-    places = cores.join(shared, "core", "left_semi").groupBy("key", "key2").agg(F.collect_set("at").alias("places"))
-    places = stored(places, "places")
-    likely = BloomFilter(places.select("key")).matches(F.col("key"))  # other texts need not be shuffled
-    distinct = long.where(likely).groupBy("key", "key2").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-    texts = stored(distinct.join(places, ["key", "key2"]), "candidates")
-    spans = stored(_repeated_spans(texts).groupBy("key", "key2").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans")
+    texts = source.drop("id")
+    found = _repeated_spans(_candidates(texts.where(F.octet_length("text") >= LENGTH), _find_cores))
+    if most_words is not None:
+        words = most_words + 1
+        some = _candidates(texts.where(F.octet_length("text") >= 2 * words - 1), lambda batches: _find_word_cores(batches, words))
+        found = found.union(_repeated_word_spans(some, words))
+    spans = stored(found.groupBy("key", "key2").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans")
     touched = F.coalesce(BloomFilter(spans.select("key")).matches(F.col("key")), F.lit(False))
     cut = source.where(touched).join(spans, ["key", "key2"], "left").select("id", "text", "spans")
     whole = source.where(~touched).select("id", "text", F.lit(None).cast(cut.schema["spans"].dataType).alias("spans"))

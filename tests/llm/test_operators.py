@@ -77,6 +77,23 @@ def test_repeats_match_brute_force(docs):
     assert sorted(want) == sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found)
 
 
+def test_repeated_words_match_brute_force(spark):
+    rng = np.random.default_rng(3)
+    pool = [f"w{k}" for k in rng.integers(0, 1000, 400)]  # made-up texts from stretches of one word list
+    texts = [" ".join(w for a in rng.integers(0, 380, 7) for w in pool[a:a + int(rng.integers(1, 20))])[:399] for _ in range(60)]
+    texts += [texts[0], "", "w1 w2"]
+    words = [t.split() for t in texts]
+    counts = Counter(tuple(w[i:i + 11]) for w in words for i in range(len(w) - 10))
+    want = []
+    for w in words:
+        gone = {k for i in range(len(w) - 10) if counts[tuple(w[i:i + 11])] > 1 for k in range(i, i + 11)}
+        want.append([x for k, x in enumerate(w) if k not in gone])
+    assert want[1:60] != words[1:60]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.kept_text.split() for r in remove_repeats(docs, most_words=10).collect()}
+    assert found == dict(enumerate(want))
+
+
 def test_merge_of_runs_is_sorted_and_knows_common_prefixes():
     rng = np.random.default_rng(1)
     runs = [sorted(bytes(rng.integers(97, 99, rng.integers(1, 12), np.uint8)) for _ in range(n)) for n in (40, 1, 0, 25, 7)]

@@ -34,3 +34,10 @@ def test_mix_takes_every_row_by_its_own_count(spark, table):
     rows = [(None, " ".join(prose(k))) for k in range(3)] + [(7, " ".join(prose(k, 50 + k))) for k in range(10, 20)] + [(8, "word")] * 2
     mixed = pipeline.mix_to_weights(spark, table(rows), "").collect()  # a single source is taken once
     assert Counter((r.doc_id, r.text) for r in mixed) == Counter(rows)
+
+
+def test_repeated_passages_of_over_50_words_go(spark, table):
+    own, passage, short = [" ".join(prose(k)) for k in range(4)], " ".join(prose(5, 51)), " ".join(prose(6, 50))
+    docs = table([(0, f"{own[0]} {passage} {own[1]}"), (1, f"{passage} {own[2]}"), (2, f"{short} {own[3]}"), (3, short)])
+    left = {r.doc_id: r.text for r in pipeline.drop_repeated_passages(spark, docs, "").collect()}
+    assert len(passage) < 400 and left == {0: f"{own[0]}  {own[1]}", 1: f" {own[2]}", 2: f"{short} {own[3]}", 3: short}
