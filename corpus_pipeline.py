@@ -18,6 +18,8 @@ from fiscalspark.llm.queries import documents, tokenizer_file
 from fiscalspark.llm.repeated_passages import remove_repeats
 from fiscalspark.llm.storage import stored
 
+#: Documents that share so many percent of their five-word shingles are near copies.
+NEAR_PERCENT = 80
 #: Passages of more words may not occur twice.
 MOST_REPEATED_WORDS = 50
 
@@ -41,7 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """One document of each group of near copies: the one with the least id."""
     rows = _numbered(docs)
     order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row_hash", "row_number")
-    groups = near_duplicates(rows, "row_number").select("row_number", "component_id")
+    groups = near_duplicates(rows, "row_number", percent=NEAR_PERCENT).select("row_number", "component_id")
     kept = rows.select("row_number", order.alias("order")).join(groups, "row_number") \
         .groupBy("component_id").agg(F.min("order")["row_number"].alias("row_number"))
     return rows.join(kept, "row_number", "left_semi").select(docs.columns)

@@ -15,8 +15,8 @@
    reports one link for each pair of components that it joins, never all pairs.
 5. Every comparison uses the two full shingle sets.
 
-A pair at exactly the required similarity of 0.85 fails to share a bucket with a
-probability of 5 in 10 million; for more similar pairs it is far less.
+A pair at a similarity of 0.85 fails to share a bucket with a probability of 5 in 10
+million, one at 0.80 with 2 in 100,000; for more similar pairs it is far less.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from fiscalspark.llm.storage import stored
 from fiscalspark.llm.words import distinct, find_words, hash_windows, hash_words, keyed, mix, slices, texts_of
 
 WIDTH = 5
+#: Required similarity, unless the caller names another.
 PERCENT = 85
 CHUNKS = 8
 CHUNK_VALUES = 5
@@ -79,7 +80,7 @@ def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "n_shingles", "digest", "signature"])
 
 
-def _confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose full shingle sets are similar enough."""
     for batch in slices(batches, "text_a"):
         for part in slices([batch], "text_b"):
@@ -88,7 +89,7 @@ def _confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             common = np.intersect1d(a, b, assume_unique=True)
             both = np.bincount((common >> np.uint64(48)).astype(np.int64), minlength=part.num_rows)
             union = np.diff(first_a) + np.diff(first_b) - both
-            linked = pa.array((100 * both >= PERCENT * union) & (both > 0))
+            linked = pa.array((100 * both >= percent * union) & (both > 0))
             yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], ["a", "b"]).filter(linked)
 
 
@@ -104,14 +105,15 @@ def _bucket_keys(signature: str) -> Column:
     return F.array(*keys)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) that are links by their full texts."""
     a = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(_confirm, pairs.schema)
+    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b") \
+        .mapInArrow(lambda batches: _confirm(batches, percent), pairs.schema)
 
 
-def _compare(cell: pa.Table) -> pa.Table:
+def _compare(cell: pa.Table, percent: int) -> pa.Table:
     """Links of a block's open members with its other members, as many as join components."""
     cell = cell.combine_chunks()
     parts, counts = [], []
@@ -142,7 +144,7 @@ def _compare(cell: pa.Table) -> pa.Table:
         return c
 
     ids, found = cell.column("id").to_pylist(), []
-    for r, o in np.argwhere(100 * both >= PERCENT * union):
+    for r, o in np.argwhere(100 * both >= percent * union):
         a, b = rows[r], others[o]
         if (x := find(names[a])) != (y := find(names[b])):
             root[x] = y
@@ -151,7 +153,7 @@ def _compare(cell: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in found], kind), "b": pa.array([b for _, b in found], kind)})
 
 
-def _across(near: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
+def _across(near: DataFrame, found: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links between the components of each pivot's members."""
     members = near.select(F.col("a").alias("pivot"), F.col("b").alias("id")).join(found, "id", "left") \
         .withColumn("component", F.coalesce("component", "id"))
@@ -174,13 +176,13 @@ def _across(near: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
     cells = cells.select("pivot", "cell", "id", "component", "text",
                          (F.col("open") & (F.col("row") == F.col("cell.i"))).alias("asks"),
                          (F.col("column") == F.col("cell.j")).alias("answers"))
-    return cells.groupBy("pivot", "cell").applyInArrow(_compare, near.schema)
+    return cells.groupBy("pivot", "cell").applyInArrow(lambda cell: _compare(cell, percent), near.schema)
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id`` and ``kept``.
 
-    Documents are linked if their sets share 85% of their union or more;
+    Documents are linked if their sets share ``percent`` of their union or more;
     ``component_id`` is the least id that links lead to, and ``kept`` marks the
     document that has this id. Documents without words, null texts included, are
     linked with nothing. Repeated ids count as one document each time they occur,
@@ -200,10 +202,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = stored(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "members")
     some = source.where(BloomFilter(members.select(F.col("id").alias("key"))).matches(F.col("id")))  # spares most texts the shuffle
     texts = stored(some.join(members, "id", "left_semi").dropDuplicates(["id"]), "texts")
-    links = stored(_confirmed(near, texts), "links")
+    links = stored(_confirmed(near, texts, percent), "links")
     found = stored(components(links), "components")
 
-    more = stored(_across(near, found, texts), "links")
+    more = stored(_across(near, found, texts, percent), "links")
     if not more.isEmpty():
         found = components(links.union(more))
 

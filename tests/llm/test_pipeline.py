@@ -41,3 +41,11 @@ def test_repeated_passages_of_over_50_words_go(spark, table):
     docs = table([(0, f"{own[0]} {passage} {own[1]}"), (1, f"{passage} {own[2]}"), (2, f"{short} {own[3]}"), (3, short)])
     left = {r.doc_id: r.text for r in pipeline.drop_repeated_passages(spark, docs, "").collect()}
     assert len(passage) < 400 and left == {0: f"{own[0]}  {own[1]}", 1: f" {own[2]}", 2: f"{short} {own[3]}", 3: short}
+
+
+def test_near_copies_from_80_percent_go(spark, table):
+    words = prose(1, 104)
+    edited = [w if k not in (30, 70) else "edited" for k, w in enumerate(words)]  # 90 of 110 five-word shingles in common
+    less = [w if k not in (10, 50, 90) else "other" for k, w in enumerate(words[::-1])]  # 85 of 115
+    docs = table(enumerate(map(" ".join, (words, edited, words[::-1], less))))
+    assert {r.doc_id for r in pipeline.drop_near_copies(spark, docs, "").collect()} == {0, 2, 3}
