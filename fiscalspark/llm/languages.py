@@ -31,6 +31,8 @@ DIMENSIONS = 16
 TEXTS_PER_LANGUAGE = 1500
 #: Characters of all training texts together.
 MOST_CHARACTERS = 20_000_000
+#: Languages of a model, unless the caller names another number; its size grows with them.
+MOST_LANGUAGES = 1000
 #: Share of right answers that accepted predictions reach on the sample's untrained part.
 PRECISION = 0.99
 UNKNOWN = "und"
@@ -149,15 +151,32 @@ def _calibrate(model: LanguageModel, rows: list, labels: np.ndarray) -> None:
     model.threshold = float(p.max(1)[order][enough[-1]]) if len(enough) else 1.0
 
 
-def sample(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", key: str = "doc_id") -> tuple[list[str], list[str]]:
-    """At most about ``TEXTS_PER_LANGUAGE`` whole texts of each language, and ``MOST_CHARACTERS`` in all, chosen by hash."""
+def _allowance(characters: list[float], most: float) -> float:
+    """The characters that each language may give so that all together give ``most``; smaller ones give all they have."""
+    left = most
+    for k, size in enumerate(sorted(characters)):
+        if size * (len(characters) - k) > left:
+            return left / (len(characters) - k)
+        left -= size
+    return float("inf")
+
+
+def sample(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", key: str = "doc_id",
+           most_languages: int = MOST_LANGUAGES) -> tuple[list[str], list[str]]:
+    """At most about ``TEXTS_PER_LANGUAGE`` whole texts of each language, and ``MOST_CHARACTERS`` in all, chosen by hash.
+
+    Only languages with many characters are thinned to keep to the latter. Of more than
+    ``most_languages``, those with the most texts are taken.
+    """
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     counts = usable.groupBy(lang_col).agg(F.count("*").alias("n"), F.sum(F.length(text_col)).alias("characters"))
-    counts = counts.orderBy(F.desc("n"), lang_col).limit(1000).collect()
-    characters = sum(r["characters"] * min(1, TEXTS_PER_LANGUAGE / r["n"]) for r in counts)
-    share = min(1.0, MOST_CHARACTERS / max(characters, 1))
+    counts = counts.orderBy(F.desc("n"), lang_col).limit(most_languages).collect()
+    shares = [min(1.0, TEXTS_PER_LANGUAGE / r["n"]) for r in counts]
+    sizes = [r["characters"] * share for r, share in zip(counts, shares, strict=True)]
+    most = _allowance(sizes, MOST_CHARACTERS)
     shares = labelled.sparkSession.createDataFrame(
-        [(r[lang_col], share * min(1.0, TEXTS_PER_LANGUAGE / r["n"])) for r in counts], f"`{lang_col}` string, share double")
+        [(r[lang_col], share * min(1.0, most / size)) for r, share, size in zip(counts, shares, sizes, strict=True)],
+        f"`{lang_col}` string, share double")
     place = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), F.lit(1_000_000)) / 1_000_000
     rows = usable.join(F.broadcast(shares), lang_col).where(place < F.col("share")).select(key, text_col, lang_col).collect()
     rows.sort(key=lambda r: (str(r[0]), r[1]))
@@ -195,7 +214,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
     return source.mapInArrow(run, f"id {kind}, lang_pred string, score double, accepted boolean").withColumnRenamed("id", id_col)
 
 
-def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", key: str = "doc_id") -> LanguageModel | None:
-    """A model of the languages in ``labelled``; none if no row has a language and a letter."""
-    texts, languages = sample(labelled, text_col, lang_col, key)
+def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", key: str = "doc_id",
+        most_languages: int = MOST_LANGUAGES) -> LanguageModel | None:
+    """A model of the languages in ``labelled`` (see ``sample``); none if no row has a language and a letter."""
+    texts, languages = sample(labelled, text_col, lang_col, key, most_languages)
     return train(texts, languages) if texts else None

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fiscalspark.llm.fingerprints import edit_report, fingerprints
-from fiscalspark.llm.languages import fit, identify_languages
+from fiscalspark.llm.languages import fit, identify_languages, sample
 from fiscalspark.llm.mixing import mix_sources
 from fiscalspark.llm.near_duplicates import near_duplicates
 from fiscalspark.llm.packed_batches import best_fit, packed_batches
@@ -162,6 +162,13 @@ def test_languages_are_told_apart_on_held_out_texts(spark, sf001):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_small_languages_train_with_all_their_texts(spark, monkeypatch):
+    monkeypatch.setattr("fiscalspark.llm.languages.MOST_CHARACTERS", 20_000)
+    rows = [(k, "made up " * 100, "large") for k in range(200)] + [(k, "peu de mots", "small") for k in range(200, 205)]
+    found = Counter(sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"))[1])
+    assert found["small"] == 5 and 10 < found["large"] < 45
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = shard_documents(docs, 8).collect()
