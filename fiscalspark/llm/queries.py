@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalspark.llm.fingerprints import edit_report
 from fiscalspark.llm.languages import fit, identify_languages
+from fiscalspark.llm.merkle import FIELDS, leaf, manifest
 from fiscalspark.llm.mixing import mix_sources
 from fiscalspark.llm.near_duplicates import near_duplicates
 from fiscalspark.llm.packed_batches import packed_batches
 from fiscalspark.llm.packing import pack
 from fiscalspark.llm.quality_rules import quality_report
 from fiscalspark.llm.repeated_passages import remove_repeats
+from fiscalspark.llm.resampling import resample
 from fiscalspark.llm.shards import shard_documents
+from fiscalspark.llm.token_counts import count_tokens
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +79,22 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that occur elsewhere."""
     return remove_repeats(documents(spark, folder)).drop("kept_text")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 2048 tokens."""
+    return count_tokens(documents(spark, folder), tokenizer_file())
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Proof of every document in the hash tree of all, by language. To show that changes are
+    found, a third of the documents present themselves with their text in lower case."""
+    folded = F.translate("text", ascii_uppercase, ascii_lowercase)
+    changed = leaf([folded if f == "text" else f for f in FIELDS])
+    third = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    return manifest(documents(spark, folder), claimed=F.when(third, changed))
+
+
+def document_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by the likeness of their words to the benchmark's."""
+    return resample(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
