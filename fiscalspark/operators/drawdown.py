@@ -7,9 +7,9 @@ category. Lots are used in id order, demands are met in movement-id order.
   to its capacity; optionally the last lot absorbs any excess. Only running
   capacity sums are needed, computed with the skew-safe running sums.
 * ``admit_in_order``: a demand is admitted only if what remains of the pool
-  covers it; a rejected demand consumes nothing. Demands whose running total
-  stays within the pool are admitted set-wise; only the tail after the first
-  overflow is read in order, with no more in memory than what remains of a pool.
+  covers it; a rejected demand consumes nothing. Pools that cover all their demands
+  take them at once. The others are settled in rounds, each of which halves what
+  remains of every pool, however many demands it has (see ``_admission_round``).
 * ``overlap_cuts``: admitted demands laid end to end meet lot capacities laid
   end to end; each positive overlap is a cut. Instead of comparing all
   (demand, lot) pairs of a pool, the range starts of both sides are merged and
@@ -21,17 +21,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fiscalspark.operators.joins import join_null_safe
-from fiscalspark.operators.numbering import id_chunk, running_within_groups
+from fiscalspark.operators.numbering import CHUNK_IDS, equal_chunks, id_chunk, running_within_groups
 from fiscalspark.session import checkpoint_root
 
 DEC = T.DecimalType(18, 2)
-#: Stretch of a pool's number line that one task sweeps.
-CHUNK_MONEY = 1_000_000_000
 
 
 def _dec(c) -> F.Column:
@@ -52,9 +50,9 @@ def fill_lots(lots: DataFrame, demand_totals: DataFrame, pool: Sequence[str], ca
     ``lots`` carries ``lot_id`` and ``capacity_col`` (already >= 0);
     ``demand_totals`` carries the pool columns and ``demand``.
     """
-    ranged = with_ranges(lots, pool, "lot_id", capacity_col)
-    last = lots.groupBy(*pool).agg(F.max("lot_id").alias("__last_lot"))
-    joined = join_null_safe(join_null_safe(ranged, demand_totals, pool, "inner"), last, pool, "inner")
+    wanted = join_null_safe(lots, demand_totals, pool, "inner")
+    last = wanted.groupBy(*pool).agg(F.max("lot_id").alias("__last_lot"))
+    joined = join_null_safe(with_ranges(wanted, pool, "lot_id", capacity_col), last, pool, "inner")
     rest = F.greatest(_dec("demand") - F.col("lo"), F.lit(0).cast("decimal(28,2)"))
     taken = F.least(_dec(capacity_col), rest)
     if last_takes_rest:
@@ -62,18 +60,52 @@ def fill_lots(lots: DataFrame, demand_totals: DataFrame, pool: Sequence[str], ca
     return joined.withColumn("taken", taken.cast(DEC)).drop("__last_lot", "lo", "hi")
 
 
-def _admit_tail(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ids of admitted candidates, which come sorted by pool and id; only the pool at hand is remembered."""
-    pool, remaining = None, None
+def _admit_one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Admitted demands, each with what is ``left`` after it. They come sorted by pool and id, each pool from one chunk."""
+    pool, left = None, None
     for batch in batches:
         kept = []
-        for *now, movement, amount, start in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        *keys, movements, amounts, starts = (c.to_pylist() for c in batch.columns)
+        for k, (*now, amount, start) in enumerate(zip(*keys, amounts, starts, strict=True)):
             if now != pool:
-                pool, remaining = now, start
-            if amount <= remaining:
-                remaining -= amount
-                kept.append(movement)
-        yield pa.RecordBatch.from_arrays([pa.array(kept, pa.int64())], ["movement_id"])
+                pool, left = now, start
+            if amount <= left:
+                left -= amount
+                kept.append((k, left))
+        rows = batch.take(pa.array([k for k, _ in kept], pa.int64()))
+        yield pa.RecordBatch.from_arrays([*rows.columns[:-2], pa.array([x for _, x in kept], batch.schema.types[-1])],
+                                         [*batch.schema.names[:-2], "left"])
+
+
+def _admission_round(rows: DataFrame, pool: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Movement ids admitted in this round, and the demands still open after it, with what is then ``left``.
+
+    ``rows``: pool columns, ``chunk``, ``movement_id``, ``amount`` and ``left``, no amount above it.
+    While at least half of ``left`` remains, demands of up to a half always fit, and a larger
+    one brings the remainder below the half. So sums over the small demands find the first
+    chunk of ids in which that happens. The small demands before it are admitted together,
+    and that chunk alone is read demand by demand.
+    """
+    zero, chunk = F.lit(0).cast("decimal(28,2)"), [*pool, "chunk"]
+    small = _dec("amount") * 2 <= F.col("left")
+    within = F.sum(F.when(small, _dec("amount")).otherwise(zero)).over(Window.partitionBy(*chunk).orderBy("movement_id"))
+    sums = rows.withColumn("within", within).groupBy(*chunk).agg(
+        F.first("left").alias("left"), F.max("within").alias("total"),
+        F.min(F.when(~small, F.col("within") + _dec("amount"))).alias("least"))
+    before = Window.partitionBy(*pool).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("left") - F.coalesce(F.sum("total").over(before), zero)
+    halved = ((F.col("start") - F.col("total")) * 2 < F.col("left")) | (F.coalesce("least", F.col("start") + 1) <= F.col("start"))
+    sums = sums.withColumn("start", start.cast("decimal(28,2)")).select(
+        *chunk, "start", F.min(F.when(halved, F.col("chunk"))).over(Window.partitionBy(*pool)).alias("opened"))
+    marked = join_null_safe(rows, sums, chunk)
+    together = marked.where(small & (F.col("opened").isNull() | (F.col("chunk") < F.col("opened")))).select("movement_id")
+    opened = marked.where(F.col("chunk") == F.col("opened")).select(*pool, "movement_id", "amount", "start") \
+        .repartition(*pool).sortWithinPartitions(*pool, "movement_id")
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in opened.schema.fields[:len(pool)]]
+    admitted = opened.mapInArrow(_admit_one_by_one, ", ".join([*fields, "movement_id long", "left decimal(28,2)"])).checkpoint()
+    rest = join_null_safe(marked.where(F.col("chunk") > F.col("opened")).drop("left", "start", "opened"),
+                          admitted.groupBy(*pool).agg(F.min("left").alias("left")), pool)
+    return together.union(admitted.select("movement_id")), rest.where(F.col("amount") <= F.col("left")).checkpoint()
 
 
 def admit_in_order(demands: DataFrame, pool_balance: DataFrame, pool: Sequence[str]) -> DataFrame:
@@ -81,27 +113,19 @@ def admit_in_order(demands: DataFrame, pool_balance: DataFrame, pool: Sequence[s
 
     ``demands``: pool columns, ``movement_id``, ``amount`` (> 0).
     ``pool_balance``: pool columns and ``available`` (the pool's summed balance).
-
-    Every demand before a pool's first overflow fits; the overflowing one is
-    rejected. After it, only demands no larger than what remained can fit, and
-    these are admitted one after the other. The running sums are checkpointed
-    once, since both parts read them.
     """
-    candidates = join_null_safe(demands, pool_balance, pool, "left").select(
-        *pool, "movement_id", "amount",
-        F.coalesce(_dec("available"), F.lit(0).cast("decimal(28,2)")).alias("__remaining"))
-    d = running_within_groups(candidates, pool, ["movement_id"], chunk=id_chunk("movement_id"), sums={"__run": _dec("amount")})
     checkpoint_root(demands.sparkSession)
-    d = d.checkpoint(eager=True)
-    first = (d.where(F.col("__run") > F.col("__remaining"))
-             .groupBy(*pool).agg(F.min("movement_id").alias("__first_over"),
-                                 F.min_by(F.col("__remaining") - F.col("__run") + _dec("amount"),
-                                          F.col("movement_id")).alias("__left")))
-    d = join_null_safe(d, first, pool, "left")
-    head = d.where(F.col("__first_over").isNull() | (F.col("movement_id") < F.col("__first_over")))
-    tail = d.where((F.col("movement_id") > F.col("__first_over")) & (_dec("amount") <= F.col("__left")))
-    tail = tail.select(*pool, "movement_id", "amount", "__left").repartition(*pool).sortWithinPartitions(*pool, "movement_id")
-    return head.select("movement_id").unionByName(tail.mapInArrow(_admit_tail, "movement_id long"))
+    totals = demands.groupBy(*pool).agg(F.sum(_dec("amount")).alias("wanted"))
+    limits = join_null_safe(totals, pool_balance.select(*pool, "available"), pool, "left").select(
+        *pool, "wanted", F.coalesce(_dec("available"), F.lit(0).cast("decimal(28,2)")).alias("left"))
+    rows = join_null_safe(demands.select(*pool, "movement_id", "amount"), limits, pool)
+    admitted = rows.where(F.col("wanted") <= F.col("left")).select("movement_id")
+    rest = rows.where((F.col("wanted") > F.col("left")) & (_dec("amount") <= F.col("left"))) \
+        .select(*pool, F.floor(F.col("movement_id") / F.lit(CHUNK_IDS)).alias("chunk"), "movement_id", "amount", "left").checkpoint()
+    while not rest.isEmpty():
+        some, rest = _admission_round(rest, pool)
+        admitted = admitted.union(some)
+    return admitted
 
 
 def overlap_cuts(demands: DataFrame, lots: DataFrame, pool: Sequence[str]) -> DataFrame:
@@ -123,7 +147,7 @@ def overlap_cuts(demands: DataFrame, lots: DataFrame, pool: Sequence[str]) -> Da
               .unionByName(lr.select(*pool, F.col("l_lo").alias("pos"), F.lit(0).alias("__side"),
                                      F.lit(None).cast("long").alias("movement_id"),
                                      F.lit(None).cast("decimal(28,2)").alias("d_hi"), "lot_id", "l_hi")))
-    swept = running_within_groups(events, pool, ["pos", "__side"], chunk=F.floor(F.col("pos") / F.lit(CHUNK_MONEY)), fills={
+    swept = running_within_groups(equal_chunks(events, pool, ["pos", "__side"]), pool, ["pos", "__side"], chunk=F.col("chunk"), fills={
         "cur_mid": F.col("movement_id"), "cur_dhi": F.col("d_hi"),
         "cur_lot": F.col("lot_id"), "cur_lhi": F.col("l_hi")})
     # Both sides are contiguous, so the segment from this position ends where the

@@ -5,15 +5,16 @@ When one key holds a large share of a table (one reservation header, one
 department's pool family), that task does the work of the whole job. The
 functions here divide every group into chunks instead:
 
-1. A row's chunk follows from its order columns, for example its id divided by
-   ``CHUNK_IDS``: later rows never have a lower chunk.
+1. A row's chunk follows from its order columns: later rows never have a lower chunk.
+   Rows in the order of ids take their id divided by ``CHUNK_IDS``. Where values may crowd
+   together, such as times or sums of money, ``equal_chunks`` gives chunks of equal row counts.
 2. Aggregate each (group, chunk) to its row count, sum and last non-null value.
 3. A window over these gives each chunk the totals of its group's earlier chunks.
 4. The totals are unioned back as marker rows in front of their chunk's rows; one
    window over (group, chunk) adds them to the local running values.
 
-Nothing runs when the plan is built, and the chunks are the same whenever a lost
-task is repeated.
+The chunks are the same whenever a lost task is repeated. Only ``equal_chunks`` runs when
+the plan is built.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fiscalspark.session import checkpoint_root
+
 _CHUNK = "__chunk"
 _MARK = "__mark"
 
@@ -40,6 +43,16 @@ def id_chunk(col: str, after: Sequence[str] = ()) -> Column:
     return F.struct(*[c.alias(f"c{k}") for k, c in enumerate([*leading, F.floor(F.col(col) / F.lit(CHUNK_IDS))])])
 
 
+def equal_chunks(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], out: str = "chunk") -> DataFrame:
+    """The rows with a ``chunk`` that rises along the order and holds about as many rows as any other.
+
+    The chunks are Spark's range partitions, whose bounds come from a sample of the rows. The
+    rows are checkpointed, so that every reader finds them in the same chunk.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.repartitionByRange(*group_cols, *order_cols).withColumn(out, F.spark_partition_id()).checkpoint()
+
+
 def running_within_groups(
     df: DataFrame,
     group_cols: Sequence[str],

@@ -24,7 +24,7 @@ from fiscalspark.operators.movements import (
     posted,
     z,
 )
-from fiscalspark.operators.numbering import running_within_groups
+from fiscalspark.operators.numbering import equal_chunks, running_within_groups
 from fiscalspark.session import checkpoint_root
 
 POOL = pool_cols()
@@ -339,7 +339,8 @@ def lot_balance_replay(lots: DataFrame, movements: DataFrame) -> DataFrame:
     opening = lots.select(F.col("id").alias("lot_id"), F.col("balance").alias("opening_balance"))
     events = events.join(opening, "lot_id", "inner").withColumn(
         "__when", F.coalesce(F.col("doc_date"), F.col("created_on")))
-    run = running_within_groups(events, ["lot_id"], ["__when", "movement_id"], chunk=F.date_trunc("month", "__when"),
+    order = ["__when", "movement_id"]
+    run = running_within_groups(equal_chunks(events, ["lot_id"], order), ["lot_id"], order, chunk=F.col("chunk"),
                                 sums={"__run": F.col("delta").cast("decimal(28,2)")})
     run = run.withColumn("__bal", z("opening_balance") + F.col("__run"))
     per = run.groupBy("lot_id").agg(

@@ -164,20 +164,20 @@ def test_editing_a_return_restores_then_cuts_again(spark):
     assert out == {1: D("40"), 2: D("50")}
 
 
-@pytest.mark.parametrize("ids,money", [(1_000_000, 1_000_000_000), (7, 50)])
-def test_admission_matches_a_plain_loop(spark, monkeypatch, ids, money):
+@pytest.mark.parametrize("ids", [1_000_000, 7])
+def test_admission_matches_a_plain_loop(spark, monkeypatch, ids):
     """Admissions are those of a loop in id order, also if pools are divided into many chunks."""
     import random
 
     from fiscalspark.operators import drawdown, numbering
 
     monkeypatch.setattr(numbering, "CHUNK_IDS", ids)
-    monkeypatch.setattr(drawdown, "CHUNK_MONEY", money)
+    monkeypatch.setattr(drawdown, "CHUNK_IDS", ids)
     rnd = random.Random(7)
     lots, moves, expected = [], [], {}
     lid = mid = 0
-    # The last pool has a long tail of small returns after several overflows.
-    shapes = [(rnd.randint(0, 4), rnd.randint(0, 6), 120) for _ in range(30)] + [(3, 600, 40)]
+    # The last pools have long tails of small returns after several overflows, and of rejected ones.
+    shapes = [(rnd.randint(0, 4), rnd.randint(0, 6), 120) for _ in range(30)] + [(3, 600, 40), (40, 600, 900)]
     for pool, (n_lots, n_moves, top) in enumerate(shapes):
         caps = [rnd.randint(-20, 100) for _ in range(n_lots)]
         for c in caps:
@@ -201,6 +201,21 @@ def test_admission_matches_a_plain_loop(spark, monkeypatch, ids, money):
     assert res["admitted"].count() == len(expected)
 
 
+def test_a_pool_of_tiny_amounts_is_spread_evenly(spark):
+    from fiscalspark.operators.numbering import equal_chunks, running_within_groups
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = spark.range(1_000_000).selectExpr("id % 50 = 0 AS other", "cast(id / 1000000 AS decimal(28,6)) AS pos", "id")
+        dealt = equal_chunks(rows, ["other"], ["pos", "id"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    sizes = [r["count"] for r in dealt.groupBy("chunk").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.5 * min(sizes)
+    counted = running_within_groups(dealt, ["other"], ["pos", "id"], chunk=F.col("chunk"), row_number="n")
+    assert counted.where("NOT other AND n != id - floor(id / 50)").count() == counted.where("other AND n != id / 50 + 1").count() == 0
+
+
 def test_receipt_lot_sync(spark):
     lots = table(spark, "fund_lot", [
         dict(id=1, period_id=1, lot_type="G", plan_id=1, category_id=1, received=D("100"), balance=D("60"),
