@@ -22,7 +22,7 @@ from fiscalspark.llm.storage import stored
 
 SLOTS = 8
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
-_WAY = "array<struct<before: string, after: string>>"
+_WAY = "array<struct<before: binary, after: binary>>"
 
 
 def leaf(fields: Sequence[Column | str]) -> Column:
@@ -34,6 +34,15 @@ def leaf(fields: Sequence[Column | str]) -> Column:
     return F.sha2(F.concat(*map(part, fields)), 256)
 
 
+def _hex(digests: Column | str) -> Column:
+    """Digests as the text that is hashed; tables hold them as bytes, in half the room."""
+    return F.lower(F.hex(digests))
+
+
+def _hash(*digests: Column | str) -> Column:
+    return F.unhex(F.sha2(F.concat(*map(_hex, digests)), 256))
+
+
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """The rows, stored, with their ``position`` from 0 in the given order, nulls first.
 
@@ -68,7 +77,7 @@ def grow(nodes: DataFrame, slots: int = SLOTS) -> tuple[list[DataFrame], DataFra
 
         def together(which: str) -> Column:
             members = F.array_sort(F.collect_list(F.when(F.expr(which), F.struct("sibling", "digest"))))
-            return F.concat_ws("", F.transform(members, lambda m: m["digest"]))
+            return F.unhex(F.concat_ws("", F.transform(members, lambda m: F.hex(m["digest"]))))
 
         level = stored(siblings.groupBy("tree", "place").agg(
             F.first("size").alias("size"), together("sibling < place").alias("before"),
@@ -76,26 +85,35 @@ def grow(nodes: DataFrame, slots: int = SLOTS) -> tuple[list[DataFrame], DataFra
         levels.append(level)
         nodes = level.where(F.col("place") % slots == 0).select(
             "tree", F.floor(F.col("place") / slots).alias("place"), F.ceil(F.col("size") / slots).alias("size"),
-            F.sha2(F.concat("digest", "after"), 256).alias("digest"))
+            _hash("digest", "after").alias("digest"))
         tops = tops.union(nodes.where("size = 1").select("tree", F.lit(len(levels)), "digest"))
         most = -(-most // slots)
     return levels, tops
 
 
-def ways_up(levels: Sequence[DataFrame], tops: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """For each leaf (``tree``, ``place``) its ``way``: the hashes before and after it on every level. ``tops`` has each
-    tree's own ``way`` beyond its last node; its other columns come along."""
+def with_ways(leaves: DataFrame, levels: Sequence[DataFrame], tops: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """The leaves (``tree``, ``place``, ``size``) with their ``way``: the digests before and after them on every level.
+
+    ``tops`` has each tree's own ``way`` beyond its last node; its other columns come along.
+    """
     rest = [c for c in tops.columns if c not in ("tree", "level", "way")]
 
-    def ended(level: int) -> DataFrame:
-        return tops.where(F.col("level") == level).select("tree", F.lit(0).cast("long").alias("place"), "way", *rest)
+    def ended(level: int, place: int = 0) -> DataFrame:
+        return tops.where(F.col("level") == level).select("tree", F.lit(place).cast("long").alias("up"), "way", *rest)
 
+    def siblings(level: DataFrame) -> DataFrame:
+        return level.select("tree", "place", F.struct("before", "after").alias("own"))
+
+    up, way = F.floor(F.col("place") / slots), F.concat(F.array("own"), "way")
     above = ended(len(levels))
-    for k in reversed(range(len(levels))):
-        own = levels[k].select("tree", "place", F.floor(F.col("place") / slots).alias("up"), F.struct("before", "after").alias("own"))
-        joined = own.join(above.withColumnRenamed("place", "up"), ["tree", "up"])
-        above = joined.select("tree", "place", F.concat(F.array("own"), "way").alias("way"), *rest).union(ended(k))
-    return above
+    for k in reversed(range(1, len(levels))):
+        above = siblings(levels[k]).withColumn("up", up).join(above, ["tree", "up"]) \
+            .select("tree", F.col("place").alias("up"), way.alias("way"), *rest).union(ended(k))
+    if not levels:
+        return leaves.join(above.drop("up"), "tree")
+    known = leaves.join(siblings(levels[0]), ["tree", "place"], "left").withColumn("up", F.when(F.col("size") > 1, up).otherwise(-1))
+    return known.join(above.union(ended(0, -1)), ["tree", "up"]).withColumn("way", F.when(F.col("own").isNull(), F.col("way")).otherwise(way)) \
+        .drop("up", "own")
 
 
 def manifest(docs: DataFrame, group_col: str = "lang", order_col: str = "doc_id", fields: Sequence[str] = FIELDS,
@@ -111,9 +129,8 @@ def manifest(docs: DataFrame, group_col: str = "lang", order_col: str = "doc_id"
     their hash, and repeated rows are leaves of their own. Other columns are not read. An
     empty table has no root and gives no rows.
     """
-    own = leaf(fields)
-    rows = stored(docs.select(F.col(order_col).alias("id"), F.col(group_col).alias("group"), own.alias("leaf"),
-                              (own if claimed is None else F.coalesce(claimed, own)).alias("claimed")), "leaves")
+    rows = stored(docs.select(F.col(order_col).alias("id"), F.col(group_col).alias("group"), F.unhex(leaf(fields)).alias("leaf"),
+                              F.unhex(F.lit(None).cast("string") if claimed is None else claimed).alias("claimed")), "leaves")
     leaves = numbered(rows, ["group", "id", "leaf"], "ordered-leaves")
     groups = leaves.groupBy("group").agg(F.min("position").alias("first"), F.count("*").alias("size"))
     groups = stored(numbered(groups, ["first"], "groups").withColumnRenamed("position", "tree"), "trees")
@@ -126,11 +143,12 @@ def manifest(docs: DataFrame, group_col: str = "lang", order_col: str = "doc_id"
     subroots = tops.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("place"), F.lit(groups.count()).alias("size"), "digest")
     upper, root = grow(subroots)
     root = root.select("tree", "level", F.col("digest").alias("root"), F.array().cast(_WAY).alias("way"))
-    beyond = ways_up(upper, root).select(F.col("place").alias("tree"), "root", "way")
-    ways = ways_up(levels, tops.withColumnRenamed("digest", "subroot").join(beyond, "tree"))
-
-    found = leaves.join(ways, ["tree", "place"])
-    folded = F.aggregate("way", F.col("claimed"), lambda node, s: F.sha2(F.concat(s["before"], node, s["after"]), 256))
-    proof = F.sha2(F.concat_ws("", F.transform("way", lambda s: F.concat(s["before"], s["after"]))), 256)
-    return found.select(F.col("id").alias(order_col), "leaf", "subroot", "root", proof.alias("proof_sha256"), folded.alias("folded_root")) \
+    beyond = with_ways(subroots, upper, root).select(F.col("place").alias("tree"), "root", "way")
+    found = with_ways(leaves.drop("position"), levels, tops.withColumnRenamed("digest", "subroot").join(beyond, "tree"))
+
+    folded = F.aggregate("way", _hex(F.coalesce("claimed", "leaf")),
+                         lambda node, s: F.sha2(F.concat(_hex(s["before"]), node, _hex(s["after"])), 256))
+    proof = F.sha2(F.concat_ws("", F.transform("way", lambda s: F.concat(_hex(s["before"]), _hex(s["after"])))), 256)
+    return found.select(F.col("id").alias(order_col), *[_hex(c).alias(c) for c in ("leaf", "subroot", "root")],
+                        proof.alias("proof_sha256"), folded.alias("folded_root")) \
         .withColumn("verified", F.col("folded_root") == F.col("root"))
