@@ -22,6 +22,7 @@ from fiscalspark.plans import checks as C
 from fiscalspark.plans import codes as K
 from fiscalspark.plans import journals as J
 from fiscalspark.plans import maintenance as M
+from fiscalspark.plans import posting as P
 from fiscalspark.plans import rollups as R
 from fiscalspark.plans import runs as RUN
 from fiscalspark.plans import settlement as S
@@ -35,6 +36,7 @@ from fiscalspark.streaming.movements import movement_stream_lot_balances as _str
 AS_OF = settings.DEFAULT_AS_OF
 PLAN_YEAR = 2568
 PLAN_FORM_TYPE = 1
+FUND_DOCUMENTS = ("RECEIPT", "RECEIPT_EXTRA", "TRANSFER", "RETURN")
 
 
 def _out(spark: SparkSession, out: str | None, root: str, name: str = "") -> str:
@@ -280,12 +282,12 @@ def movement_stream_lot_balances(spark: SparkSession, root: str, out: str | None
 
 def receipt_journal(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     t = Ledger(spark, root)
-    return J.receipt_journal(t.movements("RECEIPT"), t.expense_rule, t.system_config, as_of)
+    return J.receipt_journal(t.movements("RECEIPT"), t.expense_rule, t.system_config, t.budget_code, as_of)
 
 
 def supplementary_receipt_journal(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     t = Ledger(spark, root)
-    return J.receipt_journal(t.movements("RECEIPT_EXTRA"), t.expense_rule, t.system_config, as_of,
+    return J.receipt_journal(t.movements("RECEIPT_EXTRA"), t.expense_rule, t.system_config, t.budget_code, as_of,
                              supplementary=True)
 
 
@@ -417,8 +419,17 @@ def receipt_lot_sync(spark: SparkSession, root: str, out: str | None = None, run
                           run_id)
 
 
-def document_confirmation_status(spark: SparkSession, root: str) -> DataFrame:
-    return M.confirm_documents(Ledger(spark, root).movements("RECEIPT", "RECEIPT_EXTRA", "TRANSFER", "RETURN"))
+def document_confirmation_status(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
+                                 run_id: str | None = None, out: str | None = None) -> DataFrame:
+    """New statuses of all documents without missing fields, set after their journal is written."""
+    t = Ledger(spark, root)
+    return P.confirm_and_post(t, t.movements(*FUND_DOCUMENTS), _out(spark, out, root), run_id or _run_id("confirm", as_of), as_of)
+
+
+def pending_document_posting_run(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
+                                 run_id: str | None = None, out: str | None = None) -> DataFrame:
+    t = Ledger(spark, root)
+    return P.pending_document_posting_run(t, t.movements(*FUND_DOCUMENTS), _out(spark, out, root), run_id or _run_id("posting", as_of), as_of)
 
 
 def transfer_round_numbers(spark: SparkSession, root: str) -> DataFrame:
@@ -443,7 +454,7 @@ def return_save_and_confirm_run(spark: SparkSession, root: str, as_of: dt.dateti
 def receipt_confirmation_run(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
                              run_id: str | None = None, out: str | None = None) -> DataFrame:
     t = Ledger(spark, root)
-    return RUN.receipt_confirmation_run(t.lots("G"), t.movements("RECEIPT"), t.expense_rule, t.system_config,
+    return RUN.receipt_confirmation_run(t.lots("G"), t.movements("RECEIPT"), t.expense_rule, t.system_config, t.budget_code,
                                         _out(spark, out, root), run_id or _run_id("receipt", as_of), as_of)
 
 
@@ -488,6 +499,6 @@ def attachment_sequence(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "annotations", "dt", "os", "DataFrame", "SparkSession", "F", "settings", "B", "CF", "C", "K", "J", "M", "R",
+    "annotations", "dt", "os", "DataFrame", "SparkSession", "F", "settings", "B", "CF", "C", "K", "J", "M", "P", "R", "FUND_DOCUMENTS",
     "RUN", "JOURNAL_COLUMNS", "REGIONAL_JOURNAL_COLUMNS", "LEDGER_TABLES", "S", "sink_journal", "assign_sequence", "ingest_attachments", "work_dir", "publish_view", "read_run",
     "write_run", "write_snapshot", "Ledger", "read_table", "AS_OF", "PLAN_YEAR", "PLAN_FORM_TYPE"}]

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalspark import settings
 from fiscalspark.operators.joins import maybe_broadcast
+from fiscalspark.operators.numbering import running_within_groups
 from fiscalspark.schemas import JOURNAL, REGIONAL_JOURNAL_COLUMNS
 
 # The two legs of a carry-forward line: (leg, actual flag).
@@ -51,12 +52,32 @@ def join_bank_roles(df: DataFrame, accounts: DataFrame, giver_col: str, receiver
 
 
 def join_expense_rules(df: DataFrame, rules: DataFrame, category_col: str = "category_id") -> DataFrame:
-    """Adds segments 8, 10 and 11 by category; a category with two rules gives two rows."""
-    r = maybe_broadcast(rules.select(F.col("category_id").alias("__rule_cat"), "expense_type",
-                                 "account_no", "sub_account_no"))
+    """Adds segments 8, 10 and 11 by category; a category with two rules gives two rows, with ``rule_no`` 1 and 2."""
+    segments = ["expense_type", "account_no", "sub_account_no"]
+    order = Window.partitionBy("category_id").orderBy(*[F.asc_nulls_last(c) for c in segments])
+    r = maybe_broadcast(rules.select(F.col("category_id").alias("__rule_cat"), *segments, F.row_number().over(order).alias("rule_no")))
     return df.join(r, df[category_col] == r["__rule_cat"], "left").drop("__rule_cat")
 
 
+def count_lines_before(lines: DataFrame, rules: DataFrame, group_cols: Sequence[str], order_cols: Sequence, chunk: Column) -> DataFrame:
+    """Adds ``rules``, how many journal lines the expense rules make of a line, and ``lines_before``, their sum
+    over the earlier lines of its group.
+
+    Journal lines can so be numbered without sorting the joined rows: only the lines
+    themselves are read twice. ``rule_line_number`` gives the number after the joins.
+    """
+    counts = maybe_broadcast(rules.groupBy(F.col("category_id").alias("__rule_cat")).agg(F.count("*").alias("__rules")))
+    counted = lines.join(counts, lines["category_id"] == counts["__rule_cat"], "left") \
+        .withColumn("rules", F.coalesce("__rules", F.lit(1))).drop("__rule_cat", "__rules")
+    summed = running_within_groups(counted, group_cols, order_cols, chunk=chunk, sums={"lines_before": F.col("rules")})
+    return summed.withColumn("lines_before", F.col("lines_before") - F.col("rules"))
+
+
+def rule_line_number() -> Column:
+    """Number of a journal line in its group, after ``count_lines_before`` and ``join_expense_rules``."""
+    return (F.col("lines_before") + F.coalesce("rule_no", F.lit(1))).cast("int")
+
+
 def journal_select(df: DataFrame, values: Mapping[str, Column], regional: bool = False,
                    extra: Mapping[str, Column] | None = None) -> DataFrame:
     """Project to the journal contract: every column in order, typed, NULL when not given.

@@ -39,6 +39,11 @@ def find_budget_codes(lines: DataFrame, codes: DataFrame, by_source: bool = Fals
     return lines.join(maybe_broadcast(first), key, "left").select(*lines.columns, "found_code")
 
 
+def with_budget_codes(receipts: DataFrame, codes: DataFrame, supplementary: bool = False) -> DataFrame:
+    """Receipt lines with the ledger's code of their coding as ``budget_code``, null where it has none."""
+    return find_budget_codes(receipts, codes, by_source=supplementary).withColumn("budget_code", F.col("found_code")).drop("found_code")
+
+
 def lookup_budget_code(movements: DataFrame, codes: DataFrame) -> DataFrame:
     """Segment 9 of receipt, supplementary and transfer lines, beside the code they carry."""
     m = once_per_movement(movements.where(F.col("doc_kind").isin("RECEIPT", "RECEIPT_EXTRA", "TRANSFER")))

@@ -4,7 +4,7 @@ every kind into one interface table.
 
 Each journal is one projection of its document lines (once per movement id)
 joined to the fixed-size expense-rule lookup, with a ``profile`` of segment
-rules per kind. Line numbers are per document, by movement id.
+rules per kind. Line numbers are per document, by movement id and rule.
 """
 
 from __future__ import annotations
@@ -19,13 +19,16 @@ from fiscalspark.functions import concat_text, format_date, pad_code, plan_segme
 from fiscalspark.operators.joins import maybe_broadcast
 from fiscalspark.operators.journal import (
     common_values,
+    count_lines_before,
     join_bank_roles,
     join_config,
     join_expense_rules,
     journal_select,
+    rule_line_number,
 )
 from fiscalspark.operators.movements import of_kind, once_per_movement
-from fiscalspark.operators.numbering import id_chunk, number_within_groups
+from fiscalspark.operators.numbering import id_chunk
+from fiscalspark.plans.codes import with_budget_codes
 from fiscalspark.schemas import JOURNAL_COLUMNS
 
 
@@ -66,20 +69,21 @@ def _document_lines(movements: DataFrame, kind: str, status: str | None, rules:
     m = once_per_movement(of_kind(movements, kind))
     if status is not None:
         m = m.where(F.col("status") == F.lit(status))
-    m = number_within_groups(m, ["doc_id"], ["movement_id"], chunk=id_chunk("movement_id"), out="line_number")
-    m = join_expense_rules(m, rules, "category_id")
+    m = count_lines_before(m, rules, ["doc_id"], ["movement_id"], id_chunk("movement_id"))
+    m = join_expense_rules(m, rules, "category_id").withColumn("line_number", rule_line_number())
     m = join_config(m, config, settings.LEDGER_KEY, "ledger_id")
     return join_config(m, config, settings.FINAL_BUDGET_KEY, "final_budget_name")
 
 
-def receipt_journal(movements: DataFrame, rules: DataFrame, config: DataFrame,
+def receipt_journal(movements: DataFrame, rules: DataFrame, config: DataFrame, codes: DataFrame,
                     as_of: dt.datetime = settings.DEFAULT_AS_OF, supplementary: bool = False) -> DataFrame:
     """One debit per pending receipt line and expense rule, under the final-budget name.
 
-    The supplementary profile uses its own cost centre (segment 2).
+    Segment 9 is the budget code that the ledger keeps for the line's coding, or zeros.
+    The supplementary profile has codes and a cost centre (segment 2) of its own.
     """
     kind = "RECEIPT_EXTRA" if supplementary else "RECEIPT"
-    m = _document_lines(movements, kind, settings.RECEIPT_PENDING, rules, config)
+    m = with_budget_codes(_document_lines(movements, kind, settings.RECEIPT_PENDING, rules, config), codes, supplementary)
     v = _movement_values("B", None, settings.TRANSFER_TYPE_RECEIPT_EXTRA if supplementary
                          else settings.TRANSFER_TYPE_RECEIPT, as_of)
     v.update({
@@ -144,6 +148,16 @@ def return_journal(movements: DataFrame, rules: DataFrame, config: DataFrame,
     return journal_select(m, v)
 
 
+def document_journal(movements: DataFrame, rules: DataFrame, accounts: DataFrame, config: DataFrame, codes: DataFrame,
+                     as_of: dt.datetime = settings.DEFAULT_AS_OF) -> DataFrame:
+    """The journal lines of all pending receipts, supplementary receipts, transfers and returns."""
+    return union_journals(
+        receipt_journal(movements, rules, config, codes, as_of),
+        receipt_journal(movements, rules, config, codes, as_of, supplementary=True),
+        allocation_transfer_journal(movements, rules, accounts, config, as_of),
+        return_journal(movements, rules, config, as_of))
+
+
 def plan_lines_to_post(requests: DataFrame, year: int, form_type: int) -> DataFrame:
     """Request lines of the plan being confirmed that carry an allocation to post."""
     amt = F.coalesce(F.col("allocated"), F.lit(0)) + F.coalesce(F.col("amended"), F.lit(0))
@@ -165,8 +179,8 @@ def plan_allocation_journal(requests: DataFrame, rules: DataFrame, categories: D
 
 def _plan_journal(r: DataFrame, rules: DataFrame, categories: DataFrame, config: DataFrame,
                   as_of: dt.datetime, transfer_type: str) -> DataFrame:
-    r = number_within_groups(r, ["budget_year", "form_type", "plan_id"], ["id"], chunk=id_chunk("id"), out="line_number")
-    r = join_expense_rules(r, rules, "category_id")
+    r = count_lines_before(r, rules, ["budget_year", "form_type", "plan_id"], ["id"], id_chunk("id"))
+    r = join_expense_rules(r, rules, "category_id").withColumn("line_number", rule_line_number())
     cat = maybe_broadcast(categories.select(F.col("id").alias("__cat_id"), F.col("name").alias("category_name")))
     r = r.join(cat, r["category_id"] == cat["__cat_id"], "left").drop("__cat_id")
     r = join_config(r, config, settings.LEDGER_KEY, "ledger_id")

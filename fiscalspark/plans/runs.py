@@ -24,10 +24,10 @@ from fiscalspark.plans import balances as B
 from fiscalspark.plans import carry_forward as CF
 from fiscalspark.plans import journals as J
 from fiscalspark.plans.checks import journal_contract_check, movement_required_fields
-from fiscalspark.plans.codes import find_budget_codes
+from fiscalspark.plans.codes import with_budget_codes
 from fiscalspark.plans.maintenance import number_documents, sync_receipt_lots
 from fiscalspark.plans.rollups import expand_monthly_plan
-from fiscalspark.sources.sinks import read_run, sink_journal, write_run, write_snapshot
+from fiscalspark.sources.sinks import read_run, sink_journal, write_run, write_snapshot, write_statuses
 
 POOL = pool_cols()
 
@@ -58,7 +58,6 @@ def transfer_confirmation_run(lots: DataFrame, movements: DataFrame, rules: Data
                               as_of: dt.datetime = settings.DEFAULT_AS_OF) -> DataFrame:
     """Confirm every pending allocation transfer: validate, check funds, post, set
     statuses, then draw down the lots of the posted transfers."""
-    spark = movements.sparkSession
     docs = _docs_with_status(movements, "TRANSFER", settings.SAVED)
     blocked = _blocked_docs(movements).join(docs, "doc_id", "left_semi")
     posted_docs = docs.join(blocked, "doc_id", "left_anti")
@@ -79,19 +78,16 @@ def transfer_confirmation_run(lots: DataFrame, movements: DataFrame, rules: Data
                       F.coalesce(F.col("funds_warning"), F.lit(False)).alias("funds_warning"),
                       F.when(F.col("__blocked"), F.lit(settings.SAVED)).otherwise(F.lit(settings.POSTED))
                       .alias("new_status")))
-    # Statuses only after the journal write above has succeeded.
-    status_path = os.path.join(out, "transfer_status")
-    write_run(status, status_path, run_id)
+    status = write_statuses(status, out, "transfer_status", run_id)
     new_lots, _ = B.transfer_drawdown(lots, to_post)
     write_snapshot(new_lots, out, "lot_transfer_updates", run_id)
-    return read_run(spark, status_path, run_id)
+    return status
 
 
 def return_save_and_confirm_run(lots: DataFrame, movements: DataFrame, rules: DataFrame, config: DataFrame,
                                 out: str, run_id: str, as_of: dt.datetime = settings.DEFAULT_AS_OF) -> DataFrame:
     """Save and confirm returns: restore earlier cuts, admit and cut, create pools and
     lineage, post the journal of admitted lines, then set statuses."""
-    spark = movements.sparkSession
     m = once_per_movement(movements)
     returns = of_kind(m, "RETURN").where(F.col("amount") > 0)
     errors = (movement_required_fields(movements).where(F.col("severity") == "error")
@@ -104,10 +100,10 @@ def return_save_and_confirm_run(lots: DataFrame, movements: DataFrame, rules: Da
     write_snapshot(B.recut_lots(restored, touched, res["lots"]), out, "lot_return_updates", run_id)
     write_snapshot(B.return_pools(res["admitted"], res["cuts"], unblocked), out, "return_pool_lots", run_id)
     write_snapshot(res["cuts"].select("movement_id", "doc_id", "lot_id", "amount"), out, "cut_lineage", run_id)
-    admitted = read_run(spark, os.path.join(out, "cut_lineage"), run_id).select("movement_id").distinct()
+    admitted = read_run(movements.sparkSession, os.path.join(out, "cut_lineage"), run_id).select("movement_id").distinct()
     journal = J.return_journal(m.join(admitted, "movement_id", "left_semi"), rules, config, as_of, status=None)
     sink_journal(journal, out, run_id)
-    cut = read_run(spark, os.path.join(out, "cut_lineage"), run_id).groupBy("movement_id").agg(
+    cut = read_run(movements.sparkSession, os.path.join(out, "cut_lineage"), run_id).groupBy("movement_id").agg(
         F.sum("amount").cast("decimal(18,2)").alias("cut_total"))
     status = (returns.select("movement_id", "doc_id", "status")
               .join(errors.withColumn("blocked", F.lit(True)), "movement_id", "left")
@@ -117,9 +113,7 @@ def return_save_and_confirm_run(lots: DataFrame, movements: DataFrame, rules: Da
                       F.coalesce("cut_total", F.lit(0).cast("decimal(18,2)")).alias("cut_total"),
                       F.when(F.col("cut_total").isNotNull(), F.lit(settings.POSTED)).otherwise(F.col("status"))
                       .alias("new_status")))
-    path = os.path.join(out, "return_status")
-    write_run(status, path, run_id)
-    return read_run(spark, path, run_id)
+    return write_statuses(status, out, "return_status", run_id)
 
 
 def plan_confirmation_run(requests: DataFrame, rules: DataFrame, categories: DataFrame, config: DataFrame,
@@ -128,28 +122,24 @@ def plan_confirmation_run(requests: DataFrame, rules: DataFrame, categories: Dat
     """Confirm one year's plan of one form type as a whole: post allocations, create
     monthly plan rows, then move every draft line to confirmed. One line without a
     budget code keeps the whole plan in draft."""
-    spark = requests.sparkSession
     lines = requests.where((F.col("budget_year") == F.lit(year)) & (F.col("form_type") == F.lit(form_type))
                            & (F.col("status") == F.lit(settings.PLAN_DRAFT)))
     missing = lines.where(is_blank("budget_code")).limit(1).count() > 0
     interface = interface_is_on(config)
+    journal = J.plan_allocation_journal(requests, rules, categories, config, year, form_type, as_of)
+    sink_journal(journal, out, run_id, interface_on=interface and not missing)
     if not missing:
-        journal = J.plan_allocation_journal(requests, rules, categories, config, year, form_type, as_of)
-        sink_journal(journal, out, run_id, interface_on=interface)
         write_snapshot(expand_monthly_plan(lines), out, "monthly_plan", run_id)
     amt = (F.coalesce(F.col("allocated"), F.lit(0)) + F.coalesce(F.col("amended"), F.lit(0))).cast("decimal(18,2)")
     status = lines.select("id", (F.lit(0).cast("decimal(18,2)") if missing else amt).alias("posted_amount"),
                           F.lit(settings.PLAN_DRAFT if missing else settings.PLAN_CONFIRMED).alias("new_status"))
-    path = os.path.join(out, "plan_status")
-    write_run(status, path, run_id)
-    return read_run(spark, path, run_id)
+    return write_statuses(status, out, "plan_status", run_id)
 
 
-def receipt_confirmation_run(lots: DataFrame, movements: DataFrame, rules: DataFrame, config: DataFrame,
+def receipt_confirmation_run(lots: DataFrame, movements: DataFrame, rules: DataFrame, config: DataFrame, codes: DataFrame,
                              out: str, run_id: str, as_of: dt.datetime = settings.DEFAULT_AS_OF) -> DataFrame:
     """Confirm receipt documents: total the instalments, sync budget lots, post the
     receipt journal, then set the documents confirmed."""
-    spark = movements.sparkSession
     docs = _docs_with_status(movements, "RECEIPT", settings.RECEIPT_PENDING)
     blocked = _blocked_docs(movements).join(docs, "doc_id", "left_semi")
     good = docs.join(blocked, "doc_id", "left_anti")
@@ -159,16 +149,14 @@ def receipt_confirmation_run(lots: DataFrame, movements: DataFrame, rules: DataF
     # A period's lots come from all its documents, so those confirmed earlier are submitted again.
     submitted = join_null_safe(receipts, good_lines.select("period_id").distinct(), ["period_id"], "left_semi")
     write_snapshot(sync_receipt_lots(lots, submitted), out, "receipt_lot_sync", run_id)
-    sink_journal(J.receipt_journal(good_lines, rules, config, as_of), out, run_id)
+    sink_journal(J.receipt_journal(good_lines, rules, config, codes, as_of), out, run_id)
     totals = lines.groupBy("doc_id").agg(F.sum("amount").cast("decimal(28,2)").alias("total"))
     status = (docs.join(totals, "doc_id", "left").join(blocked.withColumn("__b", F.lit(True)), "doc_id", "left")
               .select("doc_id", "total",
                       F.when(F.col("__b"), F.lit("blocked")).otherwise(F.lit("posted")).alias("outcome"),
                       F.when(F.col("__b"), F.lit(settings.RECEIPT_PENDING))
                       .otherwise(F.lit(settings.RECEIPT_CONFIRMED)).alias("new_status")))
-    path = os.path.join(out, "receipt_status")
-    write_run(status, path, run_id)
-    return read_run(spark, path, run_id)
+    return write_statuses(status, out, "receipt_status", run_id)
 
 
 def supplementary_receipt_confirmation_run(movements: DataFrame, requests: DataFrame, codes: DataFrame, rules: DataFrame,
@@ -187,14 +175,12 @@ def supplementary_receipt_confirmation_run(movements: DataFrame, requests: DataF
     outcome = (F.when(F.col("header").isNull(), F.lit("no_header")).when(F.col("blocked"), F.lit("blocked"))
                .otherwise(F.lit("posted")))
     docs = docs.join(headers, "doc_id", "left").join(blocked, "doc_id", "left").select("doc_id", outcome.alias("outcome"))
-    lines = find_budget_codes(receipts, codes, by_source=True).withColumn("budget_code", F.col("found_code")).join(docs, "doc_id")
+    lines = with_budget_codes(receipts, codes, supplementary=True).join(docs, "doc_id")
     posted = F.col("outcome") == F.lit("posted")
-    sink_journal(J.receipt_journal(lines.where(posted), rules, config, as_of, supplementary=True), out, run_id)
+    sink_journal(J.receipt_journal(lines.where(posted), rules, config, codes, as_of, supplementary=True), out, run_id)
     status = lines.select("movement_id", "doc_id", "budget_code", "outcome",
                           F.when(posted, F.lit(settings.RECEIPT_CONFIRMED)).otherwise(F.col("status")).alias("new_status"))
-    path = os.path.join(out, "supplementary_receipt_status")
-    write_run(status, path, run_id)
-    return read_run(movements.sparkSession, path, run_id)
+    return write_statuses(status, out, "supplementary_receipt_status", run_id)
 
 
 def transfer_save_run(stored_documents: DataFrame, stored_lines: DataFrame, documents: DataFrame, lines: DataFrame,
@@ -233,16 +219,13 @@ def year_end_carry_forward_run(tables, out: str, run_id: str,
 def interface_journal_union(tables, out: str, run_id: str, as_of: dt.datetime = settings.DEFAULT_AS_OF) -> DataFrame:
     """Every journal kind of a run in one interface table, staged once with its audit copy."""
     t = tables
-    fm = t.fund_movement
     parts = [
         CF.carry_forward_central(t.reservation, t.reservation_category, t.expense_rule, t.category,
                                  t.reservation_bank, t.bank_account, t.system_config, t.batch_registry, as_of),
         CF.carry_forward_regional(t.regional_headers(), t.reservation_item, t.reservation_bank, t.bank_account,
                                   t.system_config, as_of),
-        J.receipt_journal(fm, t.expense_rule, t.system_config, as_of),
-        J.receipt_journal(fm, t.expense_rule, t.system_config, as_of, supplementary=True),
-        J.allocation_transfer_journal(fm, t.expense_rule, t.bank_account, t.system_config, as_of),
-        J.return_journal(fm, t.expense_rule, t.system_config, as_of),
+        J.document_journal(t.movements("RECEIPT", "RECEIPT_EXTRA", "TRANSFER", "RETURN"), t.expense_rule, t.bank_account,
+                           t.system_config, t.budget_code, as_of),
     ]
     return sink_journal(J.union_journals(*parts), out, run_id)
 

@@ -7,14 +7,14 @@ WITH m AS (
          giver_account_id, receiver_account_id, amount, doc_date, NULLIF(description, '') AS description,
          created_by, created_on
   FROM fund_movement WHERE doc_kind = 'TRANSFER'),
-s AS (SELECT m.*, row_number() OVER (PARTITION BY doc_id ORDER BY movement_id) AS line_number
-      FROM m WHERE status = '80101'),
+s AS (SELECT m.* FROM m WHERE status = '80101'),
 er AS (SELECT category_id, NULLIF(expense_type, '') AS expense_type, NULLIF(account_no, '') AS account_no,
               NULLIF(sub_account_no, '') AS sub_account_no FROM expense_rule),
 acct AS (SELECT id, NULLIF(cash_account, '') AS cash_account FROM bank_account),
 led AS (SELECT NULLIF(config_value, '') AS ledger_id FROM system_config WHERE config_key = 'Ledger'),
 fin AS (SELECT NULLIF(config_value, '') AS final_budget_name FROM system_config WHERE config_key = 'FinalBudgetName'),
-j AS (SELECT s.*, er.expense_type, er.account_no, er.sub_account_no, led.ledger_id, fin.final_budget_name, g.cash_account AS giver_cash, r.cash_account AS receiver_cash
+j AS (SELECT s.*, er.expense_type, er.account_no, er.sub_account_no,
+             row_number() OVER (PARTITION BY doc_id ORDER BY movement_id, expense_type, account_no, sub_account_no) AS line_number, led.ledger_id, fin.final_budget_name, g.cash_account AS giver_cash, r.cash_account AS receiver_cash
       FROM s LEFT JOIN er ON er.category_id = s.category_id
       LEFT JOIN acct g ON g.id = s.giver_account_id LEFT JOIN acct r ON r.id = s.receiver_account_id
       LEFT JOIN led ON TRUE LEFT JOIN fin ON TRUE)

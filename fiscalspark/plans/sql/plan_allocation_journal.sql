@@ -9,15 +9,15 @@ WITH r AS (
   WHERE budget_year = 2568 AND form_type = 1 AND status = 'B'
     AND (request_type IS NULL OR request_type <> 2) AND NOT COALESCE(is_dummy, FALSE)
     AND COALESCE(allocated, 0) + COALESCE(amended, 0) <> 0),
-n AS (SELECT r.*, row_number() OVER (PARTITION BY budget_year, form_type, plan_id ORDER BY id) AS line_number FROM r),
 er AS (SELECT category_id, NULLIF(expense_type, '') AS expense_type, NULLIF(account_no, '') AS account_no,
               NULLIF(sub_account_no, '') AS sub_account_no FROM expense_rule),
 cat AS (SELECT id, NULLIF(name, '') AS name FROM category),
 led AS (SELECT NULLIF(config_value, '') AS ledger_id FROM system_config WHERE config_key = 'Ledger'),
 fin AS (SELECT NULLIF(config_value, '') AS final_budget_name FROM system_config WHERE config_key = 'FinalBudgetName'),
-j AS (SELECT n.*, er.expense_type, er.account_no, er.sub_account_no, cat.name AS category_name,
+j AS (SELECT r.*, er.expense_type, er.account_no, er.sub_account_no,
+             row_number() OVER (PARTITION BY budget_year, form_type, plan_id ORDER BY r.id, expense_type, account_no, sub_account_no) AS line_number, cat.name AS category_name,
              led.ledger_id, fin.final_budget_name
-      FROM n LEFT JOIN er ON er.category_id = n.category_id LEFT JOIN cat ON cat.id = n.category_id
+      FROM r LEFT JOIN er ON er.category_id = r.category_id LEFT JOIN cat ON cat.id = r.category_id
       LEFT JOIN led ON TRUE LEFT JOIN fin ON TRUE)
 SELECT
   concat('BUDGET_AL_', budget_year, '_20260422000000') AS web_batch_no,

@@ -7,14 +7,14 @@ WITH m AS (
          giver_account_id, receiver_account_id, amount, doc_date, NULLIF(description, '') AS description,
          created_by, created_on
   FROM fund_movement WHERE doc_kind = 'RECEIPT'),
-s AS (SELECT m.*, row_number() OVER (PARTITION BY doc_id ORDER BY movement_id) AS line_number
-      FROM m WHERE status = 'R'),
+s AS (SELECT m.* FROM m WHERE status = 'R'),
 er AS (SELECT category_id, NULLIF(expense_type, '') AS expense_type, NULLIF(account_no, '') AS account_no,
               NULLIF(sub_account_no, '') AS sub_account_no FROM expense_rule),
 acct AS (SELECT id, NULLIF(cash_account, '') AS cash_account FROM bank_account),
 led AS (SELECT NULLIF(config_value, '') AS ledger_id FROM system_config WHERE config_key = 'Ledger'),
 fin AS (SELECT NULLIF(config_value, '') AS final_budget_name FROM system_config WHERE config_key = 'FinalBudgetName'),
-j AS (SELECT s.*, er.expense_type, er.account_no, er.sub_account_no, led.ledger_id, fin.final_budget_name
+j AS (SELECT s.*, er.expense_type, er.account_no, er.sub_account_no,
+             row_number() OVER (PARTITION BY doc_id ORDER BY movement_id, expense_type, account_no, sub_account_no) AS line_number, led.ledger_id, fin.final_budget_name
       FROM s LEFT JOIN er ON er.category_id = s.category_id
       LEFT JOIN led ON TRUE LEFT JOIN fin ON TRUE)
 SELECT
@@ -40,7 +40,10 @@ SELECT
   lpad(COALESCE(CAST(product_id AS VARCHAR), '0'), 5, '0') AS segment6,
   lpad(COALESCE(activity_id, '0'), 5, '0') AS segment7,
   expense_type AS segment8,
-  COALESCE(budget_code, '00000000000000000000') AS segment9,
+  COALESCE((SELECT arg_min(c.code, c.id) FROM budget_code c
+            WHERE c.budget_year = j.budget_year AND c.product_id = j.product_id AND c.category_id = j.category_id
+              AND c.activity_id = j.activity_id AND c.activity_id <> '' AND NULLIF(c.source_id, '') IS NULL),
+           '00000000000000000000') AS segment9,
   account_no AS segment10,
   sub_account_no AS segment11,
   '00' AS segment12,

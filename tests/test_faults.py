@@ -69,6 +69,6 @@ def test_receipt_run_keeps_lots_of_confirmed_documents(spark, tmp_path):
     lot = {"id": 9, "period_id": 4, "lot_type": "G", "department_id": "3100100000", "created_on": now, "created_by": 1,
            "plan_id": 1, "product_id": 1, "activity_id": "1", "source_id": "100", "category_id": 1001}
     out = str(tmp_path)
-    receipt_confirmation_run(table(spark, "fund_lot", lot), lines, table(spark, "expense_rule"), table(spark, "system_config"), out, "r")
+    receipt_confirmation_run(table(spark, "fund_lot", lot), lines, table(spark, "expense_rule"), table(spark, "system_config"), table(spark, "budget_code"), out, "r")
     actions = {r.category_id: r.action for r in read_run(spark, os.path.join(out, "receipt_lot_sync"), "r").collect()}
     assert actions == {1001: "update", 1002: "insert"}
