@@ -8,6 +8,7 @@ most. A segment tree over the free room finds that sequence in a dozen steps.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ END = 2
 PAD = 0
 #: Tokens that are packed together; more leave less padding, fewer need less memory.
 GROUP_TOKENS = 4_000_000
+#: Sequences that are written at once.
+ROWS = 128
 
 
 class _Rooms:
@@ -71,57 +74,72 @@ def best_fit(sizes: Iterable[int], length: int) -> list[list[int]]:
     return packed
 
 
+def _sequences(tokens: np.ndarray, bounds: np.ndarray, docs: pa.Array, length: int, pad: int) -> Iterator[pa.RecordBatch]:
+    """The packed sequences of a group; document i has the tokens between ``bounds[i]`` and ``bounds[i + 1]``."""
+    counts = -(-np.diff(bounds) // length)
+    doc = np.repeat(np.arange(len(docs)), counts)
+    start = (np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)) * length
+    size = np.minimum(length, np.diff(bounds)[doc] - start)
+    packed = best_fit(size.tolist(), length)
+    for at in range(0, len(packed), ROWS):
+        some = packed[at:at + ROWS]
+        pieces, members = np.fromiter(chain.from_iterable(some), np.int64), np.fromiter(map(len, some), np.int64)
+        sizes, firsts = size[pieces], np.cumsum(members) - members
+        ends = np.cumsum(sizes)
+        before = ends - sizes  # tokens before each piece, in all and in its sequence
+        within = before - np.repeat(before[firsts], members)
+        position = np.arange(ends[-1]) - np.repeat(before, sizes)
+        place = np.repeat(np.repeat(np.arange(len(some)), members) * length + within, sizes) + position
+        ids, positions = np.full(len(some) * length, pad, "<i4"), np.zeros(len(some) * length, "<i4")
+        ids[place] = tokens[np.repeat(bounds[doc[pieces]] + start[pieces], sizes) + position]
+        positions[place] = position
+        lists = np.r_[0, np.cumsum(members)].astype(np.int32)
+        sums = np.zeros(len(pieces) + len(some), np.int32)  # each sequence's begins with 0
+        sums[np.arange(len(pieces)) + np.repeat(np.arange(len(some)), members) + 1] = within + sizes
+        yield pa.RecordBatch.from_arrays([
+            *(pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * length), len(some), [None, pa.py_buffer(x)]).cast(pa.binary())
+              for x in (ids, positions)),
+            pa.ListArray.from_arrays(lists + np.arange(len(lists), dtype=np.int32), sums),
+            pa.ListArray.from_arrays(lists, docs.take(pa.array(doc[pieces]))),
+            pa.ListArray.from_arrays(lists, start[pieces])], ["input_ids", "position_ids", "cu_seqlens", "doc_ids", "doc_starts"])
+
+
 def packed_batches(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                    length: int = LENGTH, end: int = END, pad: int = PAD) -> DataFrame:
     """One row per sequence of ``length`` ids, ready to be stacked to a matrix.
 
-    ``sequence_id`` is unique; ``input_ids`` ends with ``pad`` where there is room left;
-    ``cu_seqlens`` are the cumulative lengths of the pieces from 0; ``position_ids``
-    restart at 0 with each document and go on where a long document was cut;
-    ``doc_ids`` and ``doc_starts`` tell for each piece its document and its first token there.
+    ``sequence_id`` is unique; ``input_ids`` (signed 32-bit, little-endian) ends with ``pad`` where there is
+    room left; ``position_ids``, in the same form, restart at 0 with each piece, so that they stay below
+    ``length``; ``cu_seqlens`` are the cumulative lengths of the pieces from 0; ``doc_ids`` and
+    ``doc_starts`` tell for each piece its document and its first token there.
 
     Every document ends with the id ``end``, and null and empty texts have it alone.
     Longer documents are cut into full sequences and a rest. Repeated rows are packed
     each time; other columns are not read.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    key = source.schema["id"].dataType
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pieces, held = word_tokenizer(tokenizer, end), [], 0
+        words = word_tokenizer(tokenizer, end)
+        tokens, bounds, ids = [], [np.zeros(1, np.int64)], []
+
+        def group() -> Iterator[pa.RecordBatch]:
+            yield from _sequences(np.concatenate(tokens), np.concatenate(bounds), pa.concat_arrays(ids), length, pad)
+            tokens.clear()
+            ids.clear()
+            bounds[1:] = []
+
         for batch in slices(batches, "text"):
-            found, bounds = words.encode(batch.column("text"))
-            for doc, ids in zip(batch.column("id").to_pylist(), np.split(found.astype(np.int32), bounds[1:-1]), strict=True):
-                pieces += [(doc, at, ids[at:at + length]) for at in range(0, len(ids), length)]
-                held += len(ids)
-                if held >= GROUP_TOKENS:
-                    yield from rows(pieces, batch.schema.field("id").type)
-                    pieces, held = [], 0
-            kind = batch.schema.field("id").type
-        if pieces:
-            yield from rows(pieces, kind)
-
-    def rows(pieces: list, kind: pa.DataType) -> Iterator[pa.RecordBatch]:
-        packed = best_fit([len(ids) for _, _, ids in pieces], length)
-        for at in range(0, len(packed), 128):
-            some = packed[at:at + 128]
-            ids = np.full((len(some), length), pad, np.int32)
-            positions = np.zeros((len(some), length), np.int32)
-            sums = []
-            for k, members in enumerate(some):
-                sums.append([0])
-                for m in members:
-                    _, start, part = pieces[m]
-                    a, b = sums[-1][-1], sums[-1][-1] + len(part)
-                    ids[k, a:b], positions[k, a:b] = part, np.arange(start, start + len(part))
-                    sums[-1].append(b)
-            bounds = np.arange(len(some) + 1, dtype=np.int32) * length
-            yield pa.RecordBatch.from_pydict({
-                "input_ids": pa.ListArray.from_arrays(bounds, ids.ravel()), "cu_seqlens": pa.array(sums, pa.list_(pa.int32())),
-                "position_ids": pa.ListArray.from_arrays(bounds, positions.ravel()),
-                "doc_ids": pa.array([[pieces[m][0] for m in members] for members in some], pa.list_(kind)),
-                "doc_starts": pa.array([[pieces[m][1] for m in members] for members in some], pa.list_(pa.int64()))})
-
-    packed = source.mapInArrow(run, "input_ids array<int>, cu_seqlens array<int>, position_ids array<int>, "
-                                    f"doc_ids array<{key.simpleString()}>, doc_starts array<long>")
+            found, ends = words.encode(batch.column("text"))
+            tokens.append(found)
+            bounds.append(ends[1:] + bounds[-1][-1])
+            ids.append(batch.column("id"))
+            if bounds[-1][-1] >= GROUP_TOKENS:
+                yield from group()
+        if ids:
+            yield from group()
+
+    kind = source.schema["id"].dataType.simpleString()
+    packed = source.mapInArrow(run, "input_ids binary, position_ids binary, cu_seqlens array<int>, "
+                                    f"doc_ids array<{kind}>, doc_starts array<long>")
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")

@@ -123,13 +123,24 @@ def test_pieces_restore_every_document(docs):
     assert Counter(map(tuple, found.values())) == want
 
 
-def test_batches_hold_every_token_once(docs):
-    batches = packed_batches(docs, TOKENIZER, length=256).collect()
-    tokens = pack(docs, TOKENIZER).agg(F.sum("length")).first()[0]
-    assert sum(r.cu_seqlens[-1] for r in batches) == tokens
-    for r in batches:
-        assert len(r.input_ids) == len(r.position_ids) == 256
-        assert [r.position_ids[a] for a in r.cu_seqlens[:-1]] == r.doc_starts
+@pytest.mark.parametrize("group", [4_000_000, 1000])
+def test_batches_restore_every_document(docs, monkeypatch, group):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr("fiscalspark.llm.packed_batches.GROUP_TOKENS", group)
+    tokenizer, found = Tokenizer.from_file(TOKENIZER), defaultdict(list)
+    rows = docs.select("text", F.monotonically_increasing_id().alias("doc_id")).cache()
+    for r in packed_batches(rows, TOKENIZER, length=256).collect():
+        ids, positions = np.frombuffer(r.input_ids, "<i4"), np.frombuffer(r.position_ids, "<i4")
+        assert len(ids) == len(positions) == 256 and r.cu_seqlens[0] == 0 and not ids[r.cu_seqlens[-1]:].any()
+        for doc, start, a, b in zip(r.doc_ids, r.doc_starts, r.cu_seqlens[:-1], r.cu_seqlens[1:], strict=True):
+            assert positions[a:b].tolist() == list(range(b - a))
+            found[doc].append((start, ids[a:b].tolist()))
+    for r in rows.collect():
+        want = tokenizer.encode(r.text or "", add_special_tokens=False).ids + [2]
+        pieces = sorted(found.pop(r.doc_id))
+        assert [x for _, ids in pieces for x in ids] == want and len(pieces) == -(-len(want) // 256)
+    assert not found
 
 
 def test_best_fit_takes_the_fullest_sequence():
