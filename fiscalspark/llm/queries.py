@@ -78,7 +78,7 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that occur elsewhere."""
-    return remove_repeats(documents(spark, folder)).drop("kept_text")
+    return remove_repeats(documents(spark, folder))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

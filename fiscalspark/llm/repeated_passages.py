@@ -17,8 +17,9 @@ suffix array behind this holds only the suffixes that can matter:
    this takes too many steps, or that a range divides, are settled by comparing the
    hashes of all their strings.
 
-No step gathers a group of equal strings: copies are counted once for each run, and a
-range may end within a group, where the range's bound stands in for the neighbour.
+No step gathers a group of equal strings: copies are counted once for each run. A group of
+more different strings than a range holds is divided, and the range's bound stands in for
+the neighbour beyond it.
 
 Short words put many of them in fewer than ``LENGTH`` bytes. On request, strings of more
 than a given number of words go as well. They too have equal anchors, chosen among words,
@@ -51,8 +52,8 @@ _PLACE = np.uint64(2**28 - 1)
 RUN_BYTES = 16_000_000
 #: Neighbours of a suffix that are tried, in either direction, before its group is compared by hashes.
 STEPS = 1024
-#: Strings sampled to choose the ranges; the choice has no bearing on the result.
-SAMPLE = 4096
+#: Strings sampled for each range to choose its bounds; the choice has no bearing on the result.
+SAMPLE = 40
 
 
 class _Hashes:
@@ -234,6 +235,13 @@ def _settle(group: list[tuple[bytes, int]], edges: list[bytes]) -> Iterator[tupl
             yield _identity(suffix), *known[k], first, hashes
 
 
+def _bounds(sample: list[bytes], ranges: int) -> list[bytes]:
+    """Bounds of so many ranges. They fall between groups of a common core; only a group larger than a range is divided."""
+    chosen = [sample[len(sample) * k // ranges] for k in range(1, ranges)] if sample else []
+    cut = [b if a is not None and a[:CORE] == b[:CORE] else b[:CORE] for a, b in zip([None, *chosen], chosen, strict=False)]
+    return sorted(set(cut))
+
+
 def _merge(bounds: list[bytes], runs: pa.Table) -> pa.Table:
     """Merge one range and settle each group of suffixes with a common core."""
     part = runs.column("range")[0].as_py()
@@ -248,12 +256,12 @@ def _merge(bounds: list[bytes], runs: pa.Table) -> pa.Table:
             group[-1] = suffix, group[-1][1] + copies
             continue
         if not group:
-            edges += [b for b in bounds[max(part, 1) - 1:part] if common_prefix(b, suffix) >= CORE]
+            edges += [b for b in bounds[max(part, 1) - 1:part] if len(b) > CORE and common_prefix(b, suffix) >= CORE]
         elif shared < CORE:
             rows += _settle(group, edges)
             group, edges = [], []
         group.append((suffix, copies))
-    edges += [b for b in bounds[part:part + 1] if common_prefix(group[-1][0], b) >= CORE]
+    edges += [b for b in bounds[part:part + 1] if len(b) > CORE and common_prefix(group[-1][0], b) >= CORE]
     rows += _settle(group, edges)
     columns = list(zip(*rows, strict=True)) if rows else [[]] * 5
     kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int64())]
@@ -263,19 +271,17 @@ def _merge(bounds: list[bytes], runs: pa.Table) -> pa.Table:
 def _repeated_spans(texts: DataFrame) -> DataFrame:
     """Spans (``start``, ``end``) that repeated strings cover, for each text key. ``texts``: key, key2, text, copies, places."""
     total = texts.agg(F.sum(F.size("places")).alias("n")).first()["n"] or 0
-    every = max(1, total // SAMPLE)
+    ranges = total * (LENGTH + WINDOW) // RUN_BYTES + 1
+    every = max(1, total // (SAMPLE * ranges))
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for *_, suffix in _suffixes(batches):
             if _identity(suffix) % every == 0:
                 yield pa.RecordBatch.from_arrays([pa.array([suffix], pa.binary())], ["suffix"])
 
-    ranges = total * (LENGTH + WINDOW) // RUN_BYTES + 1
+    bounds = []
     if ranges > 1:
-        chosen = sorted({r["suffix"] for r in texts.mapInArrow(sample, "suffix binary").collect()})
-        bounds = [bytes(b) for b in sorted({chosen[len(chosen) * k // ranges] for k in range(1, ranges)})] if chosen else []
-    else:
-        bounds = []
+        bounds = _bounds(sorted(bytes(r["suffix"]) for r in texts.mapInArrow(sample, "suffix binary").distinct().collect()), ranges)
 
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def run() -> pa.RecordBatch:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fiscalspark.llm import repeated_passages
 from fiscalspark.llm.fingerprints import edit_report, fingerprints
 from fiscalspark.llm.languages import fit, identify_languages, sample
 from fiscalspark.llm.mixing import mix_sources
@@ -60,7 +61,10 @@ def test_near_duplicates_match_brute_force(docs):
             assert r.kept and r.component_id is None
 
 
-def test_repeats_match_brute_force(docs):
+@pytest.mark.parametrize("run_bytes", [16_000_000, 30_000])
+def test_repeats_match_brute_force(docs, monkeypatch, run_bytes):
+    """Also if the suffixes are dealt over many ranges, some of which divide a group."""
+    monkeypatch.setattr(repeated_passages, "RUN_BYTES", run_bytes)
     texts = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     counts = Counter(t[i:i + 400] for _, t in texts for i in range(len(t) - 399))
     want = []
