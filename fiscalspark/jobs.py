@@ -221,20 +221,16 @@ def return_lineage(spark: SparkSession, root: str, out: str | None = None,
 
 def return_pools(spark: SparkSession, root: str, out: str | None = None,
                  run_id: str = "return-pools") -> DataFrame:
-    """New return-pool lots, one per admitted return; written beside the lot snapshot."""
+    """New return-pool lots, one per admitted return; the next lot table has them too."""
     t = Ledger(spark, root)
-    returns = t.movements("RETURN")
-    res = B.return_drawdown(t.fund_lot, returns)
-    pools = B.return_pools(res["admitted"], res["cuts"], B.return_lines(returns))
-    return write_snapshot(pools, _out(spark, out, root), "return_pool_lots", run_id)
+    return S.return_pools(t.fund_lot, t.movements("RETURN"), _out(spark, out, root), run_id)
 
 
-def return_reapply(spark: SparkSession, root: str, out: str | None = None, run_id: str = "return-reapply") -> DataFrame:
-    """Lots after edited returns were cut again; also writes their new cut lineage."""
+def return_reapply(spark: SparkSession, root: str, out: str | None = None, run_id: str = "return-reapply",
+                   as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Lots after edited returns were cut again; the returns' new lineage and pools replace those of earlier runs."""
     t = Ledger(spark, root)
-    res, o = B.return_reapply(t.fund_lot, t.movements("RETURN", "CUT")), _out(spark, out, root)
-    write_run(res["cuts"].select("movement_id", "doc_id", "lot_id", "amount"), os.path.join(o, "cut_lineage"), run_id)
-    return write_snapshot(res["lots"], o, "lot_return_updates", run_id)
+    return S.return_reapply(t.fund_lot, t.movements("RETURN", "CUT"), _out(spark, out, root), run_id, as_of)
 
 
 def _with_findings(applied: tuple[DataFrame, DataFrame], out: str, run_id: str) -> DataFrame:
@@ -415,8 +411,7 @@ def receipt_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def receipt_lot_sync(spark: SparkSession, root: str, out: str | None = None, run_id: str = "receipt-sync") -> DataFrame:
     t = Ledger(spark, root)
-    return write_snapshot(M.sync_receipt_lots(t.lots("G"), t.movements("RECEIPT")), _out(spark, out, root), "receipt_lot_sync",
-                          run_id)
+    return S.receipt_lot_sync(t.fund_lot, t.movements("RECEIPT"), _out(spark, out, root), run_id)
 
 
 def document_confirmation_status(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
@@ -483,6 +478,25 @@ def budget_execution_report(spark: SparkSession, root: str) -> DataFrame:
     return R.budget_execution_report(t.budget_request, t.fund_lot, t.movements("PAYMENT"), t.category)
 
 
+def monthly_disbursement_report(spark: SparkSession, root: str, out: str | None = None, run_id: str = "disbursement") -> DataFrame:
+    """Payments of each month against the year's plan; posted payments without a date are written to ``undated_payments``."""
+    t = Ledger(spark, root)
+    payments = R.posted_payments(t.movements("PAYMENT"))
+    write_run(payments.where(F.col("doc_date").isNull()), os.path.join(_out(spark, out, root), "undated_payments"), run_id)
+    return R.monthly_disbursement_report(t.budget_request, payments)
+
+
+def received_funds_by_budget_code(spark: SparkSession, root: str) -> DataFrame:
+    t = Ledger(spark, root)
+    return K.received_funds_by_budget_code(t.movements("RECEIPT", "RECEIPT_EXTRA"), t.budget_code)
+
+
+def carry_forward_journal_by_lot(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The central journal with each line repeated for the batches of its lots, under their names."""
+    t = Ledger(spark, root)
+    return _central(t, as_of, lots=t.fund_lot)
+
+
 def carry_forward_batch_trace(spark: SparkSession, root: str) -> DataFrame:
     t = Ledger(spark, root)
     return C.carry_forward_batch_trace(t.batch_registry, t.fund_lot, t.reservation_category, t.reservation)

@@ -59,18 +59,21 @@ def join_expense_rules(df: DataFrame, rules: DataFrame, category_col: str = "cat
     return df.join(r, df[category_col] == r["__rule_cat"], "left").drop("__rule_cat")
 
 
-def count_lines_before(lines: DataFrame, rules: DataFrame, group_cols: Sequence[str], order_cols: Sequence, chunk: Column) -> DataFrame:
+def count_lines_before(lines: DataFrame, rules: DataFrame, group_cols: Sequence[str], order_cols: Sequence, chunk: Column,
+                       copies: Mapping[str, Column] | None = None) -> DataFrame:
     """Adds ``rules``, how many journal lines the expense rules make of a line, and ``lines_before``, their sum
     over the earlier lines of its group.
 
     Journal lines can so be numbered without sorting the joined rows: only the lines
     themselves are read twice. ``rule_line_number`` gives the number after the joins.
+    ``copies`` adds more such sums by name, in which a line counts several times.
     """
     counts = maybe_broadcast(rules.groupBy(F.col("category_id").alias("__rule_cat")).agg(F.count("*").alias("__rules")))
     counted = lines.join(counts, lines["category_id"] == counts["__rule_cat"], "left") \
         .withColumn("rules", F.coalesce("__rules", F.lit(1))).drop("__rule_cat", "__rules")
-    summed = running_within_groups(counted, group_cols, order_cols, chunk=chunk, sums={"lines_before": F.col("rules")})
-    return summed.withColumn("lines_before", F.col("lines_before") - F.col("rules"))
+    sizes = {"lines_before": F.col("rules"), **{k: F.col("rules") * n for k, n in (copies or {}).items()}}
+    summed = running_within_groups(counted, group_cols, order_cols, chunk=chunk, sums=sizes)
+    return summed.withColumns({k: F.col(k) - size for k, size in sizes.items()})
 
 
 def rule_line_number() -> Column:

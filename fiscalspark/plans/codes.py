@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiscalspark.operators.joins import maybe_broadcast
@@ -54,6 +54,19 @@ def lookup_budget_code(movements: DataFrame, codes: DataFrame) -> DataFrame:
     return found.withColumnRenamed("found_code", "segment9").withColumn("found", F.col("segment9").isNotNull())
 
 
+def received_funds_by_budget_code(receipts: DataFrame, codes: DataFrame) -> DataFrame:
+    """Money received per budget year and ledger budget code, regular and supplementary; a null code holds what has none yet."""
+    lines = once_per_movement(receipts)
+    regular, extra = (with_budget_codes(lines.where(F.col("doc_kind") == kind), codes, supplementary=more)
+                      for kind, more in (("RECEIPT", False), ("RECEIPT_EXTRA", True)))
+
+    def total(kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("doc_kind") == kind, F.col("amount"))), F.lit(0)).cast("decimal(28,2)")
+
+    return regular.unionByName(extra).groupBy("budget_year", "budget_code").agg(
+        F.count("*").alias("lines"), total("RECEIPT").alias("regular"), total("RECEIPT_EXTRA").alias("supplementary"))
+
+
 def budget_code_table(requests: DataFrame) -> DataFrame:
     """Budget codes in use by (year, product, activity, category), from the request lines that carry
     one; where lines disagree, the most recently updated line's code wins."""

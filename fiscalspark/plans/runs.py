@@ -27,7 +27,7 @@ from fiscalspark.plans.checks import journal_contract_check, movement_required_f
 from fiscalspark.plans.codes import with_budget_codes
 from fiscalspark.plans.maintenance import number_documents, sync_receipt_lots
 from fiscalspark.plans.rollups import expand_monthly_plan
-from fiscalspark.sources.sinks import read_run, sink_journal, write_run, write_snapshot, write_statuses
+from fiscalspark.sources.sinks import read_run, sink_journal, write_run, write_saves, write_snapshot, write_statuses
 
 POOL = pool_cols()
 
@@ -100,6 +100,7 @@ def return_save_and_confirm_run(lots: DataFrame, movements: DataFrame, rules: Da
     write_snapshot(B.recut_lots(restored, touched, res["lots"]), out, "lot_return_updates", run_id)
     write_snapshot(B.return_pools(res["admitted"], res["cuts"], unblocked), out, "return_pool_lots", run_id)
     write_snapshot(res["cuts"].select("movement_id", "doc_id", "lot_id", "amount"), out, "cut_lineage", run_id)
+    write_saves(docs, out, run_id, as_of)
     admitted = read_run(movements.sparkSession, os.path.join(out, "cut_lineage"), run_id).select("movement_id").distinct()
     journal = J.return_journal(m.join(admitted, "movement_id", "left_semi"), rules, config, as_of, status=None)
     sink_journal(journal, out, run_id)
