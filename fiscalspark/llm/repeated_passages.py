@@ -10,16 +10,14 @@ suffix array behind this holds only the suffixes that can matter:
 2. The others' suffixes, with the bytes before the anchor appended in reverse, are
    sorted in each task, exchanged as front-coded runs by ranges, and merged with a tree
    of losers that never compares a known common prefix again.
-3. Suffixes that share a core stand together. The merge gives the longest prefix that
-   one shares with another; sorting a group by the bytes before the anchor does so for
-   these. From the nearest neighbour outwards, the first one that completes ``LENGTH``
-   equal bytes settles how far repeated strings reach around the anchor. Groups in which
-   this takes too many steps, or that a range divides, are settled by comparing the
-   hashes of all their strings.
+3. Suffixes that share a core stand together. In such a group, intervals of the sorted
+   suffixes share a prefix, and intervals of those sorted by the bytes before the anchor do
+   so backwards. Suffixes that meet in both, with ``LENGTH`` bytes in all, are repeated, and
+   their longest shared prefixes tell how far.
 
 No step gathers a group of equal strings: copies are counted once for each run. A group of
 more different strings than a range holds is divided, and the range's bound stands in for
-the neighbour beyond it.
+the neighbour beyond it. Its strings are compared by their hashes.
 
 Short words put many of them in fewer than ``LENGTH`` bytes. On request, strings of more
 than a given number of words go as well. They too have equal anchors, chosen among words,
@@ -50,8 +48,6 @@ _GRAM = 16
 _PLACE = np.uint64(2**28 - 1)
 #: Bytes of sorted suffixes in a run, and about as many in a range of the exchange.
 RUN_BYTES = 16_000_000
-#: Neighbours of a suffix that are tried, in either direction, before its group is compared by hashes.
-STEPS = 1024
 #: Strings sampled for each range to choose its bounds; the choice has no bearing on the result.
 SAMPLE = 40
 
@@ -168,71 +164,93 @@ def _window_hashes(before: bytes, after: bytes, least: int, most: int) -> tuple[
     return least, _Hashes(np.frombuffer(before[::-1] + after, np.uint8)).of(starts, starts + LENGTH).view(np.int64)
 
 
-def _longest(order: list[int], strings: list[bytes]) -> list[int]:
-    """The longest prefix that each string shares with another one; ``order`` sorts them."""
-    found = [0] * len(order)
-    for a, b in zip(order, order[1:], strict=False):
-        n = common_prefix(strings[a], strings[b])
-        found[a], found[b] = max(found[a], n), max(found[b], n)
-    return found
+def _shared(order: list[int], strings: list[bytes]) -> list[int]:
+    """The prefix that each string shares with the next one; ``order`` sorts them."""
+    return [common_prefix(strings[a], strings[b]) for a, b in zip(order, order[1:], strict=False)]
 
 
-def _farthest(i: int, order: list[int], sorted_by: list[bytes], other: list[bytes], most: int) -> tuple[int, bool]:
-    """The longest common prefix of ``sorted_by`` that completes ``LENGTH`` equal bytes with one of ``other``.
+def _reaches(order: list[int], shared: list[int], place: list[int], others: list[bytes], longest: list[int]) -> list[int]:
+    """For each suffix the longest prefix that it shares with one with which the ``others`` complete ``LENGTH`` equal bytes; -1 if none.
 
-    ``i`` is a place in ``order``, along which ``sorted_by`` is sorted, so the common
-    prefix only shrinks with distance; ``most`` is the longest that ``other`` can add. -1 if
-    there is none; the flag tells if the search was given up after ``STEPS`` neighbours.
+    ``order`` and ``shared`` belong to the strings whose prefixes count, ``place`` is each suffix's
+    place in the order of the others, and ``longest`` the longest prefix that it shares there.
+    Neighbours join from the longest shared prefix down, the smaller side into the larger. A
+    suffix then finds its nearest ones on the larger side by place, however many share the prefix.
     """
-    best, me = -1, order[i]
-    for step in (-1, 1):
-        for k in range(1, STEPS + 2):
-            if not 0 <= i + step * k < len(order):
-                break
-            you = order[i + step * k]
-            common = common_prefix(sorted_by[me], sorted_by[you])
-            if common <= best or common + most < LENGTH:
-                break
-            if k > STEPS:
-                return best, True
-            if common + common_prefix(other[me], other[you]) >= LENGTH:
-                best = common
-                break
-    return best, False
+    n, most = len(order), max(longest, default=0)
+    found, group = [-1] * n, list(range(n))
+    at_place = sorted(range(n), key=place.__getitem__)
+    members = [[place[k]] for k in order]  # places of each side, in order, and those without a result yet
+    waiting = [[place[k]] for k in order]
+
+    def side(i: int) -> int:
+        while group[i] != i:
+            group[i] = i = group[group[i]]
+        return i
+
+    for i in sorted(range(n - 1), key=shared.__getitem__, reverse=True):
+        need = LENGTH - shared[i]
+        if need > most:
+            break
+        large, small = side(i), side(i + 1)
+        if len(members[large]) < len(members[small]):
+            large, small = small, large
+        for p in members[small]:
+            me = at_place[p]
+            if longest[me] < need:
+                continue
+            at = bisect.bisect(members[large], p)
+            if not any(common_prefix(others[me], others[at_place[q]]) >= need for q in members[large][max(at - 1, 0):at + 1]):
+                continue
+            found[me] = max(found[me], shared[i])
+            begin = end = bisect.bisect(waiting[large], p)
+            while begin and common_prefix(others[me], others[at_place[waiting[large][begin - 1]]]) >= need:
+                begin -= 1
+            while end < len(waiting[large]) and common_prefix(others[me], others[at_place[waiting[large][end]]]) >= need:
+                end += 1
+            for q in waiting[large][begin:end]:
+                found[at_place[q]] = shared[i]
+            del waiting[large][begin:end]
+        for p in members[small]:
+            bisect.insort(members[large], p)
+        for p in waiting[small]:
+            if found[at_place[p]] < 0:
+                bisect.insort(waiting[large], p)
+        group[small] = large
+    return found
 
 
 def _settle(group: list[tuple[bytes, int]], edges: list[bytes]) -> Iterator[tuple]:
     """(suffix, least, most, first, hashes) of suffixes that share a core, in order, each with its copies.
 
     ``least`` and ``most`` tell how many bytes before the anchor repeated strings are known
-    to begin; ``hashes`` are of strings still to be compared: those that some suffix of the
-    group may share and has not settled. ``edges`` are the range's bounds beyond which the
-    group goes on; no suffix there shares more with one here than the bound does.
+    to begin. ``edges`` are the range's bounds beyond which the group goes on, if it was
+    divided. Then ``hashes`` are of all strings that some suffix there may share; none shares
+    more with one here than the bound does.
     """
     after = [s[:LENGTH].rstrip(b"\xff") for s, _ in group]
     before = [s[LENGTH:] for s, _ in group]
-    by_after = sorted(range(len(group)), key=after.__getitem__)
-    by_before = sorted(range(len(group)), key=before.__getitem__)
-    longest_after, longest_before = _longest(by_after, after), _longest(by_before, before)
-    known = [(LENGTH, -1)] * len(group)
-    low, high = (0, LENGTH) if edges else (LENGTH, -1)
-    for i in range(len(group)):
-        for order, strings, others, most in ((by_after, after, before, longest_before), (by_before, before, after, longest_after)):
-            k = order[i]
-            if group[k][1] > 1:
-                known[k] = LENGTH - len(after[k]), len(before[k])
-                continue
-            reach, given_up = _farthest(i, order, strings, others, most[k])
-            if given_up:
-                low = min(low, LENGTH - longest_after[k] if order is by_after else reach + 1)
-                high = max(high, longest_before[k] if order is by_before or reach < 0 else LENGTH - reach - 1)
-            if reach >= 0:
-                known[k] = (LENGTH - reach, known[k][1]) if order is by_after else (known[k][0], reach)
-    for k, (suffix, _) in enumerate(group):
-        shared = max([longest_after[k], *(common_prefix(suffix, e) for e in edges)])
-        first, hashes = _window_hashes(before[k], after[k], max(low, LENGTH - shared), min(high, LENGTH if edges else longest_before[k]))
-        if known[k][0] <= known[k][1] or len(hashes):
-            yield _identity(suffix), *known[k], first, hashes
+    sides, size = [], range(len(group))
+    for strings in (after, before):
+        order = sorted(size, key=strings.__getitem__)
+        shared, place = _shared(order, strings), [0] * len(group)
+        for i, k in enumerate(order):
+            place[k] = i
+        longest = [max(shared[max(place[k] - 1, 0):place[k] + 1], default=0) for k in size]
+        sides.append((order, shared, place, longest))
+    (a_order, a_shared, a_place, a_longest), (b_order, b_shared, b_place, b_longest) = sides
+    ahead = _reaches(a_order, a_shared, b_place, before, b_longest)
+    back = _reaches(b_order, b_shared, a_place, after, a_longest)
+    for k, (suffix, copies) in enumerate(group):
+        least, most = (LENGTH - ahead[k], back[k]) if ahead[k] >= 0 else (LENGTH, -1)
+        if copies > 1:
+            least, most = LENGTH - len(after[k]), len(before[k])
+        first, hashes = 0, ()
+        if edges:
+            reach = max([a_longest[k], *(common_prefix(suffix, e) for e in edges)])
+            first, hashes = _window_hashes(before[k], after[k], LENGTH - reach, LENGTH)
+        if least <= most or len(hashes):
+            yield _identity(suffix), least, most, first, hashes
 
 
 def _bounds(sample: list[bytes], ranges: int) -> list[bytes]:

@@ -228,3 +228,23 @@ def test_url_rules_and_exact_cascade(spark):
     assert len(cascade.levels) > 1
     assert universe.where(cascade.holds(F.col("key")) != (F.col("key").cast("long") % 7 == 0)).count() == 0
     assert filter_urls(pages.limit(0), {}, blocked).collect() == []
+
+
+@pytest.mark.parametrize("n", [1, 2, 30])
+def test_groups_are_settled_like_all_pairs(n):
+    """Made-up strings that share more or less before and after an anchor."""
+    rng = np.random.default_rng(n)
+    length, base = repeated_passages.LENGTH, rng.integers(97, 99, 700, np.uint8).tobytes()
+    for _ in range(30):
+        group = {}
+        for _ in range(n):
+            a, b = int(rng.integers(209, length)), int(rng.integers(0, 191))
+            after = base[191:191 + a] + rng.integers(99, 102, length - a, np.uint8).tobytes()
+            group[after[:int(rng.integers(a, length + 1))].ljust(length, b"\xff") + base[:191][::-1][:b] + rng.integers(99, 101, 191 - b, np.uint8).tobytes()] = 1
+        strings = [(s[:length].rstrip(b"\xff"), s[length:]) for s in sorted(group)]
+        want = []
+        for i, (after, before) in enumerate(strings):
+            shared = [(len(os.path.commonprefix([after, x])), len(os.path.commonprefix([before, y]))) for j, (x, y) in enumerate(strings) if i != j]
+            if full := [(x, y) for x, y in shared if x + y >= length]:
+                want.append((length - max(x for x, _ in full), max(y for _, y in full)))
+        assert [(r[1], r[2]) for r in repeated_passages._settle(sorted(group.items()), [])] == want
