@@ -7,7 +7,7 @@ but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalspark.llm.mixing import mix_sources
@@ -29,28 +29,36 @@ def _whole(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*docs.columns).alias("row"), "text")
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The rows, stored, with a ``row_number`` of their own, as ids may be null or repeated, and a ``row_hash`` of their values."""
-    return stored(docs.withColumns({"row_hash": F.xxhash64(*docs.columns), "row_number": F.monotonically_increasing_id()}), "numbered")
+def _keyed(docs: DataFrame, *keys: Column) -> DataFrame:
+    """The rows as ``text`` and ``row``, which holds all other columns, with keys of their own, as ids may be null or repeated."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text", *keys)
+
+
+def _unkeyed(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return rows.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that fail no quality rule."""
+    """Documents that fail no quality rule. Null and empty texts have too few words and go."""
     return ledger(_whole(docs), "row").where(~fails("v1")).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: the one with the least id."""
-    rows = _numbered(docs)
-    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row_hash", "row_number")
-    groups = near_duplicates(rows, "row_number", percent=NEAR_PERCENT).select("row_number", "component_id")
-    kept = rows.select("row_number", order.alias("order")).join(groups, "row_number") \
-        .groupBy("component_id").agg(F.min("order")["row_number"].alias("row_number"))
-    return rows.join(kept, "row_number", "left_semi").select(docs.columns)
+    """One document of each group of near copies: the one with the least id, a null id last.
+
+    Of repeated rows one stays. Texts without words are no copies of each other and all stay.
+    """
+    rows = stored(_keyed(docs, F.xxhash64(*docs.columns).alias("hash"), F.monotonically_increasing_id().alias("number")), "numbered")
+    order = F.struct(F.col("row.doc_id").isNull().alias("unknown"), F.col("row.doc_id"), "hash", "number")
+    groups = near_duplicates(rows, "number", percent=NEAR_PERCENT).select("number", "component_id")
+    kept = rows.select("number", order.alias("order")).join(groups, "number") \
+        .groupBy("component_id").agg(F.min("order")["number"].alias("number"))
+    return _unkeyed(rows.join(kept, "number", "left_semi"), docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages that occur elsewhere; those with no text left go."""
+    """Documents without the passages that occur elsewhere; those with no text left go, as do null and empty texts."""
     rest = [c for c in docs.columns if c not in ("text", "n_chars")]
     cut = remove_repeats(docs.select(F.struct(*rest).alias("row"), "text"), "row", most_words=MOST_REPEATED_WORDS) \
         .where("trim(kept_text) != ''")
@@ -59,17 +67,21 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mix takes its words; a fraction is rounded up or down by the row's hash."""
-    rows = _numbered(docs)
-    taken = mix_sources(rows, "row_number", order_col="row_hash")[0].where("taken > 0") \
-        .select("row_number", (F.col("taken") / F.col("size")).alias("times"))
-    share = F.pmod(F.xxhash64("row_hash", "row_number"), F.lit(1_000_000)) / 1_000_000
-    drawn = rows.join(taken, "row_number").withColumn("times", F.floor(F.col("times") + share).cast("int")).where("times > 0")
-    return drawn.withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    """Each document wherever the mix draws its first word, so that sources reach their weights.
+
+    The documents follow each other in the order of the mix, which puts copies apart and
+    sources side by side. Null and empty texts have no words and go. Equal rows count each time.
+    """
+    key = F.struct(F.xxhash64(*docs.columns).alias("a"), F.xxhash64(F.lit("second"), *docs.columns).alias("b")).alias("key")
+    rows = _keyed(docs, key)
+    narrow = docs.select(key, "text", "source")
+    drawn = mix_sources(narrow, "key")[1].where("start = 0").select("key", "shard", "place")
+    distinct = rows.groupBy("key").agg(F.first("row").alias("row"), F.first("text").alias("text"))
+    return _unkeyed(distinct.join(drawn, "key").sortWithinPartitions("shard", "place", "key"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The pieces of all documents in sequences of 4096 tokens, with their ids."""
+    """The pieces of all documents in sequences of 4096 tokens, with their ids. A null or empty text has its end token alone."""
     return pack(docs, tokenizer_file())
 
 
