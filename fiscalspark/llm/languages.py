@@ -83,7 +83,7 @@ class LanguageModel:
         """Language and probability of each text; ``UNKNOWN`` and 0 for one without a letter."""
         rows, table = {}, np.zeros((0, len(self.languages) + 1))
         for text in texts:
-            if not text or not _LETTER.search(text):
+            if not any(m[0].isalpha() for m in _LETTER.finditer(text or "")):  # ½ is no letter
                 yield UNKNOWN, 0.0
                 continue
             words = text.encode().split()

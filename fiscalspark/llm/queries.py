@@ -20,15 +20,28 @@ from fiscalspark.llm.repeated_passages import remove_repeats
 from fiscalspark.llm.resampling import resample
 from fiscalspark.llm.shards import shard_documents
 from fiscalspark.llm.token_counts import count_tokens
+from fiscalspark.llm.url_filter import filter_urls, spam_host, url_host
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+#: Verdicts by host and beginning of the path.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def page_url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on every page, by rules and by the list of those hosts whose names hold words of spam sites."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    host = url_host(F.col("url"))
+    return filter_urls(pages, URL_RULES, pages.where(spam_host(host)).select(host.alias("key")))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements, failed rules and verdict of every document."""
-    return quality_report(documents(spark, folder)).drop("n_lines", "n_letter_words")
+    return quality_report(documents(spark, folder)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rules")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

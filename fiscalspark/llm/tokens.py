@@ -20,7 +20,8 @@ class WordTokenizer:
     """Ids of texts for a tokenizer that drops white space, so that every word has its own ids.
 
     Each distinct word is encoded once (in lower case, if the tokenizer ignores case) and
-    its ids are looked up from then on. Every text ends with the id ``end``.
+    its ids are looked up from then on. A special token that a text spells out has its own
+    id, as in the library. Every text ends with the id ``end``.
     """
 
     def __init__(self, path: str, end: int):
@@ -28,7 +29,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end = Tokenizer.from_file(path), end
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         normalizer = self.tokenizer.normalizer
         self.folds = normalizer is not None and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
         self._forget()
@@ -45,11 +46,16 @@ class WordTokenizer:
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())])
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
 
+    def _words(self, text: bytes) -> list[bytes]:
+        """Words in lower case, unless the text may spell out a special token, which only its exact letters do."""
+        folded = text.lower() if self.folds else text
+        return (text if any(t in folded for t in self.special) else folded).split()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row (null: the end alone), and the bounds of each text's ids."""
         if len(self.numbers) > MOST_WORDS:
             self._forget()
-        words = [[*((text.lower() if self.folds else text).split() if text else ()), _END] for text in texts.cast(pa.binary()).to_pylist()]
+        words = [[*(self._words(text) if text else ()), _END] for text in texts.cast(pa.binary()).to_pylist()]
         counts, known = np.array([0, *map(len, words)]), len(self.numbers)
         found = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
         if new := [w.decode() for w in islice(reversed(self.numbers), len(self.numbers) - known)]:

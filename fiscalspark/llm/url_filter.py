@@ -19,6 +19,21 @@ from pyspark.sql import functions as F
 from fiscalspark.llm.bloom import MOST_BYTES, BloomFilter, filter_bytes
 from fiscalspark.llm.storage import stored
 
+
+#: Words that host names of spam sites are made of: gambling, medicines, loans, adult pages, counterfeits, pirated files.
+SPAM_WORDS = (
+    "bet", "bets", "betting", "bingo", "blackjack", "casino", "casinos", "gamble", "gambling", "jackpot", "lotto", "poker", "roulette", "slots",
+    "cialis", "diet", "pharma", "pharmacy", "pill", "pills", "steroids", "viagra", "weightloss", "xanax",
+    "cash", "credit", "fastcash", "forex", "loan", "loans", "payday", "quickloan",
+    "adult", "camgirls", "cams", "escort", "escorts", "porn", "porno", "sex", "sexcam", "webcam", "xxx",
+    "fake", "replica", "replicas", "cheapbags", "outlet", "crack", "cracks", "keygen", "serials", "torrent", "torrents", "warez")
+
+
+def spam_host(host: Column) -> Column:
+    """Whether a part of the host name, between dots and hyphens, is one of ``SPAM_WORDS``."""
+    return F.arrays_overlap(F.split(host, r"[.-]"), F.array(*map(F.lit, SPAM_WORDS)))
+
+
 def url_host(url: Column) -> Column:
     """From the first ``://`` to the next ``/``, ``?``, ``#`` or the end, A-Z lower-cased; empty if there is none."""
     host = F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), F.lit(""))
@@ -43,13 +58,11 @@ def matching_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Colum
 class FilterCascade:
     """Exact membership of the keys of ``universe`` in ``listed`` (columns ``key``; nulls are not listed).
 
-    A list whose filter would exceed ``MOST_BYTES``, at some 50 million keys, is refused.
+    ``listed`` holds distinct keys of the universe; ``filter_bytes`` tells how large the first filter gets.
     """
 
     def __init__(self, listed: DataFrame, universe: DataFrame):
         listed = stored(listed.where("key IS NOT NULL").distinct(), "listed")
-        if filter_bytes(listed.count()) > MOST_BYTES:
-            raise ValueError(f"the list needs a filter of more than {MOST_BYTES} bytes")
         self.levels: list[BloomFilter] = []
         held, others = listed, None
         while not held.isEmpty():
@@ -75,13 +88,19 @@ def filter_urls(pages: DataFrame, rules: Mapping[str, str], blocked_hosts: DataF
 
     ``rules`` maps host and path beginnings, such as ``example.org/en/``, to a verdict; the
     longest fitting one decides. Without one, a host in ``blocked_hosts`` (column
-    ``key``) is blocked and any other allowed. Null urls, and those without ``://``, have
+    ``key``) is blocked and any other allowed. Listed hosts that no page names are left out first;
+    if the rest needs more than ``MOST_BYTES`` of filter, it is joined instead. Null urls, and those without ``://``, have
     empty host and path and are allowed. Repeated rows stay; other columns are not read.
     """
     parts = pages.select(F.col(id_col), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
-    blocked = FilterCascade(blocked_hosts, parts.select(F.col("host").alias("key"))).holds(F.col("host"))
+    hosts = parts.select(F.col("host").alias("key"))
+    named = stored(blocked_hosts.select("key").distinct().join(hosts.distinct(), "key", "left_semi"), "named-hosts")
     judged = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    verdict = F.when(blocked, F.lit("block")).otherwise(F.lit("allow"))
+    if filter_bytes(named.count()) <= MOST_BYTES:
+        judged = judged.withColumn("blocked", FilterCascade(named, hosts).holds(F.col("host")))
+    else:
+        judged = judged.join(named.select(F.col("key").alias("host"), F.lit(True).alias("blocked")), "host", "left").select(*parts.columns, "rule", "blocked")
+    verdict = F.when(F.col("blocked"), F.lit("block")).otherwise(F.lit("allow"))
     for rule, decided in rules.items():
         verdict = F.when(F.col("rule") == rule, F.lit(decided)).otherwise(verdict)
-    return judged.withColumn("verdict", verdict)
+    return judged.withColumn("verdict", verdict).drop("blocked")

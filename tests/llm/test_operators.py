@@ -18,7 +18,7 @@ from fiscalspark.llm.quality_rules import ablation, ledger, quality_report
 from fiscalspark.llm.repeated_passages import remove_repeats
 from fiscalspark.llm.shards import shard_documents
 from fiscalspark.llm.suffix_merge import decode_run, encode_run, merge_runs
-from fiscalspark.llm.url_filter import FilterCascade, filter_urls
+from fiscalspark.llm.url_filter import FilterCascade, filter_urls, spam_host
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -248,3 +248,33 @@ def test_groups_are_settled_like_all_pairs(n):
             if full := [(x, y) for x, y in shared if x + y >= length]:
                 want.append((length - max(x for x, _ in full), max(y for _, y in full)))
         assert [(r[1], r[2]) for r in repeated_passages._settle(sorted(group.items()), [])] == want
+
+
+def test_long_lists_of_hosts_are_exact_in_filters_and_in_a_join(spark, monkeypatch):
+    pages = spark.range(30_000).selectExpr("id AS page_id", "concat('http://host', id % 20000, '.net/') AS url")
+    listed = spark.range(0, 1_000_000, 3).selectExpr("concat('host', id, '.net') AS key")
+    for most in (64_000_000, 100):
+        monkeypatch.setattr("fiscalspark.llm.url_filter.MOST_BYTES", most)
+        found = filter_urls(pages, {}, listed)
+        assert found.count() == 30_000 and found.where("(verdict = 'block') != (page_id % 20000 % 3 = 0)").count() == 0
+
+
+def test_spam_words_are_whole_parts_of_host_names(spark):
+    hosts = {"best-casino.example.net": True, "pills.example.org": True, "alphabets.org": False, "spills.org": False, "": False}
+    rows = spark.createDataFrame([(h,) for h in hosts], "host string").select("host", spam_host(F.col("host")).alias("spam")).collect()
+    assert {r.host: r.spam for r in rows} == hosts
+
+
+def test_texts_without_a_letter_have_no_language(spark):
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate(["a made up text", "another one", "½ 5²", "_", "½ a"])], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in identify_languages(docs, fit(docs)).collect()}
+    assert found == {0: "en", 1: "en", 2: "und", 3: "und", 4: "en"}
+
+
+def test_special_tokens_in_a_text_keep_their_ids(spark):
+    from tokenizers import Tokenizer
+
+    texts = ["Made UP <|endoftext|> text", "<|ENDOFTEXT|> text", "a<|endoftext|>b"]
+    want = [Tokenizer.from_file(TOKENIZER).encode(t, add_special_tokens=False).ids + [2] for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [np.frombuffer(r.ids, "<u4").tolist() for r in pack(docs, TOKENIZER).orderBy("doc_id").collect()] == want
