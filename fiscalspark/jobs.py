@@ -250,8 +250,10 @@ def lot_reservations(spark: SparkSession, root: str, out: str | None = None, run
     return _with_findings(B.lot_reservations(t.fund_lot, t.movements("RESERVE")), _out(spark, out, root), run_id)
 
 
-def lot_payments(spark: SparkSession, root: str, out: str | None = None, run_id: str = "payments") -> DataFrame:
-    t = Ledger(spark, root)
+def lot_payments(spark: SparkSession, root: str, out: str | None = None, run_id: str = "payments",
+                 movements: DataFrame | None = None) -> DataFrame:
+    """Lots after posted payments, from the folder's extract or a merged table of ``movements``."""
+    t = Ledger(spark, root, movements)
     return _with_findings(B.lot_payments(t.fund_lot, t.movements("PAYMENT")), _out(spark, out, root), run_id)
 
 
@@ -385,8 +387,7 @@ def movement_dedup_upsert(spark: SparkSession, root: str, out: str | None = None
     from fiscalspark.operators.sync import merge_by_key
 
     path = os.path.join(_out(spark, out, root), "movement_table")
-    merged = merge_by_key(spark, Ledger(spark, root).fund_movement, path, "movement_id")
-    return merged.select("movement_id", "doc_id", "doc_kind", "status", "amount", "created_on")
+    return merge_by_key(spark, Ledger(spark, root).fund_movement, path, "movement_id").select("movement_id", "doc_id", "doc_kind", "status", "amount", "created_on")
 
 
 def late_movement_report(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
@@ -434,7 +435,7 @@ def transfer_round_numbers(spark: SparkSession, root: str) -> DataFrame:
 def transfer_confirmation_run(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
                               run_id: str | None = None, out: str | None = None) -> DataFrame:
     t = Ledger(spark, root)
-    return RUN.transfer_confirmation_run(t.fund_lot, t.fund_movement, t.expense_rule, t.bank_account,
+    return RUN.transfer_confirmation_run(t.fund_lot, t.movements("TRANSFER"), t.expense_rule, t.bank_account,
                                          t.system_config, _out(spark, out, root), run_id or _run_id("transfer", as_of),
                                          as_of)
 

@@ -5,17 +5,17 @@
   submitted); children of other parents pass through untouched.
 * ``upsert_by_id``: update stored rows by id, insert the rest.
 * ``merge_by_key``: insert-only merge of an extract into a stored table keyed
-  by one column. Each merge writes a new numbered version folder and marks it
-  complete only when the write succeeded, so a stopped merge is simply
-  repeated and re-sent rows never insert twice.
+  by one column. The table is bucketed by that column and only new rows are written.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fiscalspark.operators.joins import join_null_safe
 
@@ -52,38 +52,25 @@ def upsert_by_id(stored: DataFrame, submitted: DataFrame, key: str = "id") -> Da
     return kept.unionByName(submitted.select(*stored.columns))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def complete_versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the version folders ``v=N`` under ``path`` that finished writing."""
-    fs, p, jvm = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def merge_by_key(spark: SparkSession, incoming: DataFrame, path: str, key: str) -> DataFrame:
-    """Insert-only merge keyed by ``key``; returns the current table."""
-    versions = complete_versions(spark, path)
-    latest = f"{path}/v={versions[-1]}" if versions else None
-    fresh = incoming.dropDuplicates([key])
-    if latest is None:
-        target = f"{path}/v=1"
-        fresh.write.mode("overwrite").parquet(target)
-        return spark.read.parquet(target)
-    current = spark.read.parquet(latest)
-    new = fresh.join(current.select(key), key, "left_anti")
-    if new.limit(1).count() == 0:
-        return current
-    target = f"{path}/v={versions[-1] + 1}"
-    current.unionByName(new.select(*current.columns)).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+def bucketed_table(spark: SparkSession, path: str, schema: StructType, key: str, buckets: int) -> str:
+    """Name of the table of the files under ``path``, which Spark keeps in buckets by ``key``.
+
+    The table is declared anew in each session, and finds the files that earlier ones wrote.
+    Grouping and joining by the key then need no shuffle.
+    """
+    name = f"bucketed_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{path}'")
+    return name
+
+
+def merge_by_key(spark: SparkSession, incoming: DataFrame, path: str, key: str, buckets: int = 64) -> DataFrame:
+    """Append the incoming rows whose ``key`` the table under ``path`` lacks, one row for each; returns the table.
+
+    ``buckets`` may not change later on. A stopped merge is repeated as a whole.
+    """
+    name = bucketed_table(spark, path, incoming.schema, key, buckets)
+    new = incoming.dropDuplicates([key]).join(spark.table(name).select(key), key, "left_anti")
+    new.select(incoming.columns).write.insertInto(name)
+    return spark.table(name)

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from fiscalspark import settings
 from fiscalspark.functions import is_blank, split_account_code
+from fiscalspark.operators.joins import null_safe_on
 from fiscalspark.operators.movements import money_sum, once_per_movement
+from fiscalspark.session import checkpoint_root
 
 # Fields each document kind needs before it can be confirmed.
 REQUIRED_FIELDS = {
@@ -164,26 +166,47 @@ def orphan_lines(headers: DataFrame, lines: DataFrame, items: DataFrame, banks:
                                         F.col("id").alias("line_id"), F.lit("no_bank_row").alias("reason"))))
 
 
+#: Buckets of keys whose checksums are compared before any rows are.
+DIFF_BUCKETS = 4096
+
+
+def differing_buckets(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+    """Each ``bucket`` with its number of ``rows`` on the left and whether the sides ``differ`` there.
+
+    A bucket's checksum does not depend on the order of its rows, so neither side is sorted or joined.
+    """
+    def sums(df: DataFrame, side: int) -> DataFrame:
+        row = F.xxhash64(*columns)
+        return df.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(row).alias("x"), F.sum(row.cast("decimal(38,0)")).alias("s")) \
+            .withColumn("side", F.lit(side))
+
+    both = F.struct("n", "x", "s")
+    pairs = sums(left, 0).unionByName(sums(right, 1)).groupBy("bucket").agg(
+        F.max(F.when(F.col("side") == 0, both)).alias("l"), F.max(F.when(F.col("side") == 1, both)).alias("r"))
+    return pairs.select("bucket", F.coalesce("l.n", F.lit(0)).alias("rows"), (~F.col("l").eqNullSafe(F.col("r"))).alias("differ"))
+
+
 def journal_diff(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Row-by-row comparison of two journals on ``keys``: per column, how many matched
-    rows differ, plus rows present on one side only."""
+    """Row-by-row comparison of two journals on ``keys``, which are unique on each side: per column, how many matched
+    rows differ, plus rows present on one side only. Only buckets of keys with different checksums are joined."""
     cols = [c for c in left.columns if c in right.columns and c not in keys]
-    l = left.select(*keys, *[F.col(c).alias(f"l_{c}") for c in cols])
-    r = right.select(*keys, *[F.col(c).cast(left.schema[c].dataType).alias(f"r_{c}") for c in cols])
-    cond = None
-    for k in keys:
-        c = l[k].eqNullSafe(r[k])
-        cond = c if cond is None else cond & c
-    j = l.withColumn("__l", F.lit(True)).join(r.withColumn("__r", F.lit(True)), cond, "full")
+    checkpoint_root(left.sparkSession)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(DIFF_BUCKETS)).alias("bucket")
+    left = left.select(bucket, *keys, *cols).checkpoint()
+    right = right.select(*[F.col(c).cast(left.schema[c].dataType).alias(c) for c in (*keys, *cols)]).select(bucket, *keys, *cols).checkpoint()
+    buckets = differing_buckets(left, right, [*keys, *cols]).checkpoint()
+    differing = F.broadcast(buckets.where("differ").select("bucket"))  # DIFF_BUCKETS rows at most
+
+    l = left.join(differing, "bucket", "left_semi").select(*keys, *[F.col(c).alias(f"l_{c}") for c in cols]).withColumn("__l", F.lit(True))
+    r = right.join(differing, "bucket", "left_semi").select(*keys, *[F.col(c).alias(f"r_{c}") for c in cols]).withColumn("__r", F.lit(True))
     both = F.col("__l").isNotNull() & F.col("__r").isNotNull()
-    aggs = [F.count(F.when(both & ~F.col(f"l_{c}").eqNullSafe(F.col(f"r_{c}")), F.lit(1))).alias(c) for c in cols]
-    aggs += [F.count(F.when(F.col("__r").isNull(), F.lit(1))).alias("__left_only"),
-             F.count(F.when(F.col("__l").isNull(), F.lit(1))).alias("__right_only"),
-             F.count(F.when(both, F.lit(1))).alias("__matched")]
-    wide = j.agg(*aggs)
-    stack = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("differing"))
-                                for c in cols + ["__left_only", "__right_only", "__matched"]]))
-    return wide.select(stack.alias("x")).select("x.column", "x.differing")
+    compared = l.join(r, null_safe_on(l, r, [(k, k) for k in keys]), "full").agg(
+        *[F.count_if(both & ~F.col(f"l_{c}").eqNullSafe(F.col(f"r_{c}"))).alias(c) for c in cols],
+        F.count_if(F.col("__r").isNull()).alias("__left_only"), F.count_if(F.col("__l").isNull()).alias("__right_only"),
+        F.count_if(both).alias("__matched"))
+    rows = compared.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("differing")) for c in compared.columns])))
+    equal = buckets.where("NOT differ").agg(F.lit("__matched").alias("column"), F.coalesce(F.sum("rows"), F.lit(0)).alias("differing"))
+    return rows.unionByName(equal).groupBy("column").agg(F.sum("differing").alias("differing"))
 
 
 def carry_forward_batch_trace(registry: DataFrame, lots: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:

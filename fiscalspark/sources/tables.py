@@ -57,11 +57,17 @@ def read_table(spark: SparkSession, root: str, name: str, raw: bool = False,
 
 
 class Ledger:
-    """Lazy access to the tables of one snapshot folder: ``Ledger(spark, root).fund_lot``."""
+    """Lazy access to the tables of one snapshot folder: ``Ledger(spark, root).fund_lot``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``movements`` may name a merged table of movements (see ``operators.sync.merge_by_key``), which
+    is then read in place of the folder's extract. Its lines are bucketed by movement id,
+    so that jobs count each of them once without a shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, movements: DataFrame | None = None):
         self.spark = spark
         self.root = root
+        self.merged = movements
 
     def table(self, name: str, raw: bool = False) -> DataFrame:
         return read_table(self.spark, self.root, name, raw=raw)
@@ -76,6 +82,8 @@ class Ledger:
 
     def movements(self, *kinds: str) -> DataFrame:
         """Fund-movement lines of the given document kinds, filtered in the scan."""
+        if self.merged is not None:
+            return self.merged.where(F.col("doc_kind").isin(*kinds))
         return read_table(self.spark, self.root, "fund_movement", where={"doc_kind": kinds})
 
     def __getattr__(self, name: str) -> DataFrame:
