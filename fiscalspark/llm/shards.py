@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalspark.llm.running import totals_before
+from fiscalspark.llm.merkle import numbered
 from fiscalspark.llm.storage import stored
 
 STEPS = 65_536
@@ -43,20 +44,21 @@ class _Node:
         return F.when(self.left, self.halves[0].place()).otherwise(self.halves[1].place())
 
 
-def _leading_bytes(text: Column) -> Column:
-    """A number that orders strings by their first six bytes; null comes first."""
-    head = F.rpad(F.hex(F.substring(text.cast("binary"), 1, 6)), 12, "0")
-    return F.coalesce(F.conv(head, 16, 10).cast("double") + 1, F.lit(0.0))
+def _ranked(rows: DataFrame, column: str) -> DataFrame:
+    """The rows with each value of a text column replaced by its rank among the distinct ones; null comes first."""
+    ranks = stored(numbered(rows.select(F.col(column).alias("value")).distinct(), ["value"], "values"), "ranks")
+    return rows.join(ranks, F.col(column).eqNullSafe(F.col("value"))).withColumn(column, F.col("position").cast("double")).drop("value", "position")
 
 
 def _metadata(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Size and checksum of each document, and its step along every dimension."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    strings = {c: _leading_bytes(F.col(c)) if c in docs.columns else F.lit(0.0) for c in ("source", "lang")}
+    strings = {c: F.col(c).cast("string") if c in docs.columns else F.lit(None).cast("string") for c in ("source", "lang")}
     raw = stored(docs.select(
         F.col(id_col).alias("doc"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         *[v.alias(c) for c, v in strings.items()], F.log2(F.octet_length(text) + F.lit(1.0)).alias("length"),
         F.coalesce(F.col(id_col).cast("double"), F.lit(0.0)).alias("id")), "sizes")
+    raw = _ranked(_ranked(raw, "source"), "lang")
     ends = raw.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in DIMENSIONS for f in (F.min, F.max)]).first()
 
     def step(c: str) -> Column:

@@ -1,6 +1,7 @@
 """Each operator against a brute-force version or an exact round trip, on made-up rows."""
 import hashlib
 import os
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -278,3 +279,36 @@ def test_special_tokens_in_a_text_keep_their_ids(spark):
     want = [Tokenizer.from_file(TOKENIZER).encode(t, add_special_tokens=False).ids + [2] for t in texts]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert [np.frombuffer(r.ids, "<u4").tolist() for r in pack(docs, TOKENIZER).orderBy("doc_id").collect()] == want
+
+
+def test_quality_measures_match_brute_force(docs):
+    def measure(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        runs = Counter(tuple(words[i:i + 8]) for i in range(len(words) - 7))
+        repeated = {k for i in range(len(words) - 7) if runs[tuple(words[i:i + 8])] > 1 for k in range(i, i + 8)}
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        n = len(words)
+        return (n, sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(repeated),
+                n < 20 or 100 * len(repeated) > 30 * n)
+
+    columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    found = Counter((r.doc_id, *(r[c] for c in columns)) for r in quality_report(docs).collect())
+    assert found == Counter((r.doc_id, *measure(r.text or "")) for r in docs.collect())
+
+
+def test_mix_targets_match_brute_force(docs):
+    sizes = Counter()
+    for r in docs.collect():
+        sizes[r.source] += len(re.findall(r"[^\x20\x09-\x0D]+", r.text or ""))
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weights, targets, left = {s: k % 3 + 1 for k, s in enumerate(names)}, {}, sum(sizes.values())
+    while len(targets) < len(names):
+        open_ones = [s for s in names if s not in targets]
+        share = left / sum(weights[s] for s in open_ones)
+        full = [s for s in open_ones if share * weights[s] > 3 * sizes[s]] or open_ones
+        for s in full:
+            targets[s] = min(3 * sizes[s], share * weights[s])
+        left -= sum(targets[s] for s in full)
+    source = {r.doc_id: r.source for r in docs.collect() if r.doc_id is not None}
+    for r in mix_sources(docs)[0].where("doc_id IS NOT NULL").collect():
+        assert r.source_size == sizes[source[r.doc_id]] and r.target == pytest.approx(targets[source[r.doc_id]])
