@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fiscalspark.functions import row_hash
 from fiscalspark.llm.mixing import mix_sources
 from fiscalspark.llm.near_duplicates import near_duplicates
 from fiscalspark.llm.packing import pack
@@ -49,7 +50,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     Of repeated rows one stays. Texts without words are no copies of each other and all stay.
     """
-    rows = stored(_keyed(docs, F.xxhash64(*docs.columns).alias("hash"), F.monotonically_increasing_id().alias("number")), "numbered")
+    rows = stored(_keyed(docs, row_hash(docs.columns).alias("hash"), F.monotonically_increasing_id().alias("number")), "numbered")
     order = F.struct(F.col("row.doc_id").isNull().alias("unknown"), F.col("row.doc_id"), "hash", "number")
     groups = near_duplicates(rows, "number", percent=NEAR_PERCENT).select("number", "component_id")
     kept = rows.select("number", order.alias("order")).join(groups, "number") \
@@ -72,7 +73,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     The documents follow each other in the order of the mix, which puts copies apart and
     sources side by side. Null and empty texts have no words and go. Equal rows count each time.
     """
-    key = F.struct(F.xxhash64(*docs.columns).alias("a"), F.xxhash64(F.lit("second"), *docs.columns).alias("b")).alias("key")
+    key = F.struct(row_hash(docs.columns).alias("a"), row_hash(docs.columns, 1).alias("b")).alias("key")
     rows = _keyed(docs, key)
     narrow = docs.select(key, "text", "source")
     drawn = mix_sources(narrow, "key")[1].where("start = 0").select("key", "shard", "place")
