@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,3 +37,8 @@ def concat_text(*parts) -> Column:
     """
     cols = [F.lit(p) if isinstance(p, str) else p for p in parts]
     return blank_to_null(F.concat_ws("", *[c.cast("string") for c in cols]))
+
+
+def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash of a row's values, and of which are null, as Spark's own hash passes over nulls."""
+    return F.xxhash64(F.lit(seed), F.array(*[F.col(c).isNull() for c in columns]), *columns)

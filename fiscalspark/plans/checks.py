@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiscalspark import settings
-from fiscalspark.functions import is_blank, split_account_code
+from fiscalspark.functions import is_blank, row_hash, split_account_code
 from fiscalspark.operators.joins import null_safe_on
 from fiscalspark.operators.movements import money_sum, once_per_movement
 from fiscalspark.session import checkpoint_root
@@ -176,7 +176,7 @@ def differing_buckets(left: DataFrame, right: DataFrame, columns: list[str]) ->
     A bucket's checksum does not depend on the order of its rows, so neither side is sorted or joined.
     """
     def sums(df: DataFrame, side: int) -> DataFrame:
-        row = F.xxhash64(*columns)
+        row = row_hash(columns)
         return df.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(row).alias("x"), F.sum(row.cast("decimal(38,0)")).alias("s")) \
             .withColumn("side", F.lit(side))
 
