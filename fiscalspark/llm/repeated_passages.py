@@ -45,6 +45,7 @@ LENGTH = 400
 WINDOW = 192
 CORE = LENGTH - WINDOW + 1
 _GRAM = 16
+#: Low bits of a hash that make room for its place, so that the first one of equal hashes is the least.
 _PLACE = np.uint64(2**28 - 1)
 #: Bytes of sorted suffixes in a run, and about as many in a range of the exchange.
 RUN_BYTES = 16_000_000
@@ -68,10 +69,11 @@ def _least_nearby(hashes: np.ndarray, window: int) -> np.ndarray:
     """Place of the least of each ``window`` neighbouring hashes, the first one if they are equal."""
     n = len(hashes)
     blocks = np.full((-(-n // window), window), np.iinfo(np.uint64).max, np.uint64)
-    blocks.ravel()[:n] = (hashes & ~_PLACE) | np.arange(n, dtype=np.uint64)
+    blocks.ravel()[:n] = (hashes & ~_PLACE) | (np.arange(n, dtype=np.uint64) & _PLACE)
     upto = np.minimum.accumulate(blocks, 1).ravel()
     onward = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
-    return (np.minimum(onward[:n - window + 1], upto[window - 1:n]) & _PLACE).astype(np.int64)
+    least, first = np.minimum(onward[:n - window + 1], upto[window - 1:n]), np.arange(n - window + 1, dtype=np.uint64)
+    return (first + ((least - first) & _PLACE)).astype(np.int64)  # right in texts of any length
 
 
 def _anchors(texts: Texts, hashes: _Hashes) -> np.ndarray:

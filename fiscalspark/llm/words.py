@@ -2,8 +2,9 @@
 
 A word is a maximal run of bytes other than space, tab, line feed, vertical tab,
 form feed and carriage return. Texts are handled in slices of a few megabytes, so
-a task's memory does not depend on how many or how long the texts of a batch are
-(one text is never divided).
+a task's memory does not depend on how many texts a batch has. One text is never
+divided: hashing its words takes some 40 bytes of memory for each of its own, so a
+text of 50 MB needs about 2 GB.
 """
 
 from __future__ import annotations
