@@ -2,6 +2,7 @@
 import hashlib
 import os
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fiscalspark.llm import repeated_passages
-from fiscalspark.llm.fingerprints import edit_report, fingerprints
+from fiscalspark.llm.fingerprints import edit_report, fingerprints, likeness
 from fiscalspark.llm.languages import fit, identify_languages, sample
 from fiscalspark.llm.mixing import mix_sources
 from fiscalspark.llm.near_duplicates import near_duplicates
@@ -312,3 +313,29 @@ def test_mix_targets_match_brute_force(docs):
     source = {r.doc_id: r.source for r in docs.collect() if r.doc_id is not None}
     for r in mix_sources(docs)[0].where("doc_id IS NOT NULL").collect():
         assert r.source_size == sizes[source[r.doc_id]] and r.target == pytest.approx(targets[source[r.doc_id]])
+
+
+def test_edits_and_likeness_match_brute_force(docs):
+    rows = sorted(((r.doc_id, r.text) for r in docs.collect()), key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, r[1] or ""))
+    marks = defaultdict(set)
+    for r in fingerprints(docs).collect():
+        marks[r.doc_id].add(r.fingerprint)
+    found, want = Counter(), Counter()
+    for r in edit_report(docs).collect():
+        found[r.doc_id, r.n_chars, r.edited_sha256] += 1
+        assert r.fingerprint in marks[r.doc_id]
+        assert r.near_edited == likeness(r.fingerprint, r.edited_fingerprint) and 0 <= r.near_next <= 1
+    for (key, text), (_, after) in zip(rows, rows[1:] + rows[:1], strict=True):
+        text, after = text or "", after or ""
+        want[key, len(text), hashlib.sha256((text[:len(text) - len(text) // 2] + after[:len(text) // 2]).encode()).hexdigest()] += 1
+    assert found == want
+
+
+def test_shards_match_brute_force(docs):
+    want = Counter((r.doc_id, len((r.text or "").encode()) + 1, zlib.crc32((r.text or "").encode())) for r in docs.collect())
+    rows = shard_documents(docs, 3).collect()
+    assert Counter((r.doc_id, r.size, r.text_crc32) for r in rows) == want
+    sizes = Counter()
+    for r in rows:
+        sizes[r.shard] += r.size
+    assert max(sizes.values()) - min(sizes.values()) <= 2 * max(r.size for r in rows)
