@@ -77,8 +77,8 @@ def _admit_one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
                                          [*batch.schema.names[:-2], "left"])
 
 
-def _admission_round(rows: DataFrame, pool: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Movement ids admitted in this round, and the demands still open after it, with what is then ``left``.
+def _admission_round(rows: DataFrame, pool: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Movement ids admitted together, demands admitted one by one with what is ``left`` after each, and demands still open.
 
     ``rows``: pool columns, ``chunk``, ``movement_id``, ``amount`` and ``left``, no amount above it.
     While at least half of ``left`` remains, demands of up to a half always fit, and a larger
@@ -102,10 +102,8 @@ def _admission_round(rows: DataFrame, pool: Sequence[str]) -> tuple[DataFrame, D
     opened = marked.where(F.col("chunk") == F.col("opened")).select(*pool, "movement_id", "amount", "start") \
         .repartition(*pool).sortWithinPartitions(*pool, "movement_id")
     fields = [f"{f.name} {f.dataType.simpleString()}" for f in opened.schema.fields[:len(pool)]]
-    admitted = opened.mapInArrow(_admit_one_by_one, ", ".join([*fields, "movement_id long", "left decimal(28,2)"])).checkpoint()
-    rest = join_null_safe(marked.where(F.col("chunk") > F.col("opened")).drop("left", "start", "opened"),
-                          admitted.groupBy(*pool).agg(F.min("left").alias("left")), pool)
-    return together.union(admitted.select("movement_id")), rest.where(F.col("amount") <= F.col("left")).checkpoint()
+    admitted = opened.mapInArrow(_admit_one_by_one, ", ".join([*fields, "movement_id long", "left decimal(28,2)"]))
+    return together, admitted, marked.where(F.col("chunk") > F.col("opened")).select(*chunk, "movement_id", "amount")
 
 
 def admit_in_order(demands: DataFrame, pool_balance: DataFrame, pool: Sequence[str]) -> DataFrame:
@@ -122,10 +120,17 @@ def admit_in_order(demands: DataFrame, pool_balance: DataFrame, pool: Sequence[s
     admitted = rows.where(F.col("wanted") <= F.col("left")).select("movement_id")
     rest = rows.where((F.col("wanted") > F.col("left")) & (_dec("amount") <= F.col("left"))) \
         .select(*pool, F.floor(F.col("movement_id") / F.lit(CHUNK_IDS)).alias("chunk"), "movement_id", "amount", "left").checkpoint()
-    while not rest.isEmpty():
-        some, rest = _admission_round(rest, pool)
-        admitted = admitted.union(some)
-    return admitted
+    while True:
+        first, last = rest.agg(F.min("chunk"), F.max("chunk")).first()
+        if first is None:
+            return admitted
+        together, one_by_one, later = _admission_round(rest, pool)
+        if first == last:  # no demand is open after the only chunk
+            return admitted.union(together).union(one_by_one.select("movement_id"))
+        one_by_one = one_by_one.checkpoint()
+        admitted = admitted.union(together).union(one_by_one.select("movement_id"))
+        left = one_by_one.groupBy(*pool).agg(F.min("left").alias("left"))
+        rest = join_null_safe(later, left, pool).where(F.col("amount") <= F.col("left")).checkpoint()
 
 
 def overlap_cuts(demands: DataFrame, lots: DataFrame, pool: Sequence[str]) -> DataFrame:
