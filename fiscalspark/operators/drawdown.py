@@ -113,13 +113,15 @@ def admit_in_order(demands: DataFrame, pool_balance: DataFrame, pool: Sequence[s
     ``pool_balance``: pool columns and ``available`` (the pool's summed balance).
     """
     checkpoint_root(demands.sparkSession)
-    totals = demands.groupBy(*pool).agg(F.sum(_dec("amount")).alias("wanted"))
+    totals = demands.groupBy(*pool).agg(F.sum(_dec("amount")).alias("wanted"), F.count("*").alias("demands"))
     limits = join_null_safe(totals, pool_balance.select(*pool, "available"), pool, "left").select(
-        *pool, "wanted", F.coalesce(_dec("available"), F.lit(0).cast("decimal(28,2)")).alias("left"))
+        *pool, "wanted", "demands", F.coalesce(_dec("available"), F.lit(0).cast("decimal(28,2)")).alias("left"))
     rows = join_null_safe(demands.select(*pool, "movement_id", "amount"), limits, pool)
     admitted = rows.where(F.col("wanted") <= F.col("left")).select("movement_id")
+    # Only a pool with more demands than a chunk holds is divided, wherever its ids lie.
+    chunk = F.when(F.col("demands") <= CHUNK_IDS, F.lit(0)).otherwise(F.floor(F.col("movement_id") / F.lit(CHUNK_IDS)))
     rest = rows.where((F.col("wanted") > F.col("left")) & (_dec("amount") <= F.col("left"))) \
-        .select(*pool, F.floor(F.col("movement_id") / F.lit(CHUNK_IDS)).alias("chunk"), "movement_id", "amount", "left").checkpoint()
+        .select(*pool, chunk.alias("chunk"), "movement_id", "amount", "left").checkpoint()
     while True:
         first, last = rest.agg(F.min("chunk"), F.max("chunk")).first()
         if first is None:
@@ -146,7 +148,8 @@ def overlap_cuts(demands: DataFrame, lots: DataFrame, pool: Sequence[str]) -> Da
     s and gives an empty segment. So no aggregation is needed afterwards.
     """
     dr = with_ranges(demands, pool, "movement_id", "amount", "d_lo", "d_hi")
-    lr = with_ranges(lots.where(F.col("capacity") > 0), pool, "lot_id", "capacity", "l_lo", "l_hi")
+    wanted = join_null_safe(lots.where(F.col("capacity") > 0), demands.select(*pool).distinct(), pool, "left_semi")
+    lr = with_ranges(wanted, pool, "lot_id", "capacity", "l_lo", "l_hi")
     events = (dr.select(*pool, F.col("d_lo").alias("pos"), F.lit(1).alias("__side"), "movement_id", "d_hi",
                         F.lit(None).cast("long").alias("lot_id"), F.lit(None).cast("decimal(28,2)").alias("l_hi"))
               .unionByName(lr.select(*pool, F.col("l_lo").alias("pos"), F.lit(0).alias("__side"),

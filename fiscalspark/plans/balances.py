@@ -130,6 +130,17 @@ def return_lines(movements: DataFrame) -> DataFrame:
     return m.where(F.col("amount") > 0)
 
 
+def cut_basis(lots: DataFrame) -> DataFrame:
+    """What ``cut_returns`` reads of the lots. It does so several times, so lots that come from joins are written once."""
+    checkpoint_root(lots.sparkSession)
+    return lots.select("id", *POOL, "lot_type", "balance", "refunded").checkpoint()
+
+
+def cut_totals(cuts: DataFrame) -> DataFrame:
+    """What all returns together cut from each lot."""
+    return cuts.groupBy("lot_id").agg(F.sum("amount").cast("decimal(18,2)").alias("cut_total"))
+
+
 def cut_returns(lots: DataFrame, returns: DataFrame) -> dict[str, DataFrame]:
     """Admit returns against their pool and cut the pool's lots in id order.
 
@@ -151,8 +162,7 @@ def cut_returns(lots: DataFrame, returns: DataFrame) -> dict[str, DataFrame]:
                      F.greatest(z("balance"), F.lit(0).cast("decimal(18,2)")).alias("capacity"))
     cuts = overlap_cuts(admitted.select(*POOL, "movement_id", "amount"), caps, POOL)
     cuts = cuts.join(admitted.select("movement_id", "doc_id"), "movement_id").checkpoint(eager=True)
-    per_lot = cuts.groupBy("lot_id").agg(F.sum("amount").cast("decimal(18,2)").alias("cut_total"))
-    lot_new = per_lot.join(lots.select(F.col("id").alias("lot_id"), "balance", "refunded"), "lot_id").select(
+    lot_new = cut_totals(cuts).join(lots.select(F.col("id").alias("lot_id"), "balance", "refunded"), "lot_id").select(
         "lot_id", "cut_total",
         money(z("balance") - F.col("cut_total")).alias("balance_new"),
         money(z("refunded") + F.col("cut_total")).alias("refunded_new"))
@@ -174,10 +184,9 @@ def return_pools(admitted: DataFrame, cuts: DataFrame, returns: DataFrame) -> Da
 
 def edited_returns(movements: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(RETURN documents that have CUT lines, their CUT lines, their RETURN lines)."""
-    m = once_per_movement(movements)
-    cut_lines = of_kind(m, "CUT")
+    cut_lines = once_per_movement(of_kind(movements, "CUT"))
     docs = cut_lines.select("doc_id").distinct()
-    returns = of_kind(m, "RETURN").join(docs, "doc_id", "left_semi")
+    returns = once_per_movement(of_kind(movements, "RETURN")).join(docs, "doc_id", "left_semi")
     return docs, cut_lines, returns
 
 
@@ -185,11 +194,12 @@ def restore_cuts(lots: DataFrame, cut_lines: DataFrame) -> tuple[DataFrame, Data
     """Lots with earlier cuts given back: balance + x, refunded - x. Returns (lots, restored ids)."""
     back = (cut_lines.where(F.col("lot_id").isNotNull())
             .groupBy(F.col("lot_id").alias("__lid")).agg(F.sum(z("amount")).alias("__back")))
+    checkpoint_root(lots.sparkSession)
     restored = (lots.join(back, lots["id"] == back["__lid"], "left")
                 .withColumn("balance", F.when(F.col("__lid").isNotNull(), money(z("balance") + F.col("__back")))
                             .otherwise(F.col("balance")))
                 .withColumn("refunded", F.when(F.col("__lid").isNotNull(), money(z("refunded") - F.col("__back")))
-                            .otherwise(F.col("refunded"))))
+                            .otherwise(F.col("refunded")))).checkpoint()
     touched = restored.where(F.col("__lid").isNotNull()).select(F.col("id").alias("lot_id"))
     return restored.drop("__lid", "__back"), touched
 
@@ -207,9 +217,9 @@ def recut_lots(restored: DataFrame, touched: DataFrame, cut: DataFrame) -> DataF
 def return_reapply(lots: DataFrame, movements: DataFrame) -> dict[str, DataFrame]:
     """Edited returns: restore their earlier cuts, then admit and cut again."""
     _, cut_lines, returns = edited_returns(movements)
-    restored, touched = restore_cuts(lots, cut_lines)
+    restored, touched = restore_cuts(lots.select("id", *POOL, "lot_type", "balance", "refunded"), cut_lines)
     res = cut_returns(restored, returns.where(F.col("amount") > 0))
-    return {**res, "lots": recut_lots(restored, touched, res["lots"]), "restored": restored}
+    return {**res, "lots": recut_lots(restored, touched, cut_totals(res["cuts"])), "restored": restored}
 
 
 # --- movements applied to single lots --------------------------------------

@@ -201,6 +201,27 @@ def test_admission_matches_a_plain_loop(spark, monkeypatch, ids):
     assert res["admitted"].count() == len(expected)
 
 
+def test_a_small_pool_is_settled_at_once_however_far_apart_its_ids_lie(spark, monkeypatch):
+    from fiscalspark.operators import drawdown
+
+    rounds, settle = [], drawdown._admission_round
+    monkeypatch.setattr(drawdown, "_admission_round", lambda *args: rounds.append(1) or settle(*args))
+    demands = spark.createDataFrame([("a", k * drawdown.CHUNK_IDS, D(x)) for k, x in enumerate((60, 50, 30, 20, 8, 5))],
+                                    "pool string, movement_id long, amount decimal(18,2)")
+    balance = spark.createDataFrame([("a", D(100))], "pool string, available decimal(28,2)")
+    admitted = drawdown.admit_in_order(demands, balance, ["pool"])
+    assert sorted(r.movement_id // drawdown.CHUNK_IDS for r in admitted.collect()) == [0, 2, 4]
+    assert len(rounds) == 1
+
+
+def test_lots_that_got_cuts_back_are_joined_once(spark):
+    lots, _ = lots_and_moves(spark, [(1, "0", "G"), (2, "30", "G")], [])
+    cuts = spark.createDataFrame([(1, D(5))], "lot_id long, amount decimal(18,2)")
+    restored, touched = B.restore_cuts(lots, cuts)
+    assert {r.id: r.balance for r in restored.collect()} == {1: 5, 2: 30} and [r.lot_id for r in touched.collect()] == [1]
+    assert "Join" not in restored._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_pool_of_tiny_amounts_is_spread_evenly(spark):
     from fiscalspark.operators.numbering import equal_chunks, running_within_groups
 
