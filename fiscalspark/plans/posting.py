@@ -42,10 +42,9 @@ def pending_document_posting_run(tables, movements: DataFrame, out: str, run_id:
     are not posted keep their status and go to ``posting_findings``.
     """
     checkpoint_root(tables.spark)
-    lines = once_per_movement(movements)
-    pending = lines.withColumn("new_status", confirmed_status()).where(F.col("new_status").isNotNull())
+    pending = once_per_movement(movements.withColumn("new_status", confirmed_status()).where(F.col("new_status").isNotNull()))
     headers = tables.budget_request.where(F.col("request_type") == settings.RECEIPT_HEADER).select(F.col("id").alias("doc_id"), F.lit(True).alias("header"))
-    blocked = blocked_documents(lines).withColumn("blocked", F.lit(True))
+    blocked = blocked_documents(movements).withColumn("blocked", F.lit(True))
     outcome = (F.when((F.col("doc_kind") == "RECEIPT_EXTRA") & F.col("header").isNull(), "no_header")
                .when(F.col("blocked"), "blocked").otherwise("posted"))
     checked = pending.join(headers, "doc_id", "left").join(blocked, "doc_id", "left") \

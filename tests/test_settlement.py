@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fiscalspark import jobs
+from fiscalspark.plans import balances as B
 from fiscalspark.plans.runs import transfer_save_run
 from fiscalspark.sources.attachments import assign_sequence
 from fiscalspark.sources.sinks import read_run
@@ -87,3 +88,15 @@ def test_attachments_continue_the_numbers_of_their_record(spark):
 def test_every_upload_is_stored_once(spark, folder, tmp_path):
     rows = jobs.attachment_ingest(spark, folder, out=str(tmp_path))
     assert rows.count() == Ledger(spark, folder).attachment_upload.count() > 0
+
+
+def test_returns_are_cut_from_lots_that_need_no_further_joins(spark, sf001, tmp_path, monkeypatch):
+    plans, cut = [], B.cut_returns
+
+    def watched(lots, returns):
+        plans.append(lots._jdf.queryExecution().optimizedPlan().toString())
+        return cut(lots, returns)
+
+    monkeypatch.setattr(B, "cut_returns", watched)
+    jobs.lot_settlement_run(spark, sf001, out=str(tmp_path), run_id="x")
+    assert len(plans) == 1 and "Join" not in plans[0]
