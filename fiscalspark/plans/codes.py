@@ -27,19 +27,25 @@ def pivot_expense_rules(long_rules: DataFrame) -> DataFrame:
 CODE_KEY = ["budget_year", "product_id", "activity_id", "category_id"]
 
 
-def find_budget_codes(lines: DataFrame, codes: DataFrame, by_source: bool = False) -> DataFrame:
+def find_budget_codes(lines: DataFrame, codes: DataFrame, by_source: bool | Column = False) -> DataFrame:
     """``lines`` with ``found_code``: the budget code of their year, product, activity and category.
 
     Supplementary money has codes of its own, which also name the source. A missing
     value matches nothing; of several codes the one with the smallest id counts.
+    Where lines of both are mixed, the column ``by_source`` is true for the supplementary ones.
     """
-    key = [*CODE_KEY, "source_id"] if by_source else CODE_KEY
-    usable = codes if by_source else codes.where(F.col("source_id").isNull())
-    first = usable.dropna(subset=key).groupBy(*key).agg(F.min_by("code", "id").alias("found_code"))
-    return lines.join(maybe_broadcast(first), key, "left").select(*lines.columns, "found_code")
-
-
-def with_budget_codes(receipts: DataFrame, codes: DataFrame, supplementary: bool = False) -> DataFrame:
+    columns, key = lines.columns, [*CODE_KEY, "source_id"]
+    if isinstance(by_source, Column):
+        key = [*CODE_KEY, "code_has_source", "code_source"]
+        lines = lines.withColumns({"code_has_source": by_source, "code_source": F.when(by_source, F.col("source_id")).otherwise("")})
+        codes = codes.withColumns({"code_has_source": F.col("source_id").isNotNull(), "code_source": F.coalesce("source_id", F.lit(""))})
+    elif not by_source:
+        key, codes = CODE_KEY, codes.where(F.col("source_id").isNull())
+    first = codes.dropna(subset=key).groupBy(*key).agg(F.min_by("code", "id").alias("found_code"))
+    return lines.join(maybe_broadcast(first), key, "left").select(*columns, "found_code")
+
+
+def with_budget_codes(receipts: DataFrame, codes: DataFrame, supplementary: bool | Column = False) -> DataFrame:
     """Receipt lines with the ledger's code of their coding as ``budget_code``, null where it has none."""
     return find_budget_codes(receipts, codes, by_source=supplementary).withColumn("budget_code", F.col("found_code")).drop("found_code")
 

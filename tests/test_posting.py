@@ -8,7 +8,10 @@ import pytest
 
 from fiscalspark import jobs
 from fiscalspark.plans import checks, posting
+from fiscalspark.plans import journals as J
+from fiscalspark.schemas import TABLES
 from fiscalspark.sources.sinks import read_run
+from fiscalspark.sources.tables import Ledger
 
 PENDING = {"RECEIPT": "R", "RECEIPT_EXTRA": "R", "TRANSFER": "80101", "RETURN": "80101"}
 POOL = ("department_id", "cost_center_id", "budget_year", "category_id")
@@ -98,3 +101,36 @@ def test_a_stopped_run_changes_no_status_and_can_be_repeated(spark, sf001, tmp_p
     spark.range(3).write.mode("overwrite").parquet(os.path.join(out, "journal_audit", "run_id=x"))
     with pytest.raises(RuntimeError, match="not complete"):
         posting.write_statuses(changes, out, "document_status", "x")
+
+
+def journals(tables, movements):
+    """The journal of all documents, and those of each kind."""
+    rules, accounts, config, codes = tables.expense_rule, tables.bank_account, tables.system_config, tables.budget_code
+    return J.document_journal(movements, rules, accounts, config, codes), [
+        J.receipt_journal(movements, rules, config, codes), J.receipt_journal(movements, rules, config, codes, supplementary=True),
+        J.allocation_transfer_journal(movements, rules, accounts, config), J.return_journal(movements, rules, config)]
+
+
+def test_document_journal_reads_the_movements_for_all_kinds_at_once(spark, folder):
+    tables = Ledger(spark, folder)
+    journal, parts = journals(tables, tables.movements(*PENDING))
+    plan = journal._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "fund_movement" in line for line in plan.split("\n")) == 2
+    assert Counter(map(tuple, journal.collect())) == Counter(tuple(r) for p in parts for r in p.collect())
+
+
+def test_document_journal_keeps_kinds_apart(spark, sf001):
+    tables = Ledger(spark, sf001)
+    code = next(r for r in rows(sf001, "budget_code") if r["source_id"] and None not in r.values())
+    coding = {k: code[k] for k in ("budget_year", "product_id", "activity_id", "category_id", "source_id")}
+    # Made-up lines: documents of every kind share their ids, lines come twice, and some values are missing.
+    lines = [{"movement_id": n, "doc_id": 1, "doc_kind": kind, "status": status, "budget_code": "own", **coding, **gap}
+             for kind, status in PENDING.items() for n, gap in enumerate(({}, {"source_id": None}, {"category_id": None}, {"status": None})) for _ in "ab"]
+    movements = spark.createDataFrame([tuple(r.get(f) for f in TABLES["fund_movement"].names) for r in lines], TABLES["fund_movement"])
+    journal, parts = journals(tables, movements)
+    found = journal.collect()
+    assert Counter(map(tuple, found)) == Counter(tuple(r) for p in parts for r in p.collect())
+    rules = sum(r["category_id"] == code["category_id"] for r in rows(sf001, "expense_rule")) or 1
+    assert Counter(r.transfertype for r in found) == dict.fromkeys({r.transfertype for r in found}, 2 * rules + 1) and len({r.transfertype for r in found}) == 4
+    assert {r.segment9 for r in found if r.actual_flag == "E"} == {"own"}
+    assert code["code"] in {r.segment9 for r in found if r.actual_flag == "B"}
