@@ -1,13 +1,17 @@
 """The complete next lot table, saved transfers, import files and attachments."""
 
 import os
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from fiscalspark import jobs
+from fiscalspark.operators import joins
+from fiscalspark.operators.joins import drop_unmatched
 from fiscalspark.plans import balances as B
+from fiscalspark.plans import carry_forward as CF
 from fiscalspark.plans.runs import transfer_save_run
 from fiscalspark.sources.attachments import assign_sequence
 from fiscalspark.sources.sinks import read_run
@@ -64,11 +68,34 @@ def test_import_lines_are_in_order_and_agree_with_the_manifest(spark, folder, tm
     manifest = jobs.year_end_import_package(spark, folder, out=out, run_id="x")
     lines = [r.transferno for r in read_run(spark, os.path.join(out, "import_lines"), "x").collect()]
     files = sorted(f for f in os.listdir(os.path.join(out, "import_lines", "run_id=x")) if f.endswith(".parquet"))
+    written = read_run(spark, os.path.join(out, "import_lines"), "x")
     ordered = [r.transferno for f in files for r in spark.read.parquet(os.path.join(out, "import_lines", "run_id=x", f)).collect()]
     assert ordered == sorted(lines, key=lambda x: (x is None, (x or "").encode()))
     journal = jobs.year_end_carry_forward_run(spark, folder, out=out)
     assert manifest.agg(F.sum("lines")).first()[0] == journal.count() == len(lines)
     assert total(manifest, "total_dr") == total(journal, "entered_dr")
+    assert written.columns == journal.columns and Counter(map(tuple, written.collect())) == Counter(map(tuple, journal.collect()))
+
+
+def test_year_end_journals_shuffle_only_what_they_need(spark, folder):
+    tables = Ledger(spark, folder)
+    central = CF.carry_forward_central(tables.reservation, tables.reservation_category, tables.expense_rule, tables.category,
+                                       tables.reservation_bank, tables.bank_account, tables.system_config, tables.batch_registry)
+    regional = CF.carry_forward_regional(tables.regional_headers(), tables.reservation_item, tables.reservation_bank,
+                                         tables.bank_account, tables.system_config)
+    for journal, lines, headers in ((central, "reservation_category", tables.reservation.where("interface_round IS NOT NULL")),
+                                    (regional, "reservation_item", tables.regional_headers())):
+        assert "LeftSemi" in journal._jdf.queryExecution().executedPlan().toString()
+        kept = drop_unmatched(tables.table(lines), "reservation_id", headers.select(F.col("id").alias("header")))
+        assert 0 < kept.count() == tables.table(lines).join(headers.select(F.col("id").alias("reservation_id")), "reservation_id").count()
+
+
+def test_lines_without_a_match_are_dropped_early_only_by_few_keys(spark, monkeypatch):
+    lines = spark.createDataFrame([(1, 5), (2, 6), (3, None), (4, 5)], "id long, header long")
+    keys = spark.range(5, 6).withColumnRenamed("id", "key")
+    assert sorted(r.id for r in drop_unmatched(lines, "header", keys.union(keys)).collect()) == [1, 4]
+    monkeypatch.setattr(joins, "KEYS_LIMIT_BYTES", 0)
+    assert drop_unmatched(lines, "header", keys).count() == 4
 
 
 def test_journals_are_staged_with_an_audit_copy(spark, sf001, tmp_path):
