movement_stream_lot_balances: only lines that change a balance are de-duplicated

Symptom: movement_stream_lot_balances took 212 CPU seconds a GB, most of them in the task that drops re-sent lines.
Evidence: That stage received all 403,950 movement lines and put every id into the state store, though only 45,174 lines are posted reservations, payments or adjustments with an amount; the others were dropped afterwards.
Fix: The lines are filtered before the shuffle and the de-duplication instead of after it; this relies on re-sent copies being alike, as the extract promises.
Effect: at 1 GB of input CPU 426 -> 363 s, shuffle 0.13 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 727 -> 521 s, shuffle 0.76 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 484 -> 345 s, shuffle 0.13 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -3,8 +3,9 @@
 The extract folder is read with Structured Streaming. Re-sent copies are
 dropped by movement id. Lines may arrive more than a year after their document
 date and a late line must still count, so no event-time watermark drops data:
-the de-duplication state keeps every movement id seen (the state store spills
-to disk: the RocksDB provider is used unless the session names another). The
+the de-duplication state keeps the id of every movement that changed a balance
+(the state store spills to disk: the RocksDB provider is used unless the session
+names another). Other lines are left out before it, since copies are alike. The
 running per-lot sums live in the streaming state store. Each micro-batch emits
 only the lots it changed (update mode) with their new totals and writes them
 under its own ``batch_id`` partition, so a batch costs what it changed, not the
@@ -34,10 +35,14 @@ def movement_stream(spark: SparkSession, folder: str, file_glob: str = "fund_mov
     return normalize_blanks(r.parquet(os.path.join(folder, file_glob)))
 
 
-def lot_delta_lines(movements: DataFrame) -> DataFrame:
-    """Signed balance contributions of posted reservations, payments and adjustments."""
-    m = movements.where((F.col("status") == F.lit(settings.POSTED)) & F.col("amount").isNotNull()
-                        & F.col("doc_kind").isin("RESERVE", "PAYMENT", "ADJUST"))
+def balance_changes(movements: DataFrame) -> DataFrame:
+    """The posted reservations, payments and adjustments with an amount."""
+    return movements.where((F.col("status") == F.lit(settings.POSTED)) & F.col("amount").isNotNull()
+                           & F.col("doc_kind").isin("RESERVE", "PAYMENT", "ADJUST"))
+
+
+def lot_delta_lines(changes: DataFrame) -> DataFrame:
+    """Signed contributions of ``balance_changes`` to the lots they name."""
     kind = F.col("doc_kind")
     first = (F.when(kind == "RESERVE", -F.col("amount"))
              .when(kind == "PAYMENT", F.coalesce(F.col("released_amount"), F.lit(0)) - F.col("amount"))
@@ -45,7 +50,7 @@ def lot_delta_lines(movements: DataFrame) -> DataFrame:
     parts = F.array(F.struct(F.col("lot_id").alias("lot_id"), first.cast("decimal(18,2)").alias("delta")),
                     F.struct(F.when(kind == "ADJUST", F.col("to_lot_id")).alias("lot_id"),
                              F.when(kind == "ADJUST", F.col("amount")).cast("decimal(18,2)").alias("delta")))
-    return (m.select(F.explode(parts).alias("x")).select("x.lot_id", "x.delta")
+    return (changes.select(F.explode(parts).alias("x")).select("x.lot_id", "x.delta")
             .where(F.col("lot_id").isNotNull() & F.col("delta").isNotNull()))
 
 
@@ -68,7 +73,7 @@ def run_lot_balance_stream(spark: SparkSession, folder: str, out: str, checkpoin
     """
     _use_rocksdb_unless_set(spark)
     src = movement_stream(spark, folder, file_glob)
-    deduped = src.dropDuplicates(["movement_id"])
+    deduped = balance_changes(src).dropDuplicates(["movement_id"])
     agg = lot_delta_lines(deduped).groupBy("lot_id").agg(F.sum("delta").cast("decimal(28,2)").alias("delta"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:

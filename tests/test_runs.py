@@ -87,6 +87,11 @@ def test_stream_restart_counts_lines_once(spark, sf001):
     streamed = rows(read_lot_balances(spark, out))
     batch = rows(jobs.B.net_lot_deltas(full))
     assert streamed == batch
+    # Only movements that change a balance are remembered, each once.
+    operators = {r.operatorName: r.operatorId for r in spark.read.format("state-metadata").load(ckpt).collect()}
+    kept = spark.read.format("statestore").option("operatorId", operators["dedupe"]).load(ckpt).count()
+    changes = full.where("status = '80201' AND amount IS NOT NULL AND doc_kind IN ('RESERVE', 'PAYMENT', 'ADJUST')")
+    assert kept == changes.select("movement_id").distinct().count() > 0
 
 
 def _parts(folder):
